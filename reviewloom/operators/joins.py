@@ -1,0 +1,99 @@
+"""Joins in which one key, such as the placeholder user or a best seller, may hold much of the large side.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A join with an
+aggregate on the same key, the usual case here, does not, so hot keys are salted explicitly.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewloom.runtime.session import materialize
+from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs
+
+MIN_ROWS_PER_SALT = 10_000
+SALTS_PER_PARTITION = 4
+SALT, N_SALTS, KEY_HASH = "_salt", "_n_salts", "_key_hash"
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", row_count: str | None = None
+) -> DataFrame:
+    """``rows.join(table, on, how)`` for inner, left, semi and anti joins, with no task holding a hot key alone.
+
+    A small ``table`` is broadcast. Otherwise the hot keys of ``rows`` are counted and salted. If ``table``
+    was counted from ``rows``, naming that column in ``row_count`` saves counting again.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if has_small_inputs(rows):
+        return rows.join(table, keys, how)
+    if row_count is None:
+        return SaltedRows.of(rows, keys).join(table, how)
+    table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return SaltedRows.of(rows, keys, table.select(*keys, F.col(row_count).alias("n_rows"))).join(table, how)
+
+
+@dataclass(frozen=True)
+class SaltedRows:
+    """The large side of a join, with each hot key spread over as many salts as its rows need."""
+
+    rows: DataFrame
+    keys: list[str]
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str], counts: DataFrame | None = None) -> "SaltedRows":
+        """Salt ``rows``; ``counts`` holds the keys with their ``n_rows``, where those are known already."""
+        hot_keys = _find_hot_keys(rows.select(*keys, F.lit(1).alias("n_rows")) if counts is None else counts, keys)
+        if hot_keys is None:
+            return cls(rows, keys, None)
+        # The input partition decides the salt: unlike a random number it is the same when a task is
+        # retried, and unlike a hash of the row it also spreads identical rows.
+        salted = _with_salt_count(rows, keys, hot_keys).withColumn(SALT, F.spark_partition_id() % F.col(N_SALTS))
+        return cls(salted.drop(N_SALTS), keys, hot_keys)
+
+    @property
+    def join_keys(self) -> list[str]:
+        return self.keys if self.hot_keys is None else [*self.keys, SALT]
+
+    def arranged(self) -> "SaltedRows":
+        """Partitioned and sorted for the join; once cached, repeated joins shuffle only the other side."""
+        return replace(self, rows=self.rows.repartition(*self.join_keys).sortWithinPartitions(*self.join_keys))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with ``table``, whose rows for hot keys are copied to each of their salts."""
+        if self.hot_keys is not None:
+            salts = F.explode(F.sequence(F.lit(0), F.col(N_SALTS) - 1))
+            table = _with_salt_count(table, self.keys, self.hot_keys).withColumn(SALT, salts).drop(N_SALTS)
+        return self.rows.join(table, self.join_keys, how).drop(SALT)
+
+
+def _find_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hashes of the keys that hold more than one salt's share of all rows, with their numbers of salts.
+
+    There cannot be more such keys than shares, which bounds what is collected and broadcast.
+    """
+    spark = counts.sparkSession
+    n_shares = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashed = counts.select(F.xxhash64(*keys).alias(KEY_HASH), "n_rows")
+    with_total = hashed.rollup(KEY_HASH).agg(F.sum("n_rows").alias("n_rows"))
+    largest = with_total.where(F.col("n_rows") > MIN_ROWS_PER_SALT).orderBy(F.desc("n_rows")).take(n_shares + 1)
+    sizes = dict(largest)
+    share = max(MIN_ROWS_PER_SALT, sizes.pop(None, 0) / n_shares)
+    n_salts = {key_hash: math.ceil(n_rows / share) for key_hash, n_rows in sizes.items() if n_rows > share}
+    if not n_salts:
+        return None
+    return spark.createDataFrame(pa.table({KEY_HASH: list(n_salts), N_SALTS: pa.array(n_salts.values(), pa.int32())}))
+
+
+def _with_salt_count(df: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    marked = df.withColumn(KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hot_keys), KEY_HASH, "left")
+    return marked.withColumn(N_SALTS, F.coalesce(N_SALTS, F.lit(1))).drop(KEY_HASH)
