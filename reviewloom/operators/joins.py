@@ -26,12 +26,13 @@ def skew_join(
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, with no task holding a hot key alone.
 
     A small ``table`` is broadcast. Otherwise the hot keys of ``rows`` are counted and salted. If ``table``
-    was counted from ``rows``, naming that column in ``row_count`` saves counting again.
+    was counted from ``rows``, naming that column in ``row_count`` saves counting again. A stream cannot be
+    counted ahead; to salt one, join each of its batches.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if has_small_inputs(rows):
+    if rows.isStreaming or has_small_inputs(rows):
         return rows.join(table, keys, how)
     if row_count is None:
         return SaltedRows.of(rows, keys).join(table, how)

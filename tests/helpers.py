@@ -1,13 +1,17 @@
 """Comparing results, and access to the sample tables."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reviewloom.sources.tables import SCHEMAS
 
@@ -30,6 +34,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     return repr([value for value in row if not _is_inexact(value)]), repr(row)
 
