@@ -6,7 +6,7 @@ column. The blocks themselves never move.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import vector_sum
+from reviewloom.linalg.reduce import sum_matrices
+from reviewloom.linalg.spaces import ArraySpace, TableBundle, TableSpace
 from reviewloom.runtime.arrow import to_lists, to_matrix
 from reviewloom.runtime.session import cached, checkpoint
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
 
 BLOCK_SCHEMA = "columns array<bigint>, lengths binary, slots binary, values binary, targets binary"
 BLOCK_INPUT_BYTES = 16 * 2**20
-SLAB_ROWS = 4096
-PARTIAL_SCHEMA = "key bigint, vector array<double>"
 # A block's scalar result travels with its column sums, under a key that no column has.
 SCALAR_KEY = -1
 
@@ -70,100 +70,139 @@ class SparseBlock:
         """The transposed block times each vector over its rows."""
         return np.stack([np.bincount(self.slots, np.repeat(vector, self.lengths) * self.values) for vector in by_row])
 
-    def dense_slabs(self, n_columns: int) -> Iterator[np.ndarray]:
-        """The matrix's first ``n_columns`` columns in single precision, ``SLAB_ROWS`` rows at a time."""
+    def squared(self) -> "SparseBlock":
+        """The block with every entry squared."""
+        return replace(self, values=self.values**2)
+
+    def dense_corner(self, n_columns: int, row_step: int) -> np.ndarray:
+        """The matrix's first ``n_columns`` columns in every ``row_step``-th row, in single precision."""
         rows, columns = np.repeat(np.arange(len(self.lengths)), self.lengths), self.columns[self.slots]
-        rows, columns, values = (part[columns < n_columns] for part in (rows, columns, self.values))
-        for first in range(0, len(self.lengths), SLAB_ROWS):
-            inside = slice(*np.searchsorted(rows, [first, first + SLAB_ROWS]))
-            slab = np.zeros((min(SLAB_ROWS, len(self.lengths) - first), n_columns), np.float32)
-            slab[rows[inside] - first, columns[inside]] = values[inside]
-            yield slab
+        wanted = (columns < n_columns) & (rows % row_step == 0)
+        corner = np.zeros((len(self.lengths[::row_step]), n_columns), np.float32)
+        corner[rows[wanted] // row_step, columns[wanted]] = self.values[wanted]
+        return corner
 
 
 # From a block and the operand on its columns to a scalar and a result of the operand's shape.
 Kernel = Callable[[SparseBlock, np.ndarray], tuple[float, np.ndarray]]
+# From the same to an array of a fixed, small shape.
+Summary = Callable[[SparseBlock, np.ndarray], np.ndarray]
+# From a batch of table rows to their blocks, each with the operand on its columns.
+Feed = Callable[[pa.RecordBatch], Iterator[tuple[SparseBlock, np.ndarray]]]
+
 
+def _partial_sums(rows: DataFrame, feed: Feed, kernel: Kernel) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, operand in feed(batch):
+                scalar, by_column = kernel(block, operand)
+                vectors = np.vstack([by_column.T, np.full(len(by_column), scalar)])
+                yield pa.record_batch({"key": np.append(block.columns, SCALAR_KEY), "vector": to_lists(vectors)})
 
-def _partial_sums(block: SparseBlock, scalar: float, by_column: np.ndarray) -> pa.RecordBatch:
-    vectors = np.vstack([by_column.T, np.full(len(by_column), scalar)])
-    return pa.record_batch({"key": np.append(block.columns, SCALAR_KEY), "vector": to_lists(vectors)})
+    return rows.mapInArrow(apply, "key bigint, vector array<double>")
 
 
 def _sum_by_key(partials: DataFrame, size: int) -> DataFrame:
     return partials.groupBy("key").agg(vector_sum(F.col("vector"), size).alias("vector"))
 
 
+def _summarize(rows: DataFrame, feed: Feed, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
+    return sum_matrices(rows, lambda batch: sum(summary(*pair) for pair in feed(batch)), shape)
+
+
+@dataclass(frozen=True)
 class BroadcastPasses:
     """Passes whose operand is an array that the caller has checked against the model budget."""
 
-    def __init__(self, blocks: DataFrame):
-        self.blocks = blocks
-        self._n_partial_sums = blocks.agg(F.sum(F.size("columns"))).first()[0] or 0
+    blocks: DataFrame
+    n_columns: int
+    n_partial_sums: int
+    space: ArraySpace
 
     @classmethod
     @contextmanager
-    def over(cls, blocks: DataFrame) -> Iterator["BroadcastPasses"]:
+    def over(cls, blocks: DataFrame, n_columns: int, depth: int = 1) -> Iterator["BroadcastPasses"]:
         with cached(blocks):
-            yield cls(blocks)
+            yield cls(blocks, n_columns, blocks.agg(F.sum(F.size("columns"))).first()[0], ArraySpace(depth))
+
+    def zeros(self) -> np.ndarray:
+        return np.zeros((1, self.space.depth * self.n_columns))
+
+    def frame(self, vector: np.ndarray) -> DataFrame:
+        """A vector as a table ``key, vector`` with one row per column."""
+        by_column = {"key": np.arange(self.n_columns), "vector": to_lists(vector.reshape(-1, self.n_columns).T)}
+        return self.blocks.sparkSession.createDataFrame(pa.table(by_column))
 
     def run(self, kernel: Kernel, operand: np.ndarray) -> tuple[float, np.ndarray]:
         """The sums of the kernel's two results over all blocks."""
-        spark = self.blocks.sparkSession
-        shared = spark.sparkContext.broadcast(operand)
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in SparseBlock.unpack(batch):
-                    yield _partial_sums(block, *kernel(block, shared.value.take(block.columns, axis=1)))
-
-        size, n_columns = operand.shape
-        partials = self.blocks.mapInArrow(apply, PARTIAL_SCHEMA)
-        if self._n_partial_sums * (size + 1) * VALUE_BYTES > model_budget(spark):
-            partials = _sum_by_key(partials, size)
-        try:
+        size = operand.size // self.n_columns
+        with self._feeding(operand) as feed:
+            partials = _partial_sums(self.blocks, feed, kernel)
+            if self.n_partial_sums * (size + 1) * VALUE_BYTES > model_budget(partials.sparkSession):
+                partials = _sum_by_key(partials, size)
             gathered = partials.toArrow()
+        places = gathered["key"].to_numpy() - SCALAR_KEY
+        parts = to_matrix(gathered["vector"], size).T
+        sums = np.stack([np.bincount(places, part, self.n_columns + 1) for part in parts])
+        return sums[0, 0], sums[:, 1:].reshape(operand.shape)
+
+    def summarize(self, summary: Summary, operand: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of the summaries of all blocks."""
+        with self._feeding(operand) as feed:
+            return _summarize(self.blocks, feed, summary, shape)
+
+    @contextmanager
+    def _feeding(self, operand: np.ndarray) -> Iterator[Feed]:
+        shared = self.blocks.sparkSession.sparkContext.broadcast(operand.reshape(-1, self.n_columns))
+        try:
+            yield lambda batch: ((block, shared.value.take(block.columns, 1)) for block in SparseBlock.unpack(batch))
         finally:
             shared.destroy()
-        places = gathered["key"].to_numpy() - SCALAR_KEY
-        sums = np.stack([np.bincount(places, part, n_columns + 1) for part in to_matrix(gathered["vector"], size).T])
-        return sums[0, 0], sums[:, 1:]
 
 
 @dataclass(frozen=True)
 class JoinPasses:
-    """Passes whose operand is a table ``key, vector`` of any size.
+    """The same passes for an operand of any size, which stays in a table.
 
-    Operand rows reach the blocks through a join with the distinct pairs of block and column, in which even
-    the most frequent column has only one row per block.
+    Its rows reach the blocks through a join with the distinct pairs of block and column, in which even the most
+    frequent column has only one row per block. Every column must have an entry in some block.
     """
 
     blocks: DataFrame
     routes: DataFrame
+    space: TableSpace
 
     @classmethod
     @contextmanager
-    def over(cls, blocks: DataFrame) -> Iterator["JoinPasses"]:
+    def over(cls, blocks: DataFrame, n_columns: int, depth: int = 1) -> Iterator["JoinPasses"]:
         numbered = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
         routes = numbered.select("block", F.explode("columns").alias("key"))
         with (
             cached(numbered.repartition("block").sortWithinPartitions("block")) as by_block,
             cached(routes.repartition("key").sortWithinPartitions("key")) as by_key,
         ):
-            yield cls(by_block, by_key)
+            yield cls(by_block, by_key, TableSpace(blocks.sparkSession.range(n_columns).toDF("key"), depth))
 
-    def run(self, kernel: Kernel, operand: DataFrame, size: int) -> tuple[float, DataFrame]:
-        """The sums of the kernel's two results over all blocks; the operand's vectors have ``size`` elements."""
+    def zeros(self) -> TableBundle:
+        return self.space.define(F.array_repeat(F.lit(0.0), self.space.depth), 1)
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, values in zip(SparseBlock.unpack(batch), batch["operand"]):
-                    yield _partial_sums(block, *kernel(block, values.values.to_numpy().reshape(-1, size).T))
+    def frame(self, vector: TableBundle) -> DataFrame:
+        return self.space.frame(vector)
 
-        routed = self.routes.join(operand.select("key", "vector").hint("merge"), "key")
+    def run(self, kernel: Kernel, operand: TableBundle) -> tuple[float, TableBundle]:
+        sums = checkpoint(_sum_by_key(_partial_sums(self._routed(operand), _feed_routed, kernel), self.space.depth))
+        [scalar] = sums.where(F.col("key") == SCALAR_KEY).collect()
+        return scalar.vector[0], self.space.attach(sums, 1)
+
+    def summarize(self, summary: Summary, operand: TableBundle, shape: tuple[int, ...]) -> np.ndarray:
+        return _summarize(self._routed(operand), _feed_routed, summary, shape)
+
+    def _routed(self, operand: TableBundle) -> DataFrame:
+        routed = self.routes.join(self.frame(operand).hint("merge"), "key")
         in_column_order = F.flatten(F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"])
-        operands = routed.groupBy("block").agg(in_column_order.alias("operand"))
-        partials = self.blocks.join(operands.hint("merge"), "block").mapInArrow(apply, PARTIAL_SCHEMA)
-        sums = checkpoint(_sum_by_key(partials, size))
-        scalar = sums.where(F.col("key") == SCALAR_KEY).collect()[0].vector[0]
-        return scalar, sums.where(F.col("key") != SCALAR_KEY)
+        return self.blocks.join(routed.groupBy("block").agg(in_column_order.alias("operand")).hint("merge"), "block")
+
+
+def _feed_routed(batch: pa.RecordBatch) -> Iterator[tuple[SparseBlock, np.ndarray]]:
+    for block, operand in zip(SparseBlock.unpack(batch), batch["operand"]):
+        yield block, operand.values.to_numpy().reshape(len(block.columns), -1).T.copy()

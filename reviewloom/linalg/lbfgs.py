@@ -4,15 +4,14 @@ This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014): the search d
 dot products of the remembered vectors alone, so those vectors may be too long for one machine.
 """
 
-import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from reviewloom.linalg.spaces import VectorSpace, bordered
 
 HISTORY = 8
-FIRST_STEP = 0.3
+FIRST_STEP = 0.5
 SUFFICIENT_DECREASE = 1e-4
 
 
@@ -22,10 +21,12 @@ def minimize[Vector](
     point: Vector,
     max_iterations: int,
     tolerance: float,
-) -> Vector:
+    in_use: Sequence[Vector] = (),
+) -> tuple[Vector, bool]:
     """Descend from ``point`` until a further step promises less than ``tolerance`` times the value.
 
-    ``evaluate`` returns the function's value and gradient.
+    ``evaluate`` returns the function's value and gradient, and may read the vectors ``in_use``. The result is
+    the last point and whether it meets the tolerance.
     """
     value, gradient = evaluate(point)
     history, dots = [], space.dots([gradient], [gradient])
@@ -34,7 +35,7 @@ def minimize[Vector](
         while True:
             promised = -direction @ dots[-1]
             if not promised > tolerance * value:
-                return point
+                return point, True
             step = space.combine([*history, gradient], direction[np.newaxis])
             next_point = space.combine([point, step], np.array([[1.0, 1.0]]))
             next_value, next_gradient = evaluate(next_point)
@@ -46,11 +47,10 @@ def minimize[Vector](
         point, value, gradient = next_point, next_value, next_gradient
         n_forgotten = 2 if len(history) == 2 * HISTORY else 0
         history = [*history[n_forgotten:], step, change]
-        space.retain([point, gradient, *history])
+        space.retain([point, gradient, *history, *in_use])
         border = space.dots([*history, gradient], [step, change, gradient])
         dots = bordered(dots[n_forgotten:-1, n_forgotten:-1], border)
-    warnings.warn(f"the fit did not converge in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
-    return point
+    return point, False
 
 
 def _direction(dots: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 FAN_IN = 64
 
 
-def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``of_batch`` over all batches of ``df``, added up in a tree with ``FAN_IN`` inputs per node."""
 
     def add_up(term: Callable[[pa.RecordBatch], np.ndarray]):

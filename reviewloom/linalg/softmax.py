@@ -1,32 +1,36 @@
 """Multinomial logistic regression on a sparse matrix: minimises ``c * summed log loss + |weights|^2 / 2``.
 
 Column 0 is the unpenalised intercept and is 1 in every row; the other columns are numbered by falling
-frequency. MLlib's solver rescales such features in a way that needs hundreds of passes, and keeps all weights
-in one process. Here the weights are rescaled by an estimate of the curvature, which needs about 25 passes.
+frequency. MLlib's solver rescales such features in a way that needs hundreds of passes, and it keeps all weights
+in one process. Here L-BFGS runs in stages, each in coordinates that even out the curvature at the stage's start,
+which takes about 20 passes in all.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+import math
+import warnings
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reviewloom.functions.vectors import dot, scaled
 from reviewloom.linalg.blocks import BroadcastPasses, JoinPasses, SparseBlock
 from reviewloom.linalg.lbfgs import minimize
-from reviewloom.linalg.reduce import sum_matrices
-from reviewloom.linalg.spaces import ArraySpace, TableBundle, TableSpace
-from reviewloom.runtime.arrow import to_lists, to_matrix
-from reviewloom.runtime.session import checkpoint, map_concurrently
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
 
 INTERCEPT = 0
 TOLERANCE = 5e-8
-# The most frequent columns occur together and are rescaled jointly; every other column is rescaled alone.
-HEAD_COLUMNS = 256
-# A typical p * (1 - p) of a fitted model. It affects the number of passes, not the result.
-TYPICAL_VARIANCE = 0.05
+# The settings below affect the number of passes, not the result. The curvature changes most at first.
+STAGE_ITERATIONS = (3, 20)
+LATER_STAGE_ITERATIONS = 100
+# The most frequent columns occur together, so their curvature is a full matrix per class. Together those
+# matrices have this many cells, and they are estimated from this many rows of each block.
+HEAD_CELLS = 2**20
+HEAD_ROWS = 4096
+HEAD_RIDGE = 1e-4
+
+Passes = BroadcastPasses | JoinPasses
 
 
 def fit_softmax(
@@ -34,15 +38,82 @@ def fit_softmax(
 ) -> list[DataFrame]:
     """For each ``c``, a table ``key, vector`` with one weight per class for every column.
 
-    The weights are broadcast while they fit the model budget, and joined as a table beyond it.
+    Each fit starts where the one before ended. The weights are broadcast while they fit the model budget, and
+    joined as a table beyond it.
     """
-    spark = blocks.sparkSession
-    fits = n_columns * n_classes * VALUE_BYTES <= model_budget(spark)
-    kind, prepare = (BroadcastPasses, _broadcast_solver) if fits else (JoinPasses, _join_solver)
-    with kind.over(blocks) as passes:
-        head_gram = _head_gram(passes.blocks, min(HEAD_COLUMNS, n_columns))
-        solve = prepare(passes, n_columns, n_classes, max_iterations)
-        return map_concurrently(spark, lambda c: solve(c, _head_scale(head_gram, c)), cs)
+    fits_budget = n_columns * n_classes * VALUE_BYTES <= model_budget(blocks.sparkSession)
+    n_head = min(n_columns, math.isqrt(HEAD_CELLS // n_classes))
+    with (BroadcastPasses if fits_budget else JoinPasses).over(blocks, n_columns, n_classes) as passes:
+        weights, tables = passes.zeros(), []
+        for c in cs:
+            weights = _fit(passes, weights, c, n_head, _stages(max_iterations, warm=bool(tables)))
+            tables.append(passes.frame(weights))
+    return tables
+
+
+def _stages(max_iterations: int, warm: bool) -> list[int]:
+    lengths = itertools.chain(STAGE_ITERATIONS[warm:], itertools.repeat(LATER_STAGE_ITERATIONS))
+    ends = itertools.takewhile(lambda end: end < max_iterations, itertools.accumulate(lengths))
+    return np.diff([0, *ends, max_iterations]).tolist()
+
+
+def _fit[Vector](passes: Passes, weights: Vector, c: float, n_head: int, stages: list[int]) -> Vector:
+    for n_iterations in stages:
+        stage = _Stage(passes, weights, c, n_head)
+        point, converged = minimize(passes.space, stage.evaluate, passes.zeros(), n_iterations, TOLERANCE, stage.in_use)
+        weights = stage.weights(point)
+        if converged:
+            return weights
+    warnings.warn(f"the fit did not converge in {sum(stages)} iterations", RuntimeWarning, stacklevel=2)
+    return weights
+
+
+class _Stage[Vector]:
+    """The objective around the weights ``origin``, in coordinates in which its curvature is close to 1."""
+
+    def __init__(self, passes: Passes, origin: Vector, c: float, n_head: int):
+        self._passes, self._space, self._origin, self._c = passes, passes.space, origin, c
+        _, curvature = passes.run(_column_curvature, origin)
+        self._scale = self._space.transform(lambda _, of_loss: (c * of_loss + 1) ** -0.5, curvature)
+        self.in_use = [origin, self._scale]
+        sampled = passes.summarize(partial(_head_curvature, n_head), origin, (self._space.depth, n_head, n_head))
+        self._head_scale = _head_scale(sampled, self._space.head(curvature, n_head), c)
+
+    def weights(self, point: Vector) -> Vector:
+        """The weights at a point. Like those of the optimum, each column's weights sum to 0."""
+        step = self._rescale(point, self._head_scale.swapaxes(1, 2))
+        return self._space.transform(lambda _, origin, move: origin + move - move.mean(axis=0), self._origin, step)
+
+    def evaluate(self, point: Vector) -> tuple[float, Vector]:
+        """The objective and its gradient."""
+        weights = self.weights(point)
+        penalised = self._space.transform(lambda keys, values: values * (keys != INTERCEPT), weights)
+        loss, of_loss = self._passes.run(_loss_and_gradient, weights)
+        gradient = self._space.combine([of_loss, penalised], np.array([[self._c, 1.0]]))
+        objective = self._c * loss + self._space.dots([penalised], [penalised]).item() / 2
+        return objective, self._rescale(gradient, self._head_scale)
+
+    def _rescale(self, vector: Vector, head_scale: np.ndarray) -> Vector:
+        n_head = head_scale.shape[1]
+        head = np.einsum("kij,kj->ki", head_scale, self._space.head(vector, n_head))
+
+        def rescale(keys: np.ndarray, values: np.ndarray, scale: np.ndarray) -> np.ndarray:
+            rescaled, in_head = values * scale, np.flatnonzero(keys < n_head)
+            rescaled[:, in_head] = head[:, keys[in_head]]
+            return rescaled
+
+        return self._space.transform(rescale, vector, self._scale)
+
+
+def _head_scale(sampled: np.ndarray, exact_diagonal: np.ndarray, c: float) -> np.ndarray:
+    """For each class, the inverse Cholesky factor of the head's curvature. The sample gives only correlations."""
+    columns = np.arange(exact_diagonal.shape[1])
+    seen = sampled[:, columns, columns]
+    stretch = np.sqrt(np.divide(c * exact_diagonal, seen, out=np.zeros_like(seen), where=seen > 0))
+    curvature = sampled * stretch[:, np.newaxis] * stretch[:, :, np.newaxis]
+    penalty = np.where(columns == INTERCEPT, c * HEAD_RIDGE, 1)
+    curvature[:, columns, columns] = (1 + HEAD_RIDGE) * c * exact_diagonal + penalty
+    return np.linalg.inv(np.linalg.cholesky(curvature))
 
 
 def softmax(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,83 +132,17 @@ def _loss_and_gradient(block: SparseBlock, weights: np.ndarray) -> tuple[float,
     return (log_total - scores[truth]).sum(), block.transposed_times(errors)
 
 
-def _column_squares(block: SparseBlock, _: np.ndarray) -> tuple[float, np.ndarray]:
-    return 0.0, np.bincount(block.slots, block.values**2)[np.newaxis]
-
-
-def _head_gram(blocks: DataFrame, size: int) -> np.ndarray:
-    """The dot products of the first ``size`` columns with each other."""
-
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        slabs = (slab for block in SparseBlock.unpack(batch) for slab in block.dense_slabs(size))
-        return sum((slab.T @ slab for slab in slabs), np.zeros((size, size)))
+def _variances(block: SparseBlock, weights: np.ndarray) -> np.ndarray:
+    probabilities, _ = softmax(block.times(weights))
+    return probabilities * (1 - probabilities)
 
-    return sum_matrices(blocks, of_batch, (size, size))
 
+def _column_curvature(block: SparseBlock, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    return 0.0, block.squared().transposed_times(_variances(block, weights))
 
-def _head_scale(head_gram: np.ndarray, c: float) -> np.ndarray:
-    """The inverse square root of the estimated curvature among the first columns."""
-    penalty = np.diag(np.arange(len(head_gram)) != INTERCEPT)
-    values, vectors = np.linalg.eigh(c * TYPICAL_VARIANCE * head_gram + penalty)
-    floor = values[-1] * np.finfo(np.float32).eps
-    return vectors / np.sqrt(np.maximum(values, floor)) @ vectors.T
-
-
-Solver = Callable[[float, np.ndarray], DataFrame]
-
-
-def _broadcast_solver(passes: BroadcastPasses, n_columns: int, n_classes: int, max_iterations: int) -> Solver:
-    _, squares = passes.run(_column_squares, np.zeros((1, n_columns)))
-
-    def solve(c: float, head_scale: np.ndarray) -> DataFrame:
-        scale = (c * TYPICAL_VARIANCE * squares + 1) ** -0.5
-
-        def rescale(vector: np.ndarray) -> np.ndarray:
-            by_class = vector.reshape(n_classes, n_columns)
-            rescaled = by_class * scale
-            rescaled[:, : len(head_scale)] = by_class[:, : len(head_scale)] @ head_scale
-            return rescaled
 
-        def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = rescale(point)
-            loss, gradient = passes.run(_loss_and_gradient, weights)
-            weights[:, INTERCEPT] = 0
-            return c * loss + np.sum(weights**2) / 2, rescale(c * gradient + weights).reshape(1, -1)
-
-        best = minimize(ArraySpace(), evaluate, np.zeros((1, n_classes * n_columns)), max_iterations, TOLERANCE)
-        fitted = pa.table({"key": np.arange(n_columns), "vector": to_lists(rescale(best).T)})
-        return passes.blocks.sparkSession.createDataFrame(fitted)
-
-    return solve
-
-
-def _join_solver(passes: JoinPasses, n_columns: int, n_classes: int, max_iterations: int) -> Solver:
-    spark = passes.blocks.sparkSession
-    key, vector = F.col("key"), F.col("vector")
-    zeros = spark.range(n_columns).select(F.col("id").alias("key"), F.array(F.lit(0.0)).alias("vector"))
-    _, squares = passes.run(_column_squares, zeros, 1)
-
-    def solve(c: float, head_scale: np.ndarray) -> DataFrame:
-        scales = squares.select(key, ((c * TYPICAL_VARIANCE * vector[0] + 1) ** -0.5).alias("scale"))
-        space = TableSpace(scales, depth=n_classes)
-
-        def rescale(vectors: DataFrame) -> DataFrame:
-            vectors = checkpoint(vectors)
-            head = vectors.where(key < len(head_scale)).toArrow().sort_by("key")
-            mixed = to_lists(head_scale @ to_matrix(head["vector"], n_classes))
-            tail = vectors.where(key >= len(head_scale)).withColumn("vector", scaled(vector, F.col("scale")))
-            return tail.unionByName(spark.createDataFrame(head.drop_columns("vector").append_column("vector", mixed)))
-
-        def evaluate(point: TableBundle) -> tuple[float, TableBundle]:
-            weights = rescale(space.frame(point))
-            loss, gradient = passes.run(_loss_and_gradient, weights, n_classes)
-            penalised = weights.select(key, "scale", scaled(vector, (key != INTERCEPT).cast("double")).alias("weights"))
-            penalty = penalised.agg(F.sum(dot(F.col("weights"), F.col("weights")))).first()[0]
-            total = F.zip_with(vector, "weights", lambda slope, weight: c * slope + weight).alias("vector")
-            gradient = penalised.join(gradient.hint("merge"), "key").select(key, "scale", total)
-            return c * loss + penalty / 2, space.attach(rescale(gradient), 1)
-
-        start = space.define(F.array_repeat(F.lit(0.0), n_classes), 1)
-        return rescale(space.frame(minimize(space, evaluate, start, max_iterations, TOLERANCE))).drop("scale")
-
-    return solve
+def _head_curvature(n_head: int, block: SparseBlock, weights: np.ndarray) -> np.ndarray:
+    row_step = math.ceil(len(block.lengths) / HEAD_ROWS)
+    corner = block.dense_corner(n_head, row_step)
+    spreads = np.sqrt(_variances(block, weights)[:, ::row_step, np.newaxis] + HEAD_RIDGE, dtype=np.float32)
+    return np.stack([weighted.T @ weighted for weighted in (corner * spread for spread in spreads)])

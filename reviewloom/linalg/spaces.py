@@ -1,10 +1,11 @@
 """Where a solver keeps its long vectors: in arrays while they fit the model budget, in a table beyond it.
 
-The solvers only take dot products and linear combinations of bundles of vectors, so the same solver runs on both.
+Vectors have ``depth`` coordinates per key and come in bundles; ``len(bundle)`` is a bundle's number of vectors.
+The solvers use only the operations of :class:`VectorSpace`, so each is written once and runs on both.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,33 +18,64 @@ from reviewloom.linalg.reduce import sum_matrices
 from reviewloom.runtime.arrow import to_lists, to_matrix
 from reviewloom.runtime.session import checkpoint
 
+# Array products of this many multiplications stay in the processor's cache and on one thread.
+SLICE_WORK = 2**18
+MIN_SLICE = 64
 
-class VectorSpace[Bundle](Protocol):
-    """Operations on bundles; ``len(bundle)`` is its number of vectors, and a list of bundles counts as one."""
 
+class VectorSpace[Bundle](Protocol):
     def dots(self, left: Sequence[Bundle], right: Sequence[Bundle]) -> np.ndarray:
         """The dot product of each vector on the left (rows) with each on the right (columns)."""
 
     def combine(self, bundles: Sequence[Bundle], coefficients: np.ndarray) -> Bundle:
         """A new bundle with one linear combination of the given vectors per row of ``coefficients``."""
 
+    def transform(self, function: Callable[..., np.ndarray], *vectors: Bundle) -> Bundle:
+        """A new vector, key by key: ``function`` gets some keys and each vector's ``depth`` rows for them."""
+
+    def head(self, vector: Bundle, n_keys: int) -> np.ndarray:
+        """A vector's ``depth`` rows for the keys 0 to ``n_keys - 1``."""
+
     def retain(self, bundles: Sequence[Bundle]) -> None:
         """Release all other bundles."""
 
 
+@dataclass(frozen=True)
 class ArraySpace:
-    """Bundles are matrices with one vector per row."""
+    """Bundles are matrices with one vector per row; keys are positions."""
+
+    depth: int = 1
 
     def dots(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-        return np.block([[a @ b.T for b in right] for a in left])
+        parts = _slices(left[0].shape[1], sum(map(len, left)) * sum(map(len, right)))
+        return sum(_stacked(left, part) @ _stacked(right, part).T for part in parts)
 
     def combine(self, bundles: Sequence[np.ndarray], coefficients: np.ndarray) -> np.ndarray:
-        return coefficients @ np.vstack(bundles)
+        combined = np.empty((len(coefficients), bundles[0].shape[1]))
+        for part in _slices(combined.shape[1], coefficients.size):
+            combined[:, part] = coefficients @ _stacked(bundles, part)
+        return combined
+
+    def transform(self, function: Callable[..., np.ndarray], *vectors: np.ndarray) -> np.ndarray:
+        by_depth = [vector.reshape(self.depth, -1) for vector in vectors]
+        return function(np.arange(by_depth[0].shape[1]), *by_depth).reshape(1, -1)
+
+    def head(self, vector: np.ndarray, n_keys: int) -> np.ndarray:
+        return vector.reshape(self.depth, -1)[:, :n_keys]
 
     def retain(self, bundles: Sequence[np.ndarray]) -> None:
         """Arrays are released when the solver drops them."""
 
 
+def _slices(length: int, work_per_coordinate: int) -> Iterator[slice]:
+    step = max(SLICE_WORK // max(work_per_coordinate, 1), MIN_SLICE)
+    return (slice(start, start + step) for start in range(0, length, step))
+
+
+def _stacked(bundles: Sequence[np.ndarray], part: slice) -> np.ndarray:
+    return np.concatenate([bundle[:, part] for bundle in bundles])
+
+
 @dataclass(frozen=True)
 class TableBundle:
     """A bundle that is a column of a :class:`TableSpace`."""
@@ -56,13 +88,12 @@ class TableBundle:
 
 
 class TableSpace:
-    """Bundles are array columns of one table, in which each ``key`` holds ``depth`` coordinates of every vector."""
+    """Bundles are array columns of one table that has a row per ``key``."""
 
     def __init__(self, keys: DataFrame, depth: int = 1):
+        self.depth = depth
         self._table = keys
-        self._own_columns = keys.columns
-        self._depth = depth
-        self._names = (f"_bundle_{number}" for number in itertools.count())
+        self._names = (f"bundle_{number}" for number in itertools.count())
 
     def define(self, values: Column, size: int) -> TableBundle:
         """A bundle of ``size`` vectors, from an array that lists one vector's coordinates after the other's."""
@@ -73,48 +104,57 @@ class TableSpace:
     def attach(self, vectors: DataFrame, size: int) -> TableBundle:
         """A bundle from a table ``key, vector`` with a row for every key. This checkpoints all bundles."""
         bundle = TableBundle(next(self._names), size)
-        column = vectors.select("key", F.col("vector").alias(bundle.column))
-        self._table = checkpoint(self._table.join(column.hint("merge"), "key"))
+        self._table = checkpoint(self._table.join(vectors.toDF("key", bundle.column).hint("merge"), "key"))
         return bundle
 
     def frame(self, bundle: TableBundle) -> DataFrame:
-        """The table of keys with the bundle as ``vector``."""
-        return self._table.select(*self._own_columns, F.col(bundle.column).alias("vector"))
+        """The bundle as a table ``key, vector``."""
+        return self._table.select("key", F.col(bundle.column).alias("vector"))
 
     def dots(self, left: Sequence[TableBundle], right: Sequence[TableBundle]) -> np.ndarray:
-        n_left, n_right, depth = sum(map(len, left)), sum(map(len, right)), self._depth
+        n_left, n_right, depth = sum(map(len, left)), sum(map(len, right)), self.depth
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return _by_vector(batch["left"], n_left, depth) @ _by_vector(batch["right"], n_right, depth).T
+            sides = _unpack(batch["left"], n_left, depth), _unpack(batch["right"], n_right, depth)
+            return np.tensordot(*sides, axes=([1, 2], [1, 2]))
 
-        sides = self._table.select(_joined(left).alias("left"), _joined(right).alias("right"))
-        return sum_matrices(sides, of_batch, (n_left, n_right))
+        both = self._table.select(_joined(left).alias("left"), _joined(right).alias("right"))
+        return sum_matrices(both, of_batch, (n_left, n_right))
 
     def combine(self, bundles: Sequence[TableBundle], coefficients: np.ndarray) -> TableBundle:
-        (n_out, n_in), depth = coefficients.shape, self._depth
+        return self._compute(lambda _, *vectors: np.tensordot(coefficients, vectors, 1), bundles, len(coefficients))
 
-        @F.arrow_udf("array<double>")
-        def mix(values: pa.Array) -> pa.Array:
-            mixed = (coefficients @ _by_vector(values, n_in, depth)).reshape(n_out, len(values), depth)
-            return to_lists(mixed.swapaxes(0, 1).reshape(len(values), n_out * depth))
+    def transform(self, function: Callable[..., np.ndarray], *vectors: TableBundle) -> TableBundle:
+        return self._compute(function, vectors, 1)
 
-        return self.define(mix(_joined(bundles)), n_out)
+    def head(self, vector: TableBundle, n_keys: int) -> np.ndarray:
+        first_keys = self.frame(vector).where(F.col("key") < n_keys).toArrow().sort_by("key")
+        return to_matrix(first_keys["vector"], self.depth).T
 
     def retain(self, bundles: Sequence[TableBundle]) -> None:
-        self._table = self._table.select(*self._own_columns, *(bundle.column for bundle in bundles))
+        self._table = self._table.select("key", *{bundle.column: None for bundle in bundles})
+
+    def _compute(self, function: Callable[..., np.ndarray], bundles: Sequence[TableBundle], size: int) -> TableBundle:
+        n_inputs, depth = sum(map(len, bundles)), self.depth
+
+        @F.arrow_udf("array<double>")
+        def compute(keys: pa.Array, values: pa.Array) -> pa.Array:
+            result = function(keys.to_numpy(zero_copy_only=False), *_unpack(values, n_inputs, depth))
+            return to_lists(result.reshape(size * depth, len(keys)).T)
+
+        return self.define(compute("key", _joined(bundles)), size)
 
 
 def _joined(bundles: Sequence[TableBundle]) -> Column:
     return F.concat(*(bundle.column for bundle in bundles))
 
 
-def _by_vector(values: pa.Array, size: int, depth: int) -> np.ndarray:
-    """A batch of a bundle's column as a matrix with one row per vector."""
-    n_keys = len(values)
-    return to_matrix(values, size * depth).reshape(n_keys, size, depth).swapaxes(0, 1).reshape(size, n_keys * depth)
+def _unpack(values: pa.Array, size: int, depth: int) -> np.ndarray:
+    """A batch of a bundle's column, indexed by vector, depth and key."""
+    return to_matrix(values, size * depth).T.reshape(size, depth, len(values))
 
 
 def bordered(symmetric: np.ndarray, border: np.ndarray) -> np.ndarray:
-    """A symmetric matrix grown by the columns ``border`` and by the matching rows."""
+    """A symmetric matrix of dot products, grown by the columns ``border`` and by the matching rows."""
     n_old = len(symmetric)
     return np.block([[symmetric, border[:n_old]], [border[:n_old].T, border[n_old:]]])

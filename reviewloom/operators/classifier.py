@@ -16,9 +16,9 @@ from reviewloom.linalg.blocks import BLOCK_SCHEMA, SparseBlock
 from reviewloom.linalg.softmax import INTERCEPT, fit_softmax, softmax
 from reviewloom.operators.ordering import with_position
 from reviewloom.operators.term_lookup import map_with_terms, unit_weights
-from reviewloom.operators.terms import fit_vocabulary, with_tokens
+from reviewloom.operators.terms import fit_idf, with_tokens
 from reviewloom.runtime.arrow import to_lists, to_matrix
-from reviewloom.runtime.session import cached, checkpoint
+from reviewloom.runtime.session import checkpoint
 from reviewloom.runtime.sizing import collect_at_most
 from reviewloom.sources.tables import union_tables
 
@@ -94,12 +94,10 @@ def fit_classifiers(
             targets=pc.index_in(batch["cat1"], pa.array(labels)),
         )
 
-    with cached(with_tokens(examples)) as tokenized:
-        counted = fit_vocabulary(tokenized, stop_words, sum(sizes.values()))
-        numbered = with_position(counted, [F.desc("n_docs"), "term"], "key", first=INTERCEPT + 1)
-        vocabulary = numbered.select("term", "idf", "key")
-        blocks = map_with_terms(tokenized, vocabulary, to_block, BLOCK_SCHEMA)
-        fits = fit_softmax(blocks, vocabulary.count() + 1, len(labels), cs, max_iterations)
+    counted = fit_idf(examples, stop_words, sum(sizes.values()))
+    vocabulary = with_position(counted, [F.desc("n_docs"), "term"], "key", first=INTERCEPT + 1).drop("n_docs")
+    blocks = map_with_terms(with_tokens(examples), vocabulary, to_block, BLOCK_SCHEMA)
+    fits = fit_softmax(blocks, vocabulary.count() + 1, len(labels), cs, max_iterations)
     return [_assemble(vocabulary, weights, labels) for weights in fits]
 
 

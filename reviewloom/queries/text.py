@@ -31,8 +31,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term with its alphabetical number, its frequencies and its idf."""
-    documents = _documents(spark, data_dir)
-    vocabulary = terms.fit_vocabulary(terms.with_tokens(documents), read_stop_words(spark, data_dir), documents.count())
+    vocabulary = terms.fit_vocabulary(_documents(spark, data_dir), read_stop_words(spark, data_dir))
     return terms.number_terms(vocabulary).select("term", "term_no", "n_docs", "n_uses", "idf")
 
 

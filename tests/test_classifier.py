@@ -49,7 +49,7 @@ def test_tfidf_counts_texts_without_terms_as_documents(spark, any_model_size, mo
 
 
 def test_the_fit_reaches_the_minimum(spark, any_model_size, monkeypatch):
-    monkeypatch.setattr(softmax, "HEAD_COLUMNS", 3)
+    monkeypatch.setattr(softmax, "HEAD_CELLS", 27)
     model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS)
     assert model.labels == ("food", "pets", "skin")
     assert -1e-9 < objective_gap(model, DenseClassifier(*zip(*EXAMPLES), STOP_WORDS)) < 1e-6
