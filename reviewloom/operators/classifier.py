@@ -2,20 +2,21 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from reviewloom.functions.binding import computed_once
 from reviewloom.functions.payloads import request_texts
 from reviewloom.linalg.blocks import BLOCK_SCHEMA, SparseBlock
 from reviewloom.linalg.softmax import INTERCEPT, fit_softmax, softmax
 from reviewloom.operators.ordering import with_position
-from reviewloom.operators.term_lookup import map_with_terms, unit_weights
+from reviewloom.operators.term_lookup import TermLookup, unit_weights
 from reviewloom.operators.terms import fit_idf, with_tokens
 from reviewloom.runtime.arrow import to_lists, to_matrix
 from reviewloom.runtime.session import checkpoint
@@ -41,6 +42,11 @@ class Classifier:
         labels, intercepts = tuple(row.label for row in rows), tuple(row.intercept for row in rows)
         return cls(terms.select("term", "idf", "weights"), labels, intercepts)
 
+    @cached_property
+    def lookup(self) -> TermLookup:
+        """The terms, ready for scoring; a stream prepares them once rather than for every batch."""
+        return _joint_lookup([self])
+
     def tables(self) -> dict[str, DataFrame]:
         """The model as it is stored."""
         classes = {"label": pa.array(self.labels, pa.string()), "intercept": pa.array(self.intercepts, pa.float64())}
@@ -96,7 +102,7 @@ def fit_classifiers(
 
     counted = fit_idf(examples, stop_words, sum(sizes.values()))
     vocabulary = with_position(counted, [F.desc("n_docs"), "term"], "key", first=INTERCEPT + 1).drop("n_docs")
-    blocks = map_with_terms(with_tokens(examples), vocabulary, to_block, BLOCK_SCHEMA)
+    blocks = TermLookup(vocabulary).map(with_tokens(examples), to_block, BLOCK_SCHEMA)
     fits = fit_softmax(blocks, vocabulary.count() + 1, len(labels), cs, max_iterations)
     return [_assemble(vocabulary, weights, labels) for weights in fits]
 
@@ -112,28 +118,35 @@ def predict_category(texts: DataFrame, model: Classifier) -> DataFrame:
 
     The intercepts decide a text without known terms, and ties go to the smallest label. A null text gets nulls.
     """
-    scored = predict_with_each(texts, [model])
+    scored = _predict(texts, [model], model.lookup)
     scored = scored.withColumnsRenamed({"prediction_0": "prediction", "probabilities_0": "probabilities"})
     return scored.withColumn("probability", F.array_max("probabilities"))
 
 
 def predict_with_each(texts: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     """Replace ``text`` with ``prediction_<i>`` and ``probabilities_<i>`` for each model, in one pass."""
+    return _predict(texts, models, _joint_lookup(models))
+
+
+def _joint_lookup(models: Sequence[Classifier]) -> TermLookup:
+    return TermLookup(union_tables(*(model.terms.withColumn("model_no", F.lit(i)) for i, model in enumerate(models))))
+
+
+def _predict(texts: DataFrame, models: Sequence[Classifier], lookup: TermLookup) -> DataFrame:
     tokenized = with_tokens(texts)
-    terms = union_tables(*(model.terms.withColumn("model_no", F.lit(i)) for i, model in enumerate(models)))
     classes = [(model.labels, model.intercepts) for model in models]
-    fields = list(tokenized.drop("tokens").schema)
+    schema = StructType(list(tokenized.drop("tokens").schema))
     for i in range(len(models)):
-        fields += [StructField(f"prediction_{i}", StringType()), StructField(f"probabilities_{i}", ArrayType(DoubleType()))]
-    schema = StructType(fields)
+        schema.add(f"prediction_{i}", StringType()).add(f"probabilities_{i}", ArrayType(DoubleType()))
 
-    def score(batch: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
+    def score(batch: pa.RecordBatch, terms: pa.Table) -> pa.RecordBatch:
         columns = batch.drop_columns("tokens").columns
         for model_no, (labels, intercepts) in enumerate(classes):
-            columns += _classify(batch["tokens"], known.filter(pc.equal(known["model_no"], model_no)), labels, intercepts)
+            own_terms = terms.filter(pc.equal(terms["model_no"], model_no))
+            columns += _classify(batch["tokens"], own_terms, labels, intercepts)
         return pa.record_batch(columns, schema.names)
 
-    return map_with_terms(tokenized, terms, score, schema)
+    return lookup.map(tokenized, score, schema)
 
 
 def _classify(tokens: pa.ListArray, terms: pa.Table, labels: Sequence[str], intercepts: Sequence[float]) -> list[pa.Array]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.runtime.session import materialize
-from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs
+from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs, needs_shuffle
 
 MIN_ROWS_PER_SALT = 10_000
 SALTS_PER_PARTITION = 4
@@ -35,13 +35,18 @@ def skew_join(
     if rows.isStreaming or has_small_inputs(rows):
         return rows.join(table, keys, how)
     if row_count is None:
-        return SaltedRows.of(rows, keys).join(table, how)
+        return SaltedRows.of(reusable(rows), keys).join(table, how)
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return SaltedRows.of(rows, keys, table.select(*keys, F.col(row_count).alias("n_rows"))).join(table, how)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` in a form that is cheap to read again: written out if it is large and comes from a shuffle."""
+    return df if has_small_inputs(df) or not needs_shuffle(df) else materialize(df)
+
+
 @dataclass(frozen=True)
 class SaltedRows:
     """The large side of a join, with each hot key spread over as many salts as its rows need."""

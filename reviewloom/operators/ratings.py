@@ -1,26 +1,29 @@
 """The ratings matrix: which reviews inform the recommender, and their mean scores."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import mean_rating, parse_score
 from reviewloom.operators.joins import skew_join
-from reviewloom.runtime.session import checkpoint
+from reviewloom.runtime.session import materialize
+from reviewloom.runtime.sizing import needs_shuffle
 
 MIN_USER_REVIEWS = 5
 MIN_PRODUCT_REVIEWS = 30
 CELL = ["user_id", "product_id"]
+TURNS_PER_WRITE = 4
 
 
-def review_counts(reviews: DataFrame, key: str, min_reviews: int = 1, weight: Column | None = None) -> DataFrame:
-    """``key, n_reviews`` for each non-null key with enough rows; ``weight`` says how many a row stands for."""
-    n_reviews = F.count("*") if weight is None else F.sum(weight)
-    counts = reviews.where(F.col(key).isNotNull()).groupBy(key).agg(n_reviews.alias("n_reviews"))
+def review_counts(reviews: DataFrame, key: str, min_reviews: int = 1) -> DataFrame:
+    """``key, n_reviews`` for each non-null key with at least ``min_reviews`` rows."""
+    counts = reviews.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_reviews"))
     return counts.where(F.col("n_reviews") >= min_reviews)
 
 
-def _keep_supported(reviews: DataFrame, key: str, min_reviews: int, weight: Column | None = None) -> DataFrame:
-    supported = review_counts(reviews, key, min_reviews, weight)
+def _keep_supported(reviews: DataFrame, key: str, min_reviews: int) -> DataFrame:
+    supported = review_counts(reviews, key, min_reviews)
     return skew_join(reviews, supported, key, "left_semi", row_count="n_reviews").select(*reviews.columns)
 
 
@@ -79,13 +82,16 @@ def rating_core(
 ) -> DataFrame:
     """The largest set of rows in which every user and every product meets its threshold at once.
 
-    Both filters are repeated on the counted cells, which only shrink, until a pass removes nothing.
+    Users and products below their thresholds are shed in turns from the counted cells until a turn finds none.
+    After the first turns there are few of them, so they are broadcast and the cells are not shuffled to drop them.
     """
     rows = identified(reviews)
-    cells = checkpoint(rows.groupBy(*CELL).count())
-    n_before, n_cells = None, cells.count()
-    while n_cells and n_cells != n_before:
-        active = _keep_supported(cells, "user_id", min_user, F.col("count"))
-        cells = checkpoint(_keep_supported(active, "product_id", min_product, F.col("count")))
-        n_before, n_cells = n_cells, cells.count()
+    cells = materialize(rows.groupBy(*CELL).count())
+    for turn, (key, least) in enumerate(itertools.cycle(zip(CELL, (min_user, min_product))), 1):
+        weak = materialize(cells.groupBy(key).agg(F.sum("count").alias("n")).where(F.col("n") < least).select(key))
+        if turn > 1 and weak.isEmpty():
+            break
+        cells = skew_join(cells, weak, key, "left_anti")
+        if turn % TURNS_PER_WRITE == 0 or needs_shuffle(cells):
+            cells = materialize(cells)
     return skew_join(rows, cells, CELL, "left_semi", row_count="count").select(*reviews.columns)

@@ -50,9 +50,9 @@ def neighbour_reviews(reviews: DataFrame, lists: DataFrame, product_id: str) ->
     """
     found = lists.where(F.col("product_id") == product_id).first()
     shown = [product_id, *(found.recommendations if found else ())]
+    ranks = [F.when(F.col("product_id") == other, rank_no) for rank_no, other in enumerate(shown)]
     wanted = reviews.where(F.col("product_id").isin([other for other in shown if other is not None]))
-    ranks = F.transform(F.lit(shown), lambda other, rank_no: F.when(other == F.col("product_id"), rank_no))
-    return wanted.select(F.explode(F.array_compact(ranks)).alias("rank_no"), *reviews.columns)
+    return wanted.select(F.explode(F.array(*ranks)).alias("rank_no"), *reviews.columns).dropna(subset="rank_no")
 
 
 def neighbour_groups(lists: DataFrame) -> DataFrame:

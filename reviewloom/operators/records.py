@@ -1,6 +1,6 @@
 """From raw records to review fields. Parsing is a projection: no shuffle and no Python."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.binding import computed_once
@@ -18,20 +18,14 @@ from reviewloom.functions.records import (
 LINES = "_lines"
 
 
-class MalformedRecordError(ValueError):
-    """A record cannot be parsed, and the job was asked to fail rather than quarantine it."""
-
-
 def parse_reviews(records: DataFrame, truncate_values: bool = True) -> DataFrame:
     """Replace ``record_text`` with the six review fields. Malformed records give no row.
 
     By default a value ends at its own first ``": "``, so ``Update: it broke`` becomes ``Update``; existing
     curated tables were built that way. ``truncate_values=False`` keeps values whole.
     """
-    lines = F.col(LINES)
-    fields = {name: line_value(F.get(lines, n), truncate_values) for name, n in FIELD_LINES.items()}
-    sound = _with_lines(records).where(record_defect(lines).isNull())
-    return sound.withColumns(fields).drop("record_text", LINES)
+    sound = _with_lines(records).where(record_defect(F.col(LINES)).isNull())
+    return sound.withColumns(_fields(truncate_values)).drop("record_text", LINES)
 
 
 def parse_whole_values(records: DataFrame) -> DataFrame:
@@ -42,21 +36,41 @@ def parse_whole_values(records: DataFrame) -> DataFrame:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """Exactly the records that :func:`parse_reviews` skips, unchanged, with ``n_lines, reason, bad_line``."""
-    lines = F.col(LINES)
-    findings = {
-        "n_lines": F.size(lines),
-        "reason": record_defect(lines),
-        "bad_line": F.when(F.size(lines) >= LINES_PER_RECORD, first_bad_line(lines)),
-    }
-    return _with_lines(records).withColumns(findings).where(F.col("reason").isNotNull()).drop(LINES)
+    return _with_lines(records).withColumns(_findings()).where(F.col("reason").isNotNull()).drop(LINES)
+
 
+def screen_records(records: DataFrame, truncate_values: bool = True) -> DataFrame:
+    """Both outcomes of parsing in one scan: the six review fields and ``rejected``, one row per record.
+
+    A sound record has its fields and a null ``rejected``. A malformed one has null fields, and ``rejected``
+    holds its row of :func:`malformed_records`.
+    """
+    judged = _with_lines(records).withColumns(_findings())
+    is_sound = F.col("reason").isNull()
+    return judged.select(
+        *(F.when(is_sound, value).alias(name) for name, value in _fields(truncate_values).items()),
+        F.when(~is_sound, F.struct(*judged.drop(LINES).columns)).alias("rejected"),
+    )
 
-def require_sound_records(records: DataFrame) -> None:
-    """Raise :class:`MalformedRecordError` if any record is malformed; the scan stops at the first one found."""
-    found = malformed_records(records).select("file_name", "reason").first()
-    if found is not None:
-        raise MalformedRecordError(f"{found.file_name} holds a malformed record: {found.reason}")
+
+def split_screened(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`screen_records` as the parsed reviews and the malformed records."""
+    is_sound = F.col("rejected").isNull()
+    return screened.where(is_sound).select(*REVIEW_FIELDS), screened.where(~is_sound).select("rejected.*")
 
 
 def _with_lines(records: DataFrame) -> DataFrame:
     return records.withColumn(LINES, computed_once(record_lines("record_text")))
+
+
+def _fields(truncate_values: bool) -> dict[str, Column]:
+    return {name: line_value(F.get(LINES, n), truncate_values) for name, n in FIELD_LINES.items()}
+
+
+def _findings() -> dict[str, Column]:
+    lines = F.col(LINES)
+    return {
+        "n_lines": F.size(lines),
+        "reason": record_defect(lines),
+        "bad_line": F.when(F.size(lines) >= LINES_PER_RECORD, first_bad_line(lines)),
+    }

@@ -1,7 +1,7 @@
 """From taxonomy lines to the categories of products.
 
 A line's meaning depends on the lines before it, and one file may hold most of the taxonomy. Files are
-therefore cut into chunks of at most 65,536 lines by line id. Windows run per chunk, and only one summary row
+therefore cut into chunks of at most 8,192 lines by line id. Windows run per chunk, and only one summary row
 per chunk carries context across the cuts.
 
 The input has ``file_name``, ``line_text`` and a ``line_id`` that is unique and rises within each file.
@@ -22,7 +22,7 @@ from reviewloom.functions.categories import (
 
 PRODUCT_ID_MARK = "B00"
 BLANKS = " \t"
-CHUNK_BITS = 16
+CHUNK_BITS = 13
 
 
 def _chunked(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ use of a common word to one task. Here each text stays in one row and the table
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,35 +22,42 @@ from reviewloom.runtime.sizing import fits_model_budget
 BATCH_BYTES = 16 * 2**20
 SHARD_BITS = 16
 
+Compute = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
 
-def map_with_terms(
-    documents: DataFrame,
-    terms: DataFrame,
-    compute: Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch],
-    schema: StructType | str,
-) -> DataFrame:
-    """Apply ``compute`` to batches of ``documents`` and to rows of ``terms`` that cover their ``tokens``.
 
-    Within the model budget ``terms`` is broadcast and nothing is shuffled. Beyond it the documents are cut
-    into shards of at most 65,536, and each shard fetches its own distinct tokens from ``terms`` by a join.
+class TermLookup:
+    """A table with one row per ``term``, measured once and then applied to any number of document tables.
+
+    Within the model budget it is broadcast and nothing is shuffled. Beyond it the documents are cut into shards
+    of at most 65,536, and each shard fetches just its own distinct tokens from the table by a join.
     """
-    if fits_model_budget(terms):
-        shared = documents.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks())
 
-        def with_all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Each call indexes the terms anew, which batches at least as large as the terms pay back.
-            for batch in merge_batches(batches, max(BATCH_BYTES, shared.value["term"].nbytes)):
-                yield compute(batch, shared.value)
+    def __init__(self, terms: DataFrame):
+        self._terms, self._shared = terms, None
+        if fits_model_budget(terms):
+            self._shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks())
+
+    def map(self, documents: DataFrame, compute: Compute, schema: StructType | str) -> DataFrame:
+        """Apply ``compute`` to batches of ``documents`` and to rows of the table that cover their ``tokens``."""
+        if self._shared is None:
+            return _map_by_shard(documents, self._terms, compute, schema)
+        return documents.mapInArrow(partial(_with_all_terms, self._shared, compute), schema)
+
+
+def _with_all_terms(shared: Broadcast, compute: Compute, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Each call indexes the terms anew, which batches at least as large as the terms pay back.
+    for batch in merge_batches(batches, max(BATCH_BYTES, shared.value["term"].nbytes)):
+        yield compute(batch, shared.value)
 
-        return documents.mapInArrow(with_all_terms, schema)
 
+def _map_by_shard(documents: DataFrame, terms: DataFrame, compute: Compute, schema: StructType | str) -> DataFrame:
     def with_own_terms(shard: pa.Table, own_terms: pa.Table) -> pa.Table:
         batch = pa.concat_batches(shard.drop_columns("_shard").to_batches())
         return pa.table(compute(batch, own_terms.sort_by("term")))
 
     sharded = checkpoint(documents.withColumn("_shard", F.shiftright(F.monotonically_increasing_id(), SHARD_BITS)))
     needed = sharded.select(F.col("_shard").alias("_for"), F.explode("tokens").alias("term")).distinct()
-    fetched = needed.join(terms, "term")
+    fetched = needed.join(terms.hint("merge"), "term")
     return sharded.groupBy("_shard").cogroup(fetched.groupBy("_for")).applyInArrow(with_own_terms, schema)
 
 

@@ -4,6 +4,7 @@ Every step is safe to repeat, so a workflow that stopped anywhere is resumed by
 """
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewloom.operators.classifier import Classifier
 from reviewloom.plans.training import train_classifier, train_recommender
 from reviewloom.plans.workspace import Workspace
-from reviewloom.sources.model_store import CLASSIFIER, RECOMMENDER, Lineage
+from reviewloom.sources.model_store import CLASSIFIER, RECOMMENDER, Lineage, StoredModel
 from reviewloom.sources.serving import ServingArea
 from reviewloom.streaming.scoring import basket_answers, score_basket_requests, score_text_requests, text_answers
 
@@ -19,14 +20,16 @@ from reviewloom.streaming.scoring import basket_answers, score_basket_requests,
 def serve(
     serving: ServingArea, model_name: str, requests: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start answering each request once, from the model that is in production now."""
-    served = serving.production(model_name)
-    if served is None:
+    """Start answering each request once from the model in production; a deployment takes effect with the next batch."""
+    if serving.production(model_name) is None:
         raise LookupError(f"no {model_name} has been deployed to {serving.folder}")
-    if model_name == CLASSIFIER:
-        model = Classifier.from_tables(**served.tables)
-        return score_text_requests(requests, model, folder, once_per_request=True, interval=interval)
-    return score_basket_requests(requests, served.tables["lists"], folder, once_per_request=True, interval=interval)
+
+    @lru_cache(maxsize=1)
+    def prepare(served: StoredModel) -> Classifier | DataFrame:
+        return Classifier.from_tables(**served.tables) if model_name == CLASSIFIER else served.tables["lists"]
+
+    score = score_text_requests if model_name == CLASSIFIER else score_basket_requests
+    return score(requests, lambda: prepare(serving.production(model_name)), folder, True, interval)
 
 
 def train_and_serve_classifier(

@@ -1,5 +1,7 @@
 """Size checks. Nothing is broadcast or collected without passing one of them."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
@@ -41,6 +43,11 @@ def has_small_inputs(df: DataFrame) -> bool:
     return total <= _broadcast_threshold(df.sparkSession)
 
 
+def needs_shuffle(df: DataFrame) -> bool:
+    """Whether computing ``df`` shuffles, which makes computing it twice dearer than storing it. Runs no job."""
+    return re.search(r"\bExchange\b", df._jdf.queryExecution().executedPlan().toString()) is not None
+
+
 def _plan(df: DataFrame):
     return df._jdf.queryExecution().optimizedPlan()
 

@@ -10,7 +10,7 @@ from reviewloom.functions.records import unix_line_ends
 from reviewloom.runtime.session import checkpoint
 from reviewloom.sources import folders
 from reviewloom.sources.tables import union_tables
-from reviewloom.sources.task_files import map_files, open_unpacked
+from reviewloom.sources.task_files import ARCHIVE_SUFFIX, map_files, open_unpacked
 
 TAXONOMY_ENCODING = "ISO-8859-1"
 LINE_ENDS = ("\n", "\r\n")
@@ -21,8 +21,10 @@ Paths = str | Sequence[str]
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without the suffix of an archive."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(name, r"\.gz\z", "").alias("file_name")
+    quoted = F.col("_metadata.file_name")
+    stem = F.when(quoted.endswith(ARCHIVE_SUFFIX), F.left(quoted, F.length(quoted) - len(ARCHIVE_SUFFIX))).otherwise(quoted)
+    unquoted = F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
+    return F.when(quoted.contains("%"), unquoted).otherwise(stem).alias("file_name")
 
 
 def _read_text(spark: SparkSession, paths: Paths, separator: str) -> DataFrame:

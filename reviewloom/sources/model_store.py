@@ -50,7 +50,7 @@ class StoredModel:
     name: str
     version_id: int
     lineage: Lineage
-    tables: Mapping[str, DataFrame]
+    tables: Mapping[str, DataFrame] = field(compare=False)
 
     def tags(self, *names: str) -> list[Column]:
         """The named lineage tags, or the ``version_id``, as constant columns."""

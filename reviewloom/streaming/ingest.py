@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewloom.functions.records import REVIEW_FIELDS, fingerprint
 from reviewloom.operators.curation import attach_categories, clean_entries
 from reviewloom.operators.ratings import CELL, mean_ratings
-from reviewloom.operators.records import malformed_records, parse_reviews
+from reviewloom.operators.records import screen_records, split_screened
 from reviewloom.runtime.session import materialize
 from reviewloom.sources.dumps import source_file_name
 from reviewloom.sources.tables import CURATED_SCHEMA, QUARANTINE_SCHEMA
+from reviewloom.streaming.copies import first_arrivals
 from reviewloom.streaming.sinks import AppendTable, UpsertTable, resumable, start_batches
 
 
@@ -33,23 +34,21 @@ def quarantined_records(folder: str) -> AppendTable:
 
 def stream_curated_reviews(
     records: DataFrame, entries: DataFrame, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Start two streams over raw records: one appends new reviews to the curated table, one quarantines.
+) -> StreamingQuery:
+    """Start appending the new reviews among raw records to the curated table, and quarantining malformed ones.
 
     The state is one fingerprint per distinct review, so a copy is dropped however late it comes, and a batch
-    costs the same however large the table has grown.
+    never reads the table that it adds to.
     """
-    curated, quarantine = curated_reviews(folder), quarantined_records(folder)
     categories = materialize(clean_entries(entries))
-    reviews = parse_reviews(records).select(*REVIEW_FIELDS, fingerprint(*REVIEW_FIELDS).alias("fingerprint"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        curated.append(attach_categories(batch, categories), batch_id)
+        reviews, rejected = split_screened(batch)
+        curated_reviews(folder).append(attach_categories(reviews, categories), batch_id)
+        quarantined_records(folder).append(rejected, batch_id)
 
-    return [
-        start_batches(reviews.dropDuplicates(["fingerprint"]).drop("fingerprint"), curated.folder, write, interval),
-        start_batches(malformed_records(records), quarantine.folder, quarantine.append, interval),
-    ]
+    screened = screen_records(records).withColumn("fingerprint", fingerprint(*REVIEW_FIELDS, F.to_json("rejected")))
+    return start_batches(first_arrivals(screened, "fingerprint").drop("fingerprint"), folder, write, interval)
 
 
 def current_ratings(folder: str) -> UpsertTable:

@@ -4,6 +4,8 @@ No watermark is set: a request is answered however late it comes. With ``once_pe
 the ids that it has seen, and a request that is logged again gets no second answer.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,18 @@ from reviewloom.functions.payloads import response_body
 from reviewloom.operators.classifier import Classifier, answer_text_requests, parse_text_requests
 from reviewloom.operators.recommender import STATUSES, answer_basket_requests, parse_basket_requests
 from reviewloom.sources.tables import REQUEST_SCHEMA
+from reviewloom.streaming.copies import first_arrivals
 from reviewloom.streaming.sinks import AppendTable, UpsertTable, start_batches
 
 SECONDS_PER_HOUR = 3600
 
+# A fixed model, or a function that is asked for the model before each batch.
+type Current[Model] = Model | Callable[[], Model]
+
+
+def _current[Model](model: Current[Model]) -> Model:
+    return model() if callable(model) else model
+
 
 def basket_answers(folder: str) -> AppendTable:
     """The output of :func:`score_basket_requests`; ``body`` is the JSON answer."""
@@ -24,16 +34,20 @@ def basket_answers(folder: str) -> AppendTable:
 
 
 def score_basket_requests(
-    requests: DataFrame, lists: DataFrame, folder: str, once_per_request: bool = False, interval: str | None = None
+    requests: DataFrame,
+    lists: Current[DataFrame],
+    folder: str,
+    once_per_request: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start answering basket requests. A bad request gets a status that says so and never stops the stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_basket_requests(batch, lists).withColumn("body", response_body(F.col("predictions")))
-        basket_answers(folder).append(answers, batch_id)
+        answers = answer_basket_requests(batch, _current(lists))
+        basket_answers(folder).append(answers.withColumn("body", response_body(F.col("predictions"))), batch_id)
 
     parsed = parse_basket_requests(requests.select("request_id", "payload"))
-    return start_batches(parsed.dropDuplicates(["request_id"]) if once_per_request else parsed, folder, write, interval)
+    return start_batches(first_arrivals(parsed, "request_id") if once_per_request else parsed, folder, write, interval)
 
 
 def text_answers(folder: str) -> AppendTable:
@@ -47,16 +61,20 @@ def invalid_text_requests(folder: str) -> AppendTable:
 
 
 def score_text_requests(
-    requests: DataFrame, model: Classifier, folder: str, once_per_request: bool = False, interval: str | None = None
+    requests: DataFrame,
+    model: Current[Classifier],
+    folder: str,
+    once_per_request: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start answering text requests with one label per text. Invalid payloads are quarantined."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        text_answers(folder).append(answer_text_requests(batch, model), batch_id)
+        text_answers(folder).append(answer_text_requests(batch, _current(model)), batch_id)
         invalid_text_requests(folder).append(batch.where(F.col("texts").isNull()), batch_id)
 
     if once_per_request:
-        requests = requests.dropDuplicates(["request_id"])
+        requests = first_arrivals(requests, "request_id")
     return start_batches(parse_text_requests(requests), folder, write, interval)
 
 
@@ -85,4 +103,4 @@ def track_request_health(
         )
         table.upsert(hours.where("changed").withColumn("ok_share", F.col("n_ok") / F.col("n_requests")), batch_id)
 
-    return start_batches(parse_basket_requests(requests).dropDuplicates(["request_id"]), folder, write, interval)
+    return start_batches(first_arrivals(parse_basket_requests(requests), "request_id"), folder, write, interval)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from reviewloom.runtime.session import cached, session_settings
 from reviewloom.sources import folders
@@ -60,7 +61,7 @@ class AppendTable:
         spark, path = rows.sparkSession, f"{self.folder}/{BATCH}={batch_id}"
         if not folders.exists(spark, path):
             with folders.committed(spark, path) as draft:
-                rows.select(*self.read(spark, ()).columns).write.mode("append").parquet(draft)
+                rows.select(*StructType.fromDDL(self.schema).names).write.mode("append").parquet(draft)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
         return folders.folder_numbers(spark, self.folder, BATCH)
@@ -98,5 +99,7 @@ class UpsertTable:
         base = self._compacted.batch_ids(spark)[-1:]
         since = [number for number in self._changes.batch_ids(spark) if number > max(base, default=-1)]
         rows = self._compacted.read(spark, base).unionByName(self._changes.read(spark, since))
+        if len(base + since) <= 1:
+            return rows
         latest = (F.max_by(name, "batch_id").alias(name) for name in rows.columns if name not in self._keys)
         return rows.groupBy(*self._keys).agg(*latest).select(*rows.columns)

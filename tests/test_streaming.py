@@ -14,7 +14,10 @@ from pyspark.errors import StreamingQueryException
 
 from reviewloom.operators.classifier import Classifier
 from reviewloom.operators.recommender import recommend
+from reviewloom.plans.workflows import serve
 from reviewloom.runtime.session import session_settings
+from reviewloom.sources.model_store import RECOMMENDER, Lineage, ModelStore
+from reviewloom.sources.serving import ServingArea
 from reviewloom.sources.tables import REQUEST_SCHEMA, SCHEMAS, read_stream
 from reviewloom.streaming import ingest, scoring
 from reviewloom.streaming.sinks import AppendTable, UpsertTable, start_batches
@@ -30,21 +33,21 @@ class Inbox:
         self._folder.mkdir()
 
     def deliver(self, *rows: tuple) -> None:
-        table = frame(self._spark, rows, self._schema).toArrow()
-        pq.write_table(table, self._folder / f"{next(self._numbers)}.parquet")
+        draft = self._folder / "_draft"
+        pq.write_table(frame(self._spark, rows, self._schema).toArrow(), draft)
+        draft.rename(self._folder / f"{next(self._numbers)}.parquet")
 
     def stream(self):
         return read_stream(self._spark, str(self._folder), self._schema, max_files=1)
 
 
-def finish(streams) -> None:
-    for stream in streams if isinstance(streams, list) else [streams]:
-        stream.awaitTermination()
+def finish(stream) -> None:
+    stream.awaitTermination()
 
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Run streams until each has written its first table."""
+    """Run a stream until it has written its first table."""
 
     def run(start) -> None:
         append = AppendTable.append
@@ -55,10 +58,8 @@ def crash(monkeypatch):
 
         with monkeypatch.context() as patch:
             patch.setattr(AppendTable, "append", append_and_stop)
-            streams = start()
-            for stream in streams if isinstance(streams, list) else [streams]:
-                with pytest.raises(StreamingQueryException, match="InterruptedError"):
-                    stream.awaitTermination()
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                finish(start())
 
     return run
 
@@ -92,6 +93,26 @@ def test_basket_answers_are_neither_lost_nor_doubled(spark, tmp_path, lists, cra
     assert_rows(scoring.basket_answers(output).read(spark).select("request_id", "status", "body"), expected)
 
 
+def test_a_running_stream_follows_a_deployment(spark, tmp_path, lists):
+    store, serving = ModelStore(spark, str(tmp_path / "models")), ServingArea(spark, str(tmp_path / "serving"))
+    store.save(RECOMMENDER, Lineage("old"), {"lists": lists})
+    store.save(RECOMMENDER, Lineage("new"), {"lists": lists.selectExpr("product_id", "array('C') AS recommendations")})
+    inbox, output = Inbox(spark, tmp_path, REQUEST_SCHEMA), str(tmp_path / "out")
+    with pytest.raises(LookupError, match="no recommender has been deployed"):
+        serve(serving, RECOMMENDER, inbox.stream(), output)
+
+    serving.deploy(store, RECOMMENDER, "old")
+    stream = serve(serving, RECOMMENDER, inbox.stream(), output, interval="100 milliseconds")
+    try:
+        for request_id, run_id in enumerate(("old", "new")):
+            serving.deploy(store, RECOMMENDER, run_id)
+            inbox.deliver((request_id, at(9), basket("A")))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(scoring.basket_answers(output).read(spark).select("request_id", "predictions"), [(0, ["B"]), (1, ["C"])])
+
+
 def test_a_stop_between_answers_and_quarantine_loses_neither(spark, tmp_path, crash):
     terms = frame(spark, [("dog", 1.0, [0.0, 2.0])], "term string, idf double, weights array<double>")
     inbox, output = Inbox(spark, tmp_path, REQUEST_SCHEMA), str(tmp_path / "out")
