@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import vector_sum
 from reviewloom.linalg.reduce import sum_matrices
-from reviewloom.linalg.spaces import ArraySpace, TableBundle, TableSpace
+from reviewloom.linalg.spaces import ArraySpace
+from reviewloom.linalg.table_space import TableBundle, TableSpace, in_key_order
 from reviewloom.runtime.arrow import to_lists, to_matrix
 from reviewloom.runtime.session import cached, checkpoint
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
@@ -181,10 +182,11 @@ class JoinPasses:
             cached(numbered.repartition("block").sortWithinPartitions("block")) as by_block,
             cached(routes.repartition("key").sortWithinPartitions("key")) as by_key,
         ):
-            yield cls(by_block, by_key, TableSpace(blocks.sparkSession.range(n_columns).toDF("key"), depth))
+            yield cls(by_block, by_key, TableSpace(blocks.sparkSession.range(n_columns).toDF("key"), n_columns, depth))
 
     def zeros(self) -> TableBundle:
-        return self.space.define(F.array_repeat(F.lit(0.0), self.space.depth), 1)
+        depth = self.space.depth
+        return self.space.transform(lambda keys: np.zeros((depth, len(keys))))
 
     def frame(self, vector: TableBundle) -> DataFrame:
         return self.space.frame(vector)
@@ -192,15 +194,14 @@ class JoinPasses:
     def run(self, kernel: Kernel, operand: TableBundle) -> tuple[float, TableBundle]:
         sums = checkpoint(_sum_by_key(_partial_sums(self._routed(operand), _feed_routed, kernel), self.space.depth))
         [scalar] = sums.where(F.col("key") == SCALAR_KEY).collect()
-        return scalar.vector[0], self.space.attach(sums, 1)
+        return scalar.vector[0], self.space.attach(sums.where(F.col("key") != SCALAR_KEY), 1)
 
     def summarize(self, summary: Summary, operand: TableBundle, shape: tuple[int, ...]) -> np.ndarray:
         return _summarize(self._routed(operand), _feed_routed, summary, shape)
 
     def _routed(self, operand: TableBundle) -> DataFrame:
         routed = self.routes.join(self.frame(operand).hint("merge"), "key")
-        in_column_order = F.flatten(F.sort_array(F.collect_list(F.struct("key", "vector")))["vector"])
-        return self.blocks.join(routed.groupBy("block").agg(in_column_order.alias("operand")).hint("merge"), "block")
+        return self.blocks.join(routed.groupBy("block").agg(in_key_order().alias("operand")).hint("merge"), "block")
 
 
 def _feed_routed(batch: pa.RecordBatch) -> Iterator[tuple[SparseBlock, np.ndarray]]:

@@ -4,13 +4,13 @@ This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014): the search d
 dot products of the remembered vectors alone, so those vectors may be too long for one machine.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
 from reviewloom.linalg.spaces import VectorSpace, bordered
 
-HISTORY = 8
+HISTORY = 6
 FIRST_STEP = 0.5
 SUFFICIENT_DECREASE = 1e-4
 
@@ -21,12 +21,11 @@ def minimize[Vector](
     point: Vector,
     max_iterations: int,
     tolerance: float,
-    in_use: Sequence[Vector] = (),
 ) -> tuple[Vector, bool]:
     """Descend from ``point`` until a further step promises less than ``tolerance`` times the value.
 
-    ``evaluate`` returns the function's value and gradient, and may read the vectors ``in_use``. The result is
-    the last point and whether it meets the tolerance.
+    ``evaluate`` returns the function's value and gradient. The result is the last point and whether it meets
+    the tolerance.
     """
     value, gradient = evaluate(point)
     history, dots = [], space.dots([gradient], [gradient])
@@ -47,7 +46,6 @@ def minimize[Vector](
         point, value, gradient = next_point, next_value, next_gradient
         n_forgotten = 2 if len(history) == 2 * HISTORY else 0
         history = [*history[n_forgotten:], step, change]
-        space.retain([point, gradient, *history, *in_use])
         border = space.dots([*history, gradient], [step, change, gradient])
         dots = bordered(dots[n_forgotten:-1, n_forgotten:-1], border)
     return point, False

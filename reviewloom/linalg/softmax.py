@@ -60,7 +60,7 @@ def _stages(max_iterations: int, warm: bool) -> list[int]:
 def _fit[Vector](passes: Passes, weights: Vector, c: float, n_head: int, stages: list[int]) -> Vector:
     for n_iterations in stages:
         stage = _Stage(passes, weights, c, n_head)
-        point, converged = minimize(passes.space, stage.evaluate, passes.zeros(), n_iterations, TOLERANCE, stage.in_use)
+        point, converged = minimize(passes.space, stage.evaluate, passes.zeros(), n_iterations, TOLERANCE)
         weights = stage.weights(point)
         if converged:
             return weights
@@ -75,7 +75,6 @@ class _Stage[Vector]:
         self._passes, self._space, self._origin, self._c = passes, passes.space, origin, c
         _, curvature = passes.run(_column_curvature, origin)
         self._scale = self._space.transform(lambda _, of_loss: (c * of_loss + 1) ** -0.5, curvature)
-        self.in_use = [origin, self._scale]
         sampled = passes.summarize(partial(_head_curvature, n_head), origin, (self._space.depth, n_head, n_head))
         self._head_scale = _head_scale(sampled, self._space.head(curvature, n_head), c)
 

@@ -4,19 +4,11 @@ Vectors have ``depth`` coordinates per key and come in bundles; ``len(bundle)``
 The solvers use only the operations of :class:`VectorSpace`, so each is written once and runs on both.
 """
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from reviewloom.linalg.reduce import sum_matrices
-from reviewloom.runtime.arrow import to_lists, to_matrix
-from reviewloom.runtime.session import checkpoint
 
 # Array products of this many multiplications stay in the processor's cache and on one thread.
 SLICE_WORK = 2**18
@@ -36,9 +28,6 @@ class VectorSpace[Bundle](Protocol):
     def head(self, vector: Bundle, n_keys: int) -> np.ndarray:
         """A vector's ``depth`` rows for the keys 0 to ``n_keys - 1``."""
 
-    def retain(self, bundles: Sequence[Bundle]) -> None:
-        """Release all other bundles."""
-
 
 @dataclass(frozen=True)
 class ArraySpace:
@@ -63,9 +52,6 @@ class ArraySpace:
     def head(self, vector: np.ndarray, n_keys: int) -> np.ndarray:
         return vector.reshape(self.depth, -1)[:, :n_keys]
 
-    def retain(self, bundles: Sequence[np.ndarray]) -> None:
-        """Arrays are released when the solver drops them."""
-
 
 def _slices(length: int, work_per_coordinate: int) -> Iterator[slice]:
     step = max(SLICE_WORK // max(work_per_coordinate, 1), MIN_SLICE)
@@ -76,84 +62,6 @@ def _stacked(bundles: Sequence[np.ndarray], part: slice) -> np.ndarray:
     return np.concatenate([bundle[:, part] for bundle in bundles])
 
 
-@dataclass(frozen=True)
-class TableBundle:
-    """A bundle that is a column of a :class:`TableSpace`."""
-
-    column: str
-    size: int
-
-    def __len__(self) -> int:
-        return self.size
-
-
-class TableSpace:
-    """Bundles are array columns of one table that has a row per ``key``."""
-
-    def __init__(self, keys: DataFrame, depth: int = 1):
-        self.depth = depth
-        self._table = keys
-        self._names = (f"bundle_{number}" for number in itertools.count())
-
-    def define(self, values: Column, size: int) -> TableBundle:
-        """A bundle of ``size`` vectors, from an array that lists one vector's coordinates after the other's."""
-        bundle = TableBundle(next(self._names), size)
-        self._table = self._table.withColumn(bundle.column, values)
-        return bundle
-
-    def attach(self, vectors: DataFrame, size: int) -> TableBundle:
-        """A bundle from a table ``key, vector`` with a row for every key. This checkpoints all bundles."""
-        bundle = TableBundle(next(self._names), size)
-        self._table = checkpoint(self._table.join(vectors.toDF("key", bundle.column).hint("merge"), "key"))
-        return bundle
-
-    def frame(self, bundle: TableBundle) -> DataFrame:
-        """The bundle as a table ``key, vector``."""
-        return self._table.select("key", F.col(bundle.column).alias("vector"))
-
-    def dots(self, left: Sequence[TableBundle], right: Sequence[TableBundle]) -> np.ndarray:
-        n_left, n_right, depth = sum(map(len, left)), sum(map(len, right)), self.depth
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            sides = _unpack(batch["left"], n_left, depth), _unpack(batch["right"], n_right, depth)
-            return np.tensordot(*sides, axes=([1, 2], [1, 2]))
-
-        both = self._table.select(_joined(left).alias("left"), _joined(right).alias("right"))
-        return sum_matrices(both, of_batch, (n_left, n_right))
-
-    def combine(self, bundles: Sequence[TableBundle], coefficients: np.ndarray) -> TableBundle:
-        return self._compute(lambda _, *vectors: np.tensordot(coefficients, vectors, 1), bundles, len(coefficients))
-
-    def transform(self, function: Callable[..., np.ndarray], *vectors: TableBundle) -> TableBundle:
-        return self._compute(function, vectors, 1)
-
-    def head(self, vector: TableBundle, n_keys: int) -> np.ndarray:
-        first_keys = self.frame(vector).where(F.col("key") < n_keys).toArrow().sort_by("key")
-        return to_matrix(first_keys["vector"], self.depth).T
-
-    def retain(self, bundles: Sequence[TableBundle]) -> None:
-        self._table = self._table.select("key", *{bundle.column: None for bundle in bundles})
-
-    def _compute(self, function: Callable[..., np.ndarray], bundles: Sequence[TableBundle], size: int) -> TableBundle:
-        n_inputs, depth = sum(map(len, bundles)), self.depth
-
-        @F.arrow_udf("array<double>")
-        def compute(keys: pa.Array, values: pa.Array) -> pa.Array:
-            result = function(keys.to_numpy(zero_copy_only=False), *_unpack(values, n_inputs, depth))
-            return to_lists(result.reshape(size * depth, len(keys)).T)
-
-        return self.define(compute("key", _joined(bundles)), size)
-
-
-def _joined(bundles: Sequence[TableBundle]) -> Column:
-    return F.concat(*(bundle.column for bundle in bundles))
-
-
-def _unpack(values: pa.Array, size: int, depth: int) -> np.ndarray:
-    """A batch of a bundle's column, indexed by vector, depth and key."""
-    return to_matrix(values, size * depth).T.reshape(size, depth, len(values))
-
-
 def bordered(symmetric: np.ndarray, border: np.ndarray) -> np.ndarray:
     """A symmetric matrix of dot products, grown by the columns ``border`` and by the matching rows."""
     n_old = len(symmetric)

@@ -1,5 +1,6 @@
 import pytest
 
+from reviewloom.linalg import table_space
 from reviewloom.operators import joins
 from reviewloom.runtime.session import build_session, session_settings
 from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
@@ -11,7 +12,6 @@ TEST_SETTINGS = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "50",
     "spark.ui.retainedStages": "50",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -32,8 +32,9 @@ def no_broadcast_joins(spark, monkeypatch):
 
 
 @pytest.fixture
-def huge_models(spark, no_broadcast_joins):
-    """Also treat every model as too large for one process."""
+def huge_models(spark, no_broadcast_joins, monkeypatch):
+    """Also treat every model as too large for one process, or for one slice of a table."""
+    monkeypatch.setattr(table_space, "COORDINATES_PER_SLICE", 8)
     with session_settings(spark, {MODEL_BUDGET_SETTING: "0"}):
         yield
 
