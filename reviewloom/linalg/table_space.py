@@ -87,8 +87,8 @@ class TableSpace:
         return self._sum(lambda row: np.tensordot(*(side(row) for side in sides), [[1, 2]] * 2), [*left, *right], shape)
 
     def combine(self, bundles: Sequence[TableBundle], coefficients: np.ndarray) -> TableBundle:
-        stacked = _stacked(bundles)
-        return self._bundle(len(coefficients), _columns(bundles), lambda row: np.tensordot(coefficients, stacked(row), 1))
+        stacked, size = _stacked(bundles), len(coefficients)
+        return self._bundle(size, _columns(bundles), lambda row: np.tensordot(coefficients, stacked(row), 1))
 
     def transform(self, function: Callable[..., np.ndarray], *vectors: TableBundle) -> TableBundle:
         inputs = [vector.values for vector in vectors]

@@ -109,7 +109,7 @@ def fit_classifiers(
 
 def _assemble(vocabulary: DataFrame, weights: DataFrame, labels: tuple[str, ...]) -> Classifier:
     intercepts = weights.where(F.col("key") == INTERCEPT).collect()[0].vector
-    terms = vocabulary.join(weights.hint("shuffle_hash"), "key").select("term", "idf", F.col("vector").alias("weights"))
+    terms = vocabulary.join(weights, "key").select("term", "idf", F.col("vector").alias("weights"))
     return Classifier(checkpoint(terms), labels, tuple(intercepts))
 
 
@@ -149,7 +149,9 @@ def _predict(texts: DataFrame, models: Sequence[Classifier], lookup: TermLookup)
     return lookup.map(tokenized, score, schema)
 
 
-def _classify(tokens: pa.ListArray, terms: pa.Table, labels: Sequence[str], intercepts: Sequence[float]) -> list[pa.Array]:
+def _classify(
+    tokens: pa.ListArray, terms: pa.Table, labels: Sequence[str], intercepts: Sequence[float]
+) -> list[pa.Array]:
     if not labels:
         return [pa.nulls(len(tokens), pa.string()), pa.nulls(len(tokens), pa.list_(pa.float64()))]
     rows, term_rows, features = unit_weights(tokens, terms)

@@ -30,8 +30,8 @@ def with_position(df: DataFrame, order_by: Order, name: str, first: int = 0) ->
 
     Rows are numbered within the ranges of a parallel sort; only one size per range is collected.
     """
-    numbered = df.orderBy(*order_by).withColumns({name: F.monotonically_increasing_id(), "_range": F.spark_partition_id()})
-    numbered = checkpoint(numbered)
+    ids = {name: F.monotonically_increasing_id(), "_range": F.spark_partition_id()}
+    numbered = checkpoint(df.orderBy(*order_by).withColumns(ids))
     ranges = sorted(numbered.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
     shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64)
     for number, n_rows, lowest_id in ranges:
@@ -40,7 +40,6 @@ def with_position(df: DataFrame, order_by: Order, name: str, first: int = 0) ->
     return numbered.withColumn(name, F.col(name) + F.lit(shifts)[F.col("_range")]).drop("_range")
 
 
-def most_frequent(value: Column | str, count: Column | str) -> Column:
+def most_frequent(value: str, count: str) -> Column:
     """Aggregate over one row per value: the non-null value with the highest count; ties go to the smallest."""
-    ranked = F.struct(F.negative(count).alias("rarity"), F.coalesce(value).alias("value"))
-    return F.min(F.when(F.isnotnull(value), ranked))["value"]
+    return F.min(F.when(F.isnotnull(value), F.struct(-F.col(count), value)))[value]

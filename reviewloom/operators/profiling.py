@@ -103,7 +103,9 @@ def _census(cells: DataFrame, scenarios: Sequence[tuple[Mapping[str, object], Co
 def dropped_products(reviews: DataFrame, entries: DataFrame, allowed: Collection[str] = KEPT_CATEGORIES) -> DataFrame:
     """The reviewed products that curation loses: ``no_entry`` in the taxonomy, or only in an ``other_category``."""
     label = normalize_label("cat1")
-    listed = entries.groupBy("product_id").agg(F.min(label).alias("cat1"), F.bool_or(label.isin(*allowed)).alias("kept"))
+    listed = entries.groupBy("product_id").agg(
+        F.min(label).alias("cat1"), F.bool_or(label.isin(*allowed)).alias("kept")
+    )
     reviewed = reviews.groupBy("product_id").agg(F.count("*").alias("n_records"))
     lost = reviewed.join(listed, "product_id", "left").where(~F.col("kept").eqNullSafe(True))
     reason = F.when(F.col("kept").isNull(), "no_entry").otherwise("other_category")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.operators.components import connected_components
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import reusable, skew_join
 from reviewloom.operators.ordering import top_per_group
 from reviewloom.operators.ratings import CELL, identified, review_counts
 from reviewloom.operators.recommender import first_item, fit_recommender, list_entries, recommendation_lists
@@ -37,8 +37,8 @@ def recommender_holdout(reviews: DataFrame, **fit_options) -> DataFrame:
 
     hidden = tests.select("user_id", F.col("target_id").alias("product_id"))
     training = materialize(skew_join(rows.select(*CELL, "score"), hidden, CELL, "left_anti"))
-    lists = recommendation_lists(fit_recommender(training, **fit_options))
-    answered = skew_join(tests, lists.select(F.col("product_id").alias("seed_id"), "recommendations"), "seed_id", "left")
+    lists = recommendation_lists(fit_recommender(training, **fit_options)).drop("similarities")
+    answered = skew_join(tests, lists.withColumnRenamed("product_id", "seed_id"), "seed_id", "left")
     hit_rank = F.nullifzero(F.array_position("recommendations", F.col("target_id"))).cast("int")
     return answered.select(*tests.columns, F.isnotnull("recommendations").alias("covered"), hit_rank.alias("hit_rank"))
 
@@ -96,7 +96,7 @@ def recommendation_exposure(baskets: DataFrame, lists: DataFrame) -> DataFrame:
 def basket_hit_rate(baskets: DataFrame, versioned_lists: DataFrame) -> DataFrame:
     """For each version, how often and how high the list of a basket's first item holds another of its items."""
     product = first_item("basket")
-    targets = F.sort_array(F.array_remove(_distinct_ids("basket"), product))
+    targets = F.array_remove(_distinct_ids("basket"), product)
     tests = baskets.select(product.alias("product_id"), targets.alias("targets")).where(F.array_size("targets") > 0)
     answers = skew_join(tests, versioned_lists, "product_id")
     hits = F.transform("recommendations", lambda other: F.array_contains("targets", other))
@@ -136,6 +136,7 @@ def version_diff(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
 
 def category_agreement(lists: DataFrame, categories: DataFrame) -> DataFrame:
     """How the entries on each category's lists divide over categories; ``categories`` has one row per product."""
+    categories = reusable(categories)
     entries = lists.join(categories, "product_id", "left").select(
         "category", F.explode(F.array_compact("recommendations")).alias("other_id")
     )
@@ -151,20 +152,25 @@ def shared_users(lists: DataFrame, reviews: DataFrame) -> DataFrame:
     seller on a million lists is thus probed, not expanded a million times, and no user's products are paired.
     """
     cells = materialize(identified(reviews).select(*CELL).distinct())
-    sizes = review_counts(cells, "product_id")
-    entries = list_entries(lists.select("product_id", "recommendations")).dropna(subset="other_id")
-    entries = entries.join(sizes.toDF("product_id", "n_own"), "product_id", "left")
-    entries = skew_join(entries, sizes.toDF("other_id", "n_other"), "other_id", "left").fillna(0, ["n_own", "n_other"])
-    own, other = (
-        F.struct(F.col(n).alias("n"), F.col(product).alias("id"))
-        for n, product in (("n_own", "product_id"), ("n_other", "other_id"))
-    )
-    entries = materialize(entries.withColumns({"minor": F.least(own, other)["id"], "major": F.greatest(own, other)["id"]}))
+    entries = materialize(_with_audience_sizes(lists, reusable(review_counts(cells, "product_id"))))
+    pairs = entries.where(F.col("minor") != F.col("major")).select("minor", "major", "n_minor").distinct()
+    # Summed over a product's pairs, n_minor is the size of its share of the join's output.
+    walked = skew_join(cells.toDF("user_id", "minor"), pairs, "minor", row_count="n_minor")
+    found = walked.join(cells.toDF("user_id", "major"), ["user_id", "major"], "left_semi")
 
-    pairs = entries.select("minor", "major").where(F.col("minor") != F.col("major")).distinct()
-    walked = skew_join(cells.toDF("user_id", "minor"), pairs, "minor")
-    found = skew_join(walked, cells.toDF("user_id", "major"), ["user_id", "major"], "left_semi")
     counted = entries.join(found.groupBy("minor", "major").count(), ["minor", "major"], "left")
-    n_shared = F.when(F.col("minor") == F.col("major"), F.col("n_own")).otherwise(F.zeroifnull("count"))
-    jaccard = F.try_divide(n_shared, F.col("n_own") + F.col("n_other") - n_shared)
+    n_shared = F.when(F.col("minor") == F.col("major"), F.col("n_minor")).otherwise(F.zeroifnull("count"))
+    jaccard = F.try_divide(n_shared, F.col("n_minor") + F.col("n_major") - n_shared)
     return counted.select("product_id", "rank_no", "other_id", n_shared.alias("n_shared"), jaccard.alias("jaccard"))
+
+
+def _with_audience_sizes(lists: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The non-null list entries, with the less and the more reviewed product of each and their numbers of users."""
+    entries = list_entries(lists.select("product_id", "recommendations")).dropna(subset="other_id")
+    sized = entries.join(sizes.toDF("product_id", "n_own"), "product_id", "left")
+    sized = skew_join(sized, sizes.toDF("other_id", "n_other"), "other_id", "left")
+    own = F.struct(F.zeroifnull("n_own").alias("n"), F.col("product_id").alias("id"))
+    other = F.struct(F.zeroifnull("n_other").alias("n"), F.col("other_id").alias("id"))
+    minor, major = F.least(own, other), F.greatest(own, other)
+    sides = {"minor": minor["id"], "n_minor": minor["n"], "major": major["id"], "n_major": major["n"]}
+    return sized.withColumns(sides).select(*entries.columns, *sides)

@@ -22,7 +22,8 @@ Paths = str | Sequence[str]
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without the suffix of an archive."""
     quoted = F.col("_metadata.file_name")
-    stem = F.when(quoted.endswith(ARCHIVE_SUFFIX), F.left(quoted, F.length(quoted) - len(ARCHIVE_SUFFIX))).otherwise(quoted)
+    unsuffixed = F.left(quoted, F.length(quoted) - len(ARCHIVE_SUFFIX))
+    stem = F.when(quoted.endswith(ARCHIVE_SUFFIX), unsuffixed).otherwise(quoted)
     unquoted = F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
     return F.when(quoted.contains("%"), unquoted).otherwise(stem).alias("file_name")
 
@@ -83,15 +84,18 @@ def decode_lines(lines: DataFrame, encoding: str = TAXONOMY_ENCODING) -> DataFra
     return lines.withColumn("line_text", F.decode("line_bytes", encoding)).drop("line_bytes")
 
 
-def read_taxonomy_lines(spark: SparkSession, paths: Paths, encoding: str = TAXONOMY_ENCODING) -> DataFrame:
+def read_taxonomy_lines(
+    spark: SparkSession, paths: Paths, encoding: str = TAXONOMY_ENCODING, full_paths: bool = False
+) -> DataFrame:
     """``file_name, line_no, line_text``: every line of the taxonomy files with its position, from 1.
 
     Lines are numbered within each split of a file and then shifted by the sizes of the splits before it, so
     no file passes through a single task. The checkpoint pins the numbers that the scan handed out.
+    ``full_paths`` names files by their paths, which is needed where several folders hold files of one name.
     """
     scanned = checkpoint(
         _read_text(spark, paths, "\n").select(
-            source_file_name(),
+            F.col("_metadata.file_path").alias("file_name") if full_paths else source_file_name(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").cast("binary").alias("line_bytes"),

@@ -67,22 +67,33 @@ def folder_numbers(spark: SparkSession, parent: str, key: str, depth: int = 0) -
 @contextmanager
 def committed(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden draft folder, and rename it to ``path`` if the ``with`` block succeeds."""
-    draft_name = f"_draft-{uuid.uuid4().hex}"
-    draft = f"{path.rpartition('/')[0]}/{draft_name}"
-    file_system, source = _locate(spark, draft)
-    file_system.mkdirs(source)
+    draft = _new_draft(spark, path.rpartition("/")[0])
+    yield draft
+    _rename(spark, draft, path)
+
+
+@contextmanager
+def new_snapshot(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like :func:`committed`, for the next snapshot of ``folder``. Of overlapping jobs, the last to finish wins."""
+    draft = _new_draft(spark, folder)
     yield draft
+    _rename(spark, draft, f"{folder}/{SNAPSHOT}={max(folder_numbers(spark, folder, SNAPSHOT), default=0) + 1}")
+
+
+def _new_draft(spark: SparkSession, parent: str) -> str:
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    create_folder(spark, draft)
+    return draft
+
+
+def _rename(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, source = _locate(spark, draft)
     renamed = not exists(spark, path) and file_system.rename(source, _locate(spark, path)[1])
     # A rename that loses a race moves the draft inside the winner's folder, where it stays hidden.
-    if not renamed or exists(spark, f"{path}/{draft_name}"):
+    if not renamed or exists(spark, f"{path}/{source.getName()}"):
         raise FileExistsError(f"could not commit {path}: another job may have written it")
 
 
-def new_snapshot(spark: SparkSession, folder: str) -> str:
-    """The path of the snapshot that would replace the current one of ``folder``."""
-    return f"{folder}/{SNAPSHOT}={max(folder_numbers(spark, folder, SNAPSHOT), default=0) + 1}"
-
-
 def list_snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The committed snapshots of ``folder``, oldest first; the last is the current one."""
     return [f"{folder}/{SNAPSHOT}={number}" for number in folder_numbers(spark, folder, SNAPSHOT)]

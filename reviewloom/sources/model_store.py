@@ -67,7 +67,7 @@ class Registry(Protocol):
 
 
 def write_model(spark: SparkSession, path: str, model: StoredModel, **notes: str) -> None:
-    """Write a model's tables and manifest to ``path``, all at once or not at all."""
+    """Write a model's tables to ``path``, with a manifest of its tags, its schemas and the ``notes``."""
     manifest = {
         "model_name": model.name,
         "version_id": model.version_id,
@@ -75,9 +75,8 @@ def write_model(spark: SparkSession, path: str, model: StoredModel, **notes: str
         **notes,
         "tables": {name: table.schema.toDDL() for name, table in model.tables.items()},
     }
-    with folders.committed(spark, path) as draft:
-        folders.write_tables(spark, draft, model.tables)
-        folders.write_json(spark, f"{draft}/{MANIFEST}", manifest)
+    folders.write_tables(spark, path, model.tables)
+    folders.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
 
 def read_model(spark: SparkSession, path: str) -> StoredModel:
@@ -97,15 +96,20 @@ class ModelStore:
     def save(
         self, model_name: str, lineage: Lineage, tables: Mapping[str, DataFrame], version_id: int | None = None
     ) -> StoredModel:
-        """Register a model. It replaces, as a whole, what the run saved before, and touches no other run."""
+        """Register a model, by default as the next version of its name.
+
+        It appears all at once, replaces as a whole what the run saved before, and touches no other run.
+        """
         run_folder = self._run_folder(model_name, lineage.run_id)
         if version_id is None:
-            version_id = max(folders.folder_numbers(self.spark, self.folder, "version_id", depth=2), default=0) + 1
+            of_all_runs = folders.folder_numbers(self.spark, run_folder.rpartition("/")[0], "version_id", depth=1)
+            version_id = max(of_all_runs, default=0) + 1
         elif any(saved >= version_id for saved in folders.folder_numbers(self.spark, run_folder, "version_id")):
             raise ValueError(f"run {lineage.run_id!r} already has version {version_id} or a later one")
         path = f"{run_folder}/version_id={version_id}"
-        model = StoredModel(model_name, version_id, lineage, tables)
-        write_model(self.spark, path, model, registered_at=datetime.now(UTC).isoformat())
+        with folders.committed(self.spark, path) as draft:
+            model = StoredModel(model_name, version_id, lineage, tables)
+            write_model(self.spark, draft, model, registered_at=datetime.now(UTC).isoformat())
         return read_model(self.spark, path)
 
     def find(self, model_name: str, run_id: str) -> StoredModel | None:

@@ -112,7 +112,8 @@ def _review_dump(rng: random.Random) -> list[tuple]:
 def _taxonomy_dump(rng: random.Random) -> list[tuple]:
     line_ids = itertools.accumulate((rng.choice([1, 1, 2, 30_000, 200_000]) for _ in itertools.count()), initial=-500)
     rows = []
-    for name, products in (("tree_0.txt", PRODUCTS + RARE_PRODUCTS[:4]), ("tree_1.txt", PRODUCTS[:6] + RARE_PRODUCTS[6:])):
+    files = {"tree_0.txt": PRODUCTS + RARE_PRODUCTS[:4], "tree_1.txt": PRODUCTS[:6] + RARE_PRODUCTS[6:]}
+    for name, products in files.items():
         lines = ["  Beauty, Without Owner"]
         for product in products:
             paths = PATHS if product in PRODUCTS else ["", " \t", "  Books, Cooking", *PATHS[:2]]

@@ -96,7 +96,7 @@ def test_auc_separates_close_probabilities_and_halves_ties(spark):
 
 class OddReviews:
     def __init__(self, data_dir: str):
-        self.texts = rows_of(run_sql(data_dir, "SELECT review_id, text, cat1 FROM reviews WHERE text NOT NULL ORDER BY 1"))
+        self.texts = sorted(rows_of(run_sql(data_dir, "SELECT review_id, text, cat1 FROM reviews WHERE text NOT NULL")))
         self.labelled = [row for row in self.texts if row[2] is not None]
         self.training = [row for row in self.labelled if row[0] % 5]
         self.test = [row for row in self.labelled if row[0] % 5 == 0]
@@ -135,7 +135,8 @@ def test_each_penalty_is_measured_at_its_own_optimum(spark, odd_dir):
     for row in settings:
         outcomes = list(zip(reviews.optimal(reviews.training, reviews.test, row.c), (r[2] for r in reviews.test)))
         assert row.accuracy == pytest.approx(np.mean([max(p, key=p.get) == label for p, label in outcomes]), abs=0.005)
-        assert row.log_loss == pytest.approx(np.mean([-np.log(p.get(label, 1e-15)) for p, label in outcomes]), rel=0.002)
+        losses = [-np.log(p.get(label, 1e-15)) for p, label in outcomes]
+        assert row.log_loss == pytest.approx(np.mean(losses), rel=0.002)
         assert row.best == (row.log_loss == min(other.log_loss for other in settings))
 
 

@@ -9,7 +9,8 @@ from tests.helpers import assert_rows, frame
 
 
 def lists(spark, *products):
-    return {"lists": frame(spark, [(p, [p, None]) for p in products], "product_id string, recommendations array<string>")}
+    rows = [(product, [product, None]) for product in products]
+    return {"lists": frame(spark, rows, "product_id string, recommendations array<string>")}
 
 
 def failing_lists(spark):
@@ -84,6 +85,14 @@ def test_an_unknown_run_or_a_stop_leaves_the_served_model(spark, store, serving,
     assert_rows(serving.production(RECOMMENDER).tables["lists"].select("product_id"), [("A",)])
 
 
+def test_overlapping_jobs_get_snapshots_in_the_order_in_which_they_finish(spark, tmp_path):
+    with folders.new_snapshot(spark, str(tmp_path)) as slow, folders.new_snapshot(spark, str(tmp_path)) as fast:
+        folders.write_json(spark, f"{slow}/job.json", {"job": "slow"})
+        folders.write_json(spark, f"{fast}/job.json", {"job": "fast"})
+    snapshots = folders.list_snapshots(spark, str(tmp_path))
+    assert [folders.read_json(spark, f"{snapshot}/job.json")["job"] for snapshot in snapshots] == ["fast", "slow"]
+
+
 def test_the_loser_of_a_race_does_not_touch_the_winners_folder(spark, tmp_path):
     target = tmp_path / "snapshot=1"
     with pytest.raises(FileExistsError), folders.committed(spark, str(target)) as draft:

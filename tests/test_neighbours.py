@@ -35,7 +35,8 @@ def test_a_small_catalogue_lists_all_others(spark):
 
 
 def test_correlations_of_given_pairs(spark):
-    expected = [("A", "A", 1.0), ("A", "C", -1.0), ("D", "B", 0.5), ("A", "E", None), ("Z", "A", None), ("A", None, None)]
+    expected = [("A", "A", 1.0), ("A", "C", -1.0), ("D", "B", 0.5)]
+    expected += [("A", "E", None), ("Z", "A", None), ("A", None, None)]
     pairs = frame(spark, [row[:2] for row in expected], "product_id string, other_id string")
     assert_rows(item_correlations(pairs, factor_table(spark, SMALL)), expected)
 
@@ -44,7 +45,8 @@ def test_correlations_of_given_pairs(spark):
 def test_the_cell_search_finds_what_comparing_all_pairs_finds(spark, cell_size):
     factors = random_factors(400)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert_rows(top_k_neighbours(factor_table(spark, factors), cell_size=cell_size), brute_force.neighbours(factors))
+        found = top_k_neighbours(factor_table(spark, factors), cell_size=cell_size)
+        assert_rows(found, brute_force.neighbours(factors))
 
 
 def test_a_third_of_the_products_may_share_one_direction(spark, no_broadcast_joins):

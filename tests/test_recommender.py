@@ -89,7 +89,8 @@ def test_the_holdout_hides_each_users_latest_product(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "report", [factors.top_k_neighbours, factors.fold_in_products, factors.item_correlations, factors.recommender_holdout]
+    "report",
+    [factors.top_k_neighbours, factors.fold_in_products, factors.item_correlations, factors.recommender_holdout],
 )
 def test_no_reviews_give_no_rows(spark, empty_dir, report):
     assert report(spark, empty_dir).isEmpty()

@@ -1,4 +1,4 @@
-"""Every report that SQL can state gives the SQL's result: on sample, odd and empty tables, and beyond all size checks."""
+"""Every report that SQL can state matches it: on sample, odd and empty tables, and beyond all size checks."""
 
 import importlib.util
 import re

@@ -110,7 +110,8 @@ def test_a_running_stream_follows_a_deployment(spark, tmp_path, lists):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_rows(scoring.basket_answers(output).read(spark).select("request_id", "predictions"), [(0, ["B"]), (1, ["C"])])
+    answers = scoring.basket_answers(output).read(spark)
+    assert_rows(answers.select("request_id", "predictions"), [(0, ["B"]), (1, ["C"])])
 
 
 def test_a_stop_between_answers_and_quarantine_loses_neither(spark, tmp_path, crash):
@@ -118,13 +119,15 @@ def test_a_stop_between_answers_and_quarantine_loses_neither(spark, tmp_path, cr
     inbox, output = Inbox(spark, tmp_path, REQUEST_SCHEMA), str(tmp_path / "out")
 
     def start():
-        return scoring.score_text_requests(inbox.stream(), Classifier(terms, ("food", "pets"), (0.5, 0.0)), output, True)
+        model = Classifier(terms, ("food", "pets"), (0.5, 0.0))
+        return scoring.score_text_requests(inbox.stream(), model, output, once_per_request=True)
 
     inbox.deliver((1, at(9), '{"inputs": ["a DOG", null, ""]}'), (2, at(9), '{"inputs": "dog"}'))
     crash(start)
     inbox.deliver((2, at(9), '{"inputs": "dog"}'), (3, at(1), '{"inputs": []}'))
     finish(start())
-    assert_rows(scoring.text_answers(output).read(spark).drop("probability"), [(1, 0, "pets"), (1, 1, None), (1, 2, "food")])
+    answers = scoring.text_answers(output).read(spark)
+    assert_rows(answers.drop("probability"), [(1, 0, "pets"), (1, 1, None), (1, 2, "food")])
     assert_rows(scoring.invalid_text_requests(output).read(spark), [(2, at(9), '{"inputs": "dog"}')])
 
 
@@ -151,11 +154,13 @@ def test_a_copy_adds_nothing_after_a_restart(spark, tmp_path, crash):
     def start():
         return ingest.stream_curated_reviews(inbox.stream(), entries, output)
 
-    inbox.deliver((1, "a", "a.txt", record(text="one")), (2, "a", "a.txt", record(text="one")), (3, "a", "a.txt", "cut"))
+    first = record(text="one")
+    inbox.deliver((1, "a", "a.txt", first), (2, "a", "a.txt", first), (3, "a", "a.txt", "cut"))
     crash(start)
     inbox.deliver((4, "b", "b.txt", record(text="one", time=2)), (5, "b", "b.txt", record()), (6, "a", "a.txt", "cut"))
     finish(start())
-    assert_rows(ingest.curated_reviews(output).read(spark).select("text", "cat1"), [("one", "beauty"), ("Fine", "beauty")] * 2)
+    curated = ingest.curated_reviews(output).read(spark)
+    assert_rows(curated.select("text", "cat1"), [("one", "beauty"), ("Fine", "beauty")] * 2)
     assert_rows(ingest.quarantined_records(output).read(spark), [("a.txt", "cut", 1, "too_short", None)] * 2)
 
 
