@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FAN_IN = 64
+from reviewloom.runtime.sizing import VALUE_BYTES
+
+MAX_FAN_IN = 256
+BYTES_PER_NODE = 64 * 2**20
 
 
 def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``of_batch`` over all batches of ``df``, added up in a tree with ``FAN_IN`` inputs per node."""
+    """The sum of ``of_batch`` over all batches of ``df``, added up in a tree whose nodes get bounded input."""
 
     def add_up(term: Callable[[pa.RecordBatch], np.ndarray]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,7 +27,8 @@ def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]
 
     partials = df.mapInArrow(add_up(of_batch), "partial binary")
     n_partials = df.rdd.getNumPartitions()
-    while n_partials > FAN_IN:
-        n_partials = math.ceil(n_partials / FAN_IN)
+    fan_in = min(max(BYTES_PER_NODE // (VALUE_BYTES * math.prod(shape)), 2), MAX_FAN_IN)
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
         partials = partials.repartition(n_partials).mapInArrow(add_up(of_partials), "partial binary")
     return of_partials(partials.toArrow())

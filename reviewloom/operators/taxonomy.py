@@ -19,14 +19,24 @@ from reviewloom.functions.categories import (
     normalize_label,
     split_category_path,
 )
+from reviewloom.operators.ordering import with_position
+from reviewloom.runtime.sizing import has_small_inputs
 
 PRODUCT_ID_MARK = "B00"
 BLANKS = " \t"
 CHUNK_BITS = 13
+MAX_CHUNKS_PER_FILE = 250_000
 
 
 def _chunked(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", F.shiftright("line_id", CHUNK_BITS).alias("chunk"), "line_id", "line_text")
+    """Add ``chunk``. Ids so sparse that a file would have too many chunks to summarize are first made dense."""
+    lines = lines.select("file_name", "line_id", "line_text")
+    chunked = lines.withColumn("chunk", F.shiftright("line_id", CHUNK_BITS))
+    files = chunked.groupBy("file_name").agg(F.approx_count_distinct("chunk").alias("n_chunks"))
+    if has_small_inputs(lines) or files.where(F.col("n_chunks") > MAX_CHUNKS_PER_FILE).isEmpty():
+        return chunked
+    positioned = with_position(lines, ["file_name", "line_id"], "chunk")
+    return positioned.withColumn("chunk", F.shiftright("chunk", CHUNK_BITS))
 
 
 def pair_taxonomy_lines(lines: DataFrame, id_mark: str = PRODUCT_ID_MARK) -> DataFrame:

@@ -69,6 +69,6 @@ def test_the_eigensolver_handles_hard_spectra(name, tolerance, allowed):
 
 
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(reduce, "FAN_IN", 3)
+    monkeypatch.setattr(reduce, "MAX_FAN_IN", 3)
     total = reduce.sum_matrices(spark.range(0, 100, 1, 11), lambda batch: np.full((1, 2), len(batch)), (1, 2))
     assert total.tolist() == [[100, 100]]
