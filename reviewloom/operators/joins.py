@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.runtime.session import materialize
+from reviewloom.runtime.session import PARTITIONS_SETTING, materialize
 from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs, needs_shuffle
 
 MIN_ROWS_PER_SALT = 10_000
@@ -88,7 +88,7 @@ def _find_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     There cannot be more such keys than shares, which bounds what is collected and broadcast.
     """
     spark = counts.sparkSession
-    n_shares = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = SALTS_PER_PARTITION * int(spark.conf.get(PARTITIONS_SETTING))
     hashed = counts.select(F.xxhash64(*keys).alias(KEY_HASH), "n_rows")
     with_total = hashed.rollup(KEY_HASH).agg(F.sum("n_rows").alias("n_rows"))
     largest = with_total.where(F.col("n_rows") > MIN_ROWS_PER_SALT).orderBy(F.desc("n_rows")).take(n_shares + 1)
