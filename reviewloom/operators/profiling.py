@@ -153,19 +153,20 @@ def approximate_training_size(labelled: DataFrame, stop_words: Collection[str])
 
     One scan feeds mergeable sketches, so only a few kilobytes per task and label are shuffled.
     """
-    tokens = labelled.select("cat1", *CELL, F.posexplode_outer(tokenize("text")).alias("position", "token"))
-    opens_review = F.zeroifnull("position") == 0
-    sketched = {
-        "n_users": F.when(opens_review, F.col("user_id")),
-        "n_products": F.when(opens_review, F.col("product_id")),
-        "n_terms": F.when(is_term(F.col("token"), stop_words), F.col("token")),
-    }
-    sketches = tokens.groupBy("cat1").agg(
-        F.count_if(opens_review).alias("n_rows"),
-        *(F.hll_sketch_agg(value, SKETCH_REGISTER_BITS).alias(name) for name, value in sketched.items()),
-    )
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in sketched)
-    return sketches.rollup("cat1").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    names = ["n_users", "n_products", "n_terms"]
+    ids_and_tokens = F.concat(F.array(*CELL), tokenize("text"))
+    values = labelled.select("cat1", F.posexplode(ids_and_tokens).alias("position", "value"))
+    value, kind = F.col("value"), F.least("position", F.lit(len(CELL))).alias("kind")
+    counted = values.where((F.col("position") < len(CELL)) | is_term(value, stop_words))
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_REGISTER_BITS)
+    sketches = counted.groupBy("cat1", kind).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+
+    def of_kind(number: int, column: str) -> Column:
+        return F.when(F.col("kind") == number, F.col(column))
+
+    merged = (F.hll_union_agg(of_kind(i, "sketch"), allowDifferentLgConfigK=True) for i in range(len(names)))
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for sketch, name in zip(merged, names))
+    return sketches.rollup("cat1").agg(F.sum(of_kind(0, "n")).alias("n_rows"), *estimates)
 
 
 def approximate_support_quantiles(reviews: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reviewloom.operators import rating_layouts
 from reviewloom.operators.rating_layouts import item_vector_segments, pivot_ratings
 from reviewloom.operators.ratings import rating_core, ratings_matrix
 from reviewloom.queries import ratings, text
@@ -46,7 +47,8 @@ def test_a_catalogue_beyond_the_column_limit_is_paged_and_whole(spark):
     assert_rows(pages.select("user_id", "page_no"), [("u1", 0), ("u2", 0), ("u3", 1)])
 
 
-def test_the_wide_table_holds_the_long_one(spark):
+def test_the_wide_table_holds_the_long_one(spark, monkeypatch):
+    monkeypatch.setattr(rating_layouts, "CELLS_PER_BATCH", 200)
     data_dir = sample_dir("sf0.001")
     wide = ratings.pivot_ratings(spark, data_dir)
     long = {(user, product): rating for user, product, _, rating in rows_of(run_sql(data_dir, MEAN_RATINGS_SQL))}
