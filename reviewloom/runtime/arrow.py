@@ -30,3 +30,8 @@ def merge_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
             pending, n_bytes = [], 0
     if pending:
         yield pa.concat_batches(pending)
+
+
+def split_batches(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty pieces of at most ``max_rows``."""
+    return (batch.slice(first, max_rows) for batch in batches for first in range(0, len(batch), max_rows))

@@ -8,6 +8,8 @@ from tests import odd_tables
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "50",
