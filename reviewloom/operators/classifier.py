@@ -154,6 +154,8 @@ def _classify(
 ) -> list[pa.Array]:
     if not labels:
         return [pa.nulls(len(tokens), pa.string()), pa.nulls(len(tokens), pa.list_(pa.float64()))]
+    if np.any(pc.list_value_length(terms["weights"]).to_numpy() != len(labels)):
+        raise ValueError(f"the model is damaged: each term needs one weight for each of its {len(labels)} labels")
     rows, term_rows, features = unit_weights(tokens, terms)
     by_label = to_matrix(terms["weights"], len(labels)).T
     sums = np.stack([np.bincount(rows, features * weights[term_rows], len(tokens)) for weights in by_label])

@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from reviewloom.linalg import softmax
 from reviewloom.operators import term_lookup
-from reviewloom.operators.classifier import fit_classifier, predict_category
+from reviewloom.operators.classifier import Classifier, fit_classifier, predict_category
 from reviewloom.operators.classifier_audit import classification_metrics, pairwise_roc_auc
 from reviewloom.operators.terms import tfidf
 from reviewloom.queries import classifier
@@ -77,6 +78,13 @@ def test_without_any_term_the_intercepts_learn_the_label_shares(spark):
     assert_rows(answers, [("b", [0.25, 0.5, 0.25], 0.5)], 1e-3)
 
 
+def test_weights_that_do_not_match_the_labels_are_refused(spark):
+    rows = [("dog", 1.0, [1.0]), ("cat", 1.0, [1.0] * 3)]
+    terms = frame(spark, rows, "term string, idf double, weights array<double>")
+    with pytest.raises(PythonException, match="the model is damaged"):
+        predict_category(frame(spark, [("dog",)], "text string"), Classifier(terms, ("a", "b"), (0.0, 0.0))).collect()
+
+
 def test_running_out_of_iterations_is_reported(spark):
     with pytest.warns(RuntimeWarning, match="did not converge"):
         fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, max_iterations=1)
