@@ -17,12 +17,14 @@ from reviewloom.functions.vectors import vector_sum
 from reviewloom.linalg.reduce import sum_matrices
 from reviewloom.linalg.spaces import ArraySpace
 from reviewloom.linalg.table_space import TableBundle, TableSpace, in_key_order
-from reviewloom.runtime.arrow import to_lists, to_matrix
+from reviewloom.runtime.arrow import merge_batches, to_lists, to_matrix
 from reviewloom.runtime.session import cached, checkpoint
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
 
 BLOCK_SCHEMA = "columns array<bigint>, lengths binary, slots binary, values binary, targets binary"
 BLOCK_INPUT_BYTES = 16 * 2**20
+BLOCK_ENTRIES = 2**18
+PARTIAL_SUM_BYTES = 64 * 2**20
 # A block's scalar result travels with its column sums, under a key that no column has.
 SCALAR_KEY = -1
 
@@ -39,15 +41,24 @@ class SparseBlock:
 
     @staticmethod
     def pack(lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, targets=()) -> pa.RecordBatch:
-        """One table row of ``BLOCK_SCHEMA`` from entries in row order, and optionally one class per row."""
-        used, slots = np.unique(columns, return_inverse=True)
+        """Table rows of ``BLOCK_SCHEMA`` from entries in row order, and optionally one class per row.
+
+        Each block holds whole rows with about ``BLOCK_ENTRIES`` entries between them.
+        """
+        starts = np.cumsum(lengths) - lengths
+        row_cuts = np.flatnonzero(np.diff(starts // BLOCK_ENTRIES)) + 1
+
+        def cut(array: np.ndarray, dtype: type, cuts: np.ndarray) -> list[bytes]:
+            return [part.tobytes() for part in np.split(np.asarray(array, dtype), cuts)]
+
+        used, slots = zip(*(np.unique(part, return_inverse=True) for part in np.split(columns, starts[row_cuts])))
         return pa.record_batch(
             {
-                "columns": to_lists(used[np.newaxis].astype(np.int64)),
-                "lengths": [np.asarray(lengths, np.int32).tobytes()],
-                "slots": [slots.astype(np.int32).tobytes()],
-                "values": [np.asarray(values, np.float64).tobytes()],
-                "targets": [np.asarray(targets, np.int32).tobytes()],
+                "columns": pa.array([part.astype(np.int64) for part in used], pa.list_(pa.int64())),
+                "lengths": cut(lengths, np.int32, row_cuts),
+                "slots": [part.astype(np.int32).tobytes() for part in slots],
+                "values": cut(values, np.float64, starts[row_cuts]),
+                "targets": cut(targets, np.int32, row_cuts),
             }
         )
 
@@ -93,16 +104,28 @@ Feed = Callable[[pa.RecordBatch], Iterator[tuple[SparseBlock, np.ndarray]]]
 
 
 def _partial_sums(rows: DataFrame, feed: Feed, kernel: Kernel) -> DataFrame:
+    """``key, vector``: the kernel's results by column, already added up over neighbouring blocks of a task."""
+
+    def of_block(block: SparseBlock, operand: np.ndarray) -> pa.RecordBatch:
+        scalar, by_column = kernel(block, operand)
+        vectors = np.vstack([by_column.T, np.full(len(by_column), scalar)])
+        return pa.record_batch({"key": np.append(block.columns, SCALAR_KEY), "vector": to_lists(vectors)})
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, operand in feed(batch):
-                scalar, by_column = kernel(block, operand)
-                vectors = np.vstack([by_column.T, np.full(len(by_column), scalar)])
-                yield pa.record_batch({"key": np.append(block.columns, SCALAR_KEY), "vector": to_lists(vectors)})
+        results = (of_block(*pair) for batch in batches for pair in feed(batch))
+        for several in merge_batches(results, PARTIAL_SUM_BYTES):
+            encoded = several["key"].dictionary_encode()
+            sums = _add_at(encoded.indices.to_numpy(), several["vector"], len(encoded.dictionary))
+            yield pa.record_batch({"key": encoded.dictionary, "vector": to_lists(sums.T)})
 
     return rows.mapInArrow(apply, "key bigint, vector array<double>")
 
 
+def _add_at(places: np.ndarray, vectors: pa.Array | pa.ChunkedArray, n_places: int) -> np.ndarray:
+    """The sum of the vectors at each place, as one column per place."""
+    return np.stack([np.bincount(places, part, n_places) for part in to_matrix(vectors, len(vectors[0])).T])
+
+
 def _sum_by_key(partials: DataFrame, size: int) -> DataFrame:
     return partials.groupBy("key").agg(vector_sum(F.col("vector"), size).alias("vector"))
 
@@ -142,9 +165,7 @@ class BroadcastPasses:
             if self.n_partial_sums * (size + 1) * VALUE_BYTES > model_budget(partials.sparkSession):
                 partials = _sum_by_key(partials, size)
             gathered = partials.toArrow()
-        places = gathered["key"].to_numpy() - SCALAR_KEY
-        parts = to_matrix(gathered["vector"], size).T
-        sums = np.stack([np.bincount(places, part, self.n_columns + 1) for part in parts])
+        sums = _add_at(gathered["key"].to_numpy() - SCALAR_KEY, gathered["vector"], self.n_columns + 1)
         return sums[0, 0], sums[:, 1:].reshape(operand.shape)
 
     def summarize(self, summary: Summary, operand: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:

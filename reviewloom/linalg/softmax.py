@@ -27,7 +27,7 @@ LATER_STAGE_ITERATIONS = 100
 # The most frequent columns occur together, so their curvature is a full matrix per class. Together those
 # matrices have this many cells, and they are estimated from this many rows of each block.
 HEAD_CELLS = 2**20
-HEAD_ROWS = 4096
+HEAD_ROWS = 2048
 HEAD_RIDGE = 1e-4
 
 Passes = BroadcastPasses | JoinPasses

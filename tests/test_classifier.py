@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from reviewloom.linalg import softmax
+from reviewloom.linalg import blocks, softmax
 from reviewloom.operators import term_lookup
 from reviewloom.operators.classifier import Classifier, fit_classifier, predict_category
 from reviewloom.operators.classifier_audit import classification_metrics, pairwise_roc_auc
@@ -51,6 +51,7 @@ def test_tfidf_counts_texts_without_terms_as_documents(spark, any_model_size, mo
 
 def test_the_fit_reaches_the_minimum(spark, any_model_size, monkeypatch):
     monkeypatch.setattr(softmax, "HEAD_CELLS", 27)
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 2)
     model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS)
     assert model.labels == ("food", "pets", "skin")
     assert -1e-9 < objective_gap(model, DenseClassifier(*zip(*EXAMPLES), STOP_WORDS)) < 1e-6

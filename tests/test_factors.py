@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reviewloom.linalg import reduce
+from reviewloom.linalg import blocks, reduce
 from reviewloom.linalg.lanczos import leading_eigenpairs
 from reviewloom.linalg.spaces import ArraySpace
 from reviewloom.operators.factors import APPROXIMATE, EXACT, factorize, factors_by_component
@@ -28,7 +28,8 @@ def test_components_stop_at_the_rank_of_the_matrix(spark, any_model_size):
     assert_rows(found.factors, [(0, [50**0.5, 0.0]), (1, [32**0.5, 0.0]), (2, [0.0, 3.0]), (3, [0.0, 0.0])])
 
 
-def test_factors_match_a_dense_decomposition(spark, any_model_size):
+def test_factors_match_a_dense_decomposition(spark, any_model_size, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 50)
     cells = random_cells(60, 90)
     found = factorize(frame(spark, cells, CELL_SCHEMA))
     assert_rows(factors_by_component(found.factors), by_component(DenseSvd(cells).factors), 1e-8)
