@@ -31,7 +31,12 @@ SCALAR_KEY = -1
 
 @dataclass(frozen=True)
 class SparseBlock:
-    """Some rows of the matrix, each with at least one entry. Dense operands hold one vector per row."""
+    """Some rows of the matrix, each with at least one entry.
+
+    ``columns`` lists the matrix columns that the block uses, in order. ``lengths`` and ``targets`` give each row's
+    number of entries and its class, if any. An entry has one of the ``values`` and one of the ``slots``, which are
+    positions in ``columns``. Dense operands and results hold one vector per row.
+    """
 
     columns: np.ndarray
     lengths: np.ndarray

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import skew_join
 from reviewloom.runtime.arrow import merge_batches
+from reviewloom.runtime.joins import skew_join
 from reviewloom.runtime.session import materialize
 
 LOCAL_LINK_BYTES = 32 * 2**20

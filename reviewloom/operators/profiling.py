@@ -9,10 +9,10 @@ from reviewloom.functions.categories import CATEGORY_LEVELS, KEPT_CATEGORIES, no
 from reviewloom.functions.records import REVIEW_FIELDS, fingerprint
 from reviewloom.functions.scores import finite, helpfulness_votes, parse_score
 from reviewloom.functions.text import is_term, tokenize
-from reviewloom.operators.joins import skew_join
 from reviewloom.operators.ordering import most_frequent
 from reviewloom.operators.ratings import CELL, MIN_PRODUCT_REVIEWS, MIN_USER_REVIEWS, identified, review_counts
 from reviewloom.operators.records import parse_reviews
+from reviewloom.runtime.joins import skew_join
 from reviewloom.runtime.session import materialize
 
 ALL_LABELS = "*"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import mean_rating, parse_score
-from reviewloom.operators.joins import skew_join
+from reviewloom.runtime.joins import skew_join
 from reviewloom.runtime.session import materialize
 from reviewloom.runtime.sizing import needs_shuffle
 

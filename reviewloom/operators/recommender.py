@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.payloads import request_basket
 from reviewloom.operators.factors import RANK, factorize
-from reviewloom.operators.joins import skew_join
 from reviewloom.operators.neighbours import N_NEIGHBOURS, top_k_neighbours
 from reviewloom.operators.ratings import MIN_PRODUCT_REVIEWS, MIN_USER_REVIEWS, ratings_matrix
+from reviewloom.runtime.joins import skew_join
 
 STATUSES = ("ok", "unknown", "empty", "invalid")
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.operators.components import connected_components
-from reviewloom.operators.joins import reusable, skew_join
 from reviewloom.operators.ordering import top_per_group
 from reviewloom.operators.ratings import CELL, identified, review_counts
 from reviewloom.operators.recommender import first_item, fit_recommender, list_entries, recommendation_lists
+from reviewloom.runtime.joins import reusable, skew_join
 from reviewloom.runtime.session import materialize
 
 NO_CATEGORY = "?"

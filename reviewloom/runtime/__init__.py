@@ -1 +1 @@
-"""Session set-up, size checks and Arrow helpers that all jobs share."""
+"""Session set-up, size checks, skew-aware joins and Arrow helpers that all jobs share."""

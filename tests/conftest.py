@@ -1,7 +1,7 @@
 import pytest
 
 from reviewloom.linalg import table_space
-from reviewloom.operators import joins
+from reviewloom.runtime import joins
 from reviewloom.runtime.session import build_session, session_settings
 from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
 from tests import odd_tables

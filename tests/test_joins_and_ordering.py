@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import SaltedRows, skew_join
 from reviewloom.operators.ordering import top_per_group, with_position
+from reviewloom.runtime.joins import SaltedRows, skew_join
 from reviewloom.runtime.session import session_settings
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
 
