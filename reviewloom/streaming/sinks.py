@@ -4,6 +4,7 @@ After a stop Spark replays the last batch under the same number. Each batch beco
 single step and only if it is not there yet, so a replay neither loses nor repeats a row.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
 
 
 def resumable(writer: DataStreamWriter, folder: str, interval: str | None) -> DataStreamWriter:
@@ -44,9 +47,11 @@ def start_batches(
             write(batch, batch_id)
 
     spark = stream.sparkSession
-    defaults = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, defaults):
-        return resumable(stream.writeStream.outputMode("update").foreachBatch(run), folder, interval).start()
+    writer = resumable(stream.writeStream.outputMode("update").foreachBatch(run), folder, interval)
+    with _STARTING:
+        defaults = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, defaults):
+            return writer.start()
 
 
 @dataclass(frozen=True)

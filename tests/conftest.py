@@ -1,10 +1,7 @@
 import pytest
 
-from reviewloom.linalg import table_space
-from reviewloom.runtime import joins
-from reviewloom.runtime.session import build_session, session_settings
-from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
-from tests import odd_tables
+from reviewloom.runtime.session import build_session
+from tests import large_scale, odd_tables
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -26,18 +23,14 @@ def spark():
 
 
 @pytest.fixture
-def no_broadcast_joins(spark, monkeypatch):
-    """Treat every table as too large to broadcast, and a key with a few rows as hot."""
-    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 3)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def no_broadcast_joins(spark):
+    with large_scale.no_broadcast_joins(spark):
         yield
 
 
 @pytest.fixture
-def huge_models(spark, no_broadcast_joins, monkeypatch):
-    """Also treat every model as too large for one process, or for one slice of a table."""
-    monkeypatch.setattr(table_space, "COORDINATES_PER_SLICE", 8)
-    with session_settings(spark, {MODEL_BUDGET_SETTING: "0"}):
+def huge_models(spark):
+    with large_scale.huge_models(spark):
         yield
 
 

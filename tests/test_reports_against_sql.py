@@ -2,10 +2,13 @@
 
 import importlib.util
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from reviewloom.cli import reports
+from tests import large_scale
 from tests.helpers import assert_matches_sql, physical_plan, sample_dir
 
 
@@ -16,25 +19,24 @@ def _sql_of(report) -> str | None:
     return getattr(importlib.import_module(module), f"{report.__name__.upper()}_SQL", None)
 
 
-each_report = pytest.mark.parametrize(
-    ("report", "sql"),
-    [pytest.param(report, _sql_of(report), id=name) for name, report in reports().items() if _sql_of(report)],
-)
+STATED = {name: (report, _sql_of(report)) for name, report in reports().items() if _sql_of(report)}
 
 
-@each_report
-def test_on_sample_tables(spark, report, sql):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(report(spark, data_dir), data_dir, sql)
+def _compare(spark, data_dir: str, report, sql: str) -> None:
+    result = report(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
-@each_report
-def test_on_odd_tables(spark, odd_dir, any_model_size, report, sql):
-    result = report(spark, odd_dir)
-    assert_matches_sql(result, odd_dir, sql)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+@pytest.fixture(scope="module", params=["sample", "odd", "odd-as-if-huge", "empty"])
+def comparisons(request, spark, odd_dir, empty_dir) -> dict[str, Future]:
+    """The outcome for each report. The reports are short and independent, so they run side by side."""
+    data_dir = {"sample": sample_dir("sf0.001"), "empty": empty_dir}.get(request.param, odd_dir)
+    scale = large_scale.huge_models(spark) if request.param == "odd-as-if-huge" else nullcontext()
+    with scale, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(_compare, spark, data_dir, *STATED[name]) for name in STATED}
 
 
-@each_report
-def test_on_empty_tables(spark, empty_dir, report, sql):
-    assert_matches_sql(report(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", STATED)
+def test_the_report_matches_its_sql(comparisons, name):
+    comparisons[name].result()
