@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,4 +155,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reviewloom").setLevel(logging.INFO)
     print(args.job(build_session(), args))

@@ -4,12 +4,15 @@ This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014): the search d
 dot products of the remembered vectors alone, so those vectors may be too long for one machine.
 """
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
 
 from reviewloom.linalg.spaces import VectorSpace, bordered
 
+log = logging.getLogger(__name__)
+
 HISTORY = 6
 FIRST_STEP = 0.5
 SUFFICIENT_DECREASE = 1e-4
@@ -44,6 +47,7 @@ def minimize[Vector](
 
         change = space.combine([next_gradient, gradient], np.array([[1.0, -1.0]]))
         point, value, gradient = next_point, next_value, next_gradient
+        log.info("objective %.9g", value)
         n_forgotten = 2 if len(history) == 2 * HISTORY else 0
         history = [*history[n_forgotten:], step, change]
         border = space.dots([*history, gradient], [step, change, gradient])

@@ -7,6 +7,7 @@ which takes about 20 passes in all.
 """
 
 import itertools
+import logging
 import math
 import warnings
 from collections.abc import Sequence
@@ -19,6 +20,8 @@ from reviewloom.linalg.blocks import BroadcastPasses, JoinPasses, SparseBlock
 from reviewloom.linalg.lbfgs import minimize
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = 0
 TOLERANCE = 5e-8
 # The settings below affect the number of passes, not the result. The curvature changes most at first.
@@ -42,6 +45,7 @@ def fit_softmax(
     joined as a table beyond it.
     """
     fits_budget = n_columns * n_classes * VALUE_BYTES <= model_budget(blocks.sparkSession)
+    log.info("fitting %d by %d %s weights", n_columns, n_classes, "broadcast" if fits_budget else "joined")
     n_head = min(n_columns, math.isqrt(HEAD_CELLS // n_classes))
     with (BroadcastPasses if fits_budget else JoinPasses).over(blocks, n_columns, n_classes) as passes:
         weights, tables = passes.zeros(), []

@@ -80,6 +80,8 @@ def fit_classifiers(
     reviews: DataFrame, stop_words: Collection[str], cs: Sequence[float], max_iterations: int = MAX_ITERATIONS
 ) -> list[Classifier]:
     """One classifier per penalty setting, all from one vocabulary and one cached feature matrix."""
+    if min(cs) <= 0:
+        raise ValueError(f"c must be positive, not {min(cs)}")
     examples = labelled_texts(reviews).select("cat1", "text")
     sizes = dict(collect_at_most(examples.groupBy("cat1").count(), MAX_LABELS, "labels"))
     labels = tuple(sorted(sizes))

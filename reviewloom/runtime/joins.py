@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 aggregate on the same key, the usual case here, does not, so hot keys are salted explicitly.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from reviewloom.runtime.session import PARTITIONS_SETTING, materialize
 from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs, needs_shuffle
 
+log = logging.getLogger(__name__)
+
 MIN_ROWS_PER_SALT = 10_000
 SALTS_PER_PARTITION = 4
 SALT, N_SALTS, KEY_HASH = "_salt", "_n_salts", "_key_hash"
@@ -97,6 +100,7 @@ def _find_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     n_salts = {key_hash: math.ceil(n_rows / share) for key_hash, n_rows in sizes.items() if n_rows > share}
     if not n_salts:
         return None
+    log.info("salting %d hot values of %s", len(n_salts), keys)
     return spark.createDataFrame(pa.table({KEY_HASH: list(n_salts), N_SALTS: pa.array(n_salts.values(), pa.int32())}))
 
 

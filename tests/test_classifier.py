@@ -86,6 +86,11 @@ def test_weights_that_do_not_match_the_labels_are_refused(spark):
         predict_category(frame(spark, [("dog",)], "text string"), Classifier(terms, ("a", "b"), (0.0, 0.0))).collect()
 
 
+def test_the_penalty_setting_must_be_positive(spark):
+    with pytest.raises(ValueError, match="c must be positive"):
+        fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, c=0.0)
+
+
 def test_running_out_of_iterations_is_reported(spark):
     with pytest.warns(RuntimeWarning, match="did not converge"):
         fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, max_iterations=1)

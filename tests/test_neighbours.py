@@ -34,6 +34,12 @@ def test_a_small_catalogue_lists_all_others(spark):
     assert top_k_neighbours(factor_table(spark, {"A": [1, 2]})).isEmpty()
 
 
+@pytest.mark.parametrize("options", [{"k": 0}, {"recall": 0.0}, {"recall": 96}])
+def test_senseless_options_are_refused(spark, options):
+    with pytest.raises(ValueError, match="must be"):
+        top_k_neighbours(factor_table(spark, SMALL), **options)
+
+
 def test_correlations_of_given_pairs(spark):
     expected = [("A", "A", 1.0), ("A", "C", -1.0), ("D", "B", 0.5)]
     expected += [("A", "E", None), ("Z", "A", None), ("A", None, None)]
