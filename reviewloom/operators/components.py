@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` from a table of two id columns: each node that is linked to a smaller one, with the smallest."""
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     while True:
-        links = materialize(links.mapInArrow(_join_locally, links.schema))
+        links = materialize(links.mapInArrow(join_locally, links.schema))
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -52,7 +52,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return both.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded bundle of links with stars that connect the same nodes."""
     for links in merge_batches(batches, LOCAL_LINK_BYTES):
         ids = pa.concat_arrays(links.columns).unique().sort()
