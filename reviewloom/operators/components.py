@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.runtime.arrow import merge_batches
 from reviewloom.runtime.joins import skew_join
-from reviewloom.runtime.session import materialize
+from reviewloom.runtime.session import ScratchScope, materialize
 
 LOCAL_LINK_BYTES = 32 * 2**20
 
@@ -22,11 +22,13 @@ LOCAL_LINK_BYTES = 32 * 2**20
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` from a table of two id columns: each node that is linked to a smaller one, with the smallest."""
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    while True:
-        links = materialize(links.mapInArrow(join_locally, links.schema))
-        if _are_stars(links):
-            return links
-        links = _small_star(materialize(_large_star(links)))
+    with ScratchScope(edges.sparkSession) as scratch:
+        while True:
+            links = materialize(links.mapInArrow(join_locally, links.schema))
+            scratch.release(links)
+            if _are_stars(links):
+                return scratch.keep(links)
+            links = _small_star(materialize(_large_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:

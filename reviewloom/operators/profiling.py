@@ -40,7 +40,7 @@ def curation_funnel(records: DataFrame, entries: DataFrame, allowed: Collection[
         "distinct": F.col("n_distinct") * F.col("n_distinct_entries"),
         "kept": F.col("n_distinct") * F.col("n_kept_entries"),
     }
-    cells = skew_join(cells, listings, "product_id", "left").withColumns(loader_stages)
+    cells = skew_join(cells, listings, "product_id", "left", costly_rows=True).withColumns(loader_stages)
     cells = materialize(cells.select(*CELL, "parsed", *loader_stages))
 
     active = F.when(F.col("user_total") >= MIN_USER_REVIEWS, F.col("kept"))

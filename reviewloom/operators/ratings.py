@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.scores import mean_rating, parse_score
 from reviewloom.runtime.joins import skew_join
-from reviewloom.runtime.session import materialize
-from reviewloom.runtime.sizing import needs_shuffle
+from reviewloom.runtime.session import ScratchScope, materialize
+from reviewloom.runtime.sizing import fits_broadcast
 
 MIN_USER_REVIEWS = 5
 MIN_PRODUCT_REVIEWS = 30
@@ -73,8 +73,17 @@ def mean_ratings(reviews: DataFrame, *also: Column) -> DataFrame:
 def ratings_matrix(
     reviews: DataFrame, min_user: int = MIN_USER_REVIEWS, min_product: int = MIN_PRODUCT_REVIEWS
 ) -> DataFrame:
-    """The recommender's input in long form: the mean ratings of the supported reviews. Absent cells are 0."""
-    return mean_ratings(supported_reviews(select_ratings(reviews), min_user, min_product))
+    """The recommender's input in long form: the mean ratings of the supported reviews. Absent cells are 0.
+
+    The reviews are read once, and both thresholds apply to their cells. Reviews without a product count for their user.
+    """
+    totals = F.count("*").alias("n_reviews"), mean_rating(F.col("score")).alias("rating")
+    cells = materialize(reviews.where(F.col("user_id").isNotNull()).groupBy(*CELL).agg(*totals))
+    for key, least in zip(CELL, (min_user, min_product)):
+        sizes = cells.groupBy(key).agg(F.sum("n_reviews").alias("support"), F.count("*").alias("n_cells"))
+        with_product = cells.where(F.col("product_id").isNotNull())
+        cells = skew_join(with_product, sizes.where(F.col("support") >= least), key, "left_semi", row_count="n_cells")
+    return cells.select(*CELL, "n_reviews", "rating")
 
 
 def rating_core(
@@ -86,12 +95,15 @@ def rating_core(
     After the first turns there are few of them, so they are broadcast and the cells are not shuffled to drop them.
     """
     rows = identified(reviews)
-    cells = materialize(rows.groupBy(*CELL).count())
-    for turn, (key, least) in enumerate(itertools.cycle(zip(CELL, (min_user, min_product))), 1):
-        weak = materialize(cells.groupBy(key).agg(F.sum("count").alias("n")).where(F.col("n") < least).select(key))
-        if turn > 1 and weak.isEmpty():
-            break
-        cells = skew_join(cells, weak, key, "left_anti")
-        if turn % TURNS_PER_WRITE == 0 or needs_shuffle(cells):
-            cells = materialize(cells)
+    with ScratchScope(reviews.sparkSession) as scratch:
+        cells = materialize(rows.groupBy(*CELL).count())
+        for turn, (key, least) in enumerate(itertools.cycle(zip(CELL, (min_user, min_product))), 1):
+            weak = materialize(cells.groupBy(key).agg(F.sum("count").alias("n")).where(F.col("n") < least).select(key))
+            if turn > 1 and weak.isEmpty():
+                break
+            cells = skew_join(cells, weak, key, "left_anti")
+            if turn % TURNS_PER_WRITE == 0 or not fits_broadcast(weak):
+                cells = materialize(cells)
+                scratch.release(cells)
+        scratch.keep(cells)
     return skew_join(rows, cells, CELL, "left_semi", row_count="count").select(*reviews.columns)

@@ -38,7 +38,7 @@ def recommender_holdout(reviews: DataFrame, **fit_options) -> DataFrame:
     hidden = tests.select("user_id", F.col("target_id").alias("product_id"))
     training = materialize(skew_join(rows.select(*CELL, "score"), hidden, CELL, "left_anti"))
     lists = recommendation_lists(fit_recommender(training, **fit_options)).drop("similarities")
-    answered = skew_join(tests, lists.withColumnRenamed("product_id", "seed_id"), "seed_id", "left")
+    answered = skew_join(tests, lists.withColumnRenamed("product_id", "seed_id"), "seed_id", "left", costly_rows=True)
     hit_rank = F.nullifzero(F.array_position("recommendations", F.col("target_id"))).cast("int")
     return answered.select(*tests.columns, F.isnotnull("recommendations").alias("covered"), hit_rank.alias("hit_rank"))
 
@@ -140,7 +140,7 @@ def category_agreement(lists: DataFrame, categories: DataFrame) -> DataFrame:
     entries = lists.join(categories, "product_id", "left").select(
         "category", F.explode(F.array_compact("recommendations")).alias("other_id")
     )
-    pairs = skew_join(entries, categories.toDF("other_id", "other_category"), "other_id", "left")
+    pairs = skew_join(entries, categories.toDF("other_id", "other_category"), "other_id", "left", costly_rows=True)
     counts = pairs.fillna(NO_CATEGORY).groupBy("category", "other_category").agg(F.count("*").alias("n_pairs"))
     return counts.withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("category")))
 
@@ -152,10 +152,12 @@ def shared_users(lists: DataFrame, reviews: DataFrame) -> DataFrame:
     seller on a million lists is thus probed, not expanded a million times, and no user's products are paired.
     """
     cells = materialize(identified(reviews).select(*CELL).distinct())
-    entries = materialize(_with_audience_sizes(lists, reusable(review_counts(cells, "product_id"))))
+    sizes = reusable(review_counts(cells, "product_id"))
+    entries = materialize(_with_audience_sizes(lists, sizes))
     pairs = entries.where(F.col("minor") != F.col("major")).select("minor", "major", "n_minor").distinct()
-    # Summed over a product's pairs, n_minor is the size of its share of the join's output.
-    walked = skew_join(cells.toDF("user_id", "minor"), pairs, "minor", row_count="n_minor")
+    # A product loads the join with all its cells, matched or not, and with as many again for each of its pairs.
+    loads = sizes.union(pairs.select("minor", "n_minor")).toDF("minor", "n_rows")
+    walked = skew_join(cells.toDF("user_id", "minor"), pairs, "minor", row_count=loads)
     found = walked.join(cells.toDF("user_id", "major"), ["user_id", "major"], "left_semi")
 
     counted = entries.join(found.groupBy("minor", "major").count(), ["minor", "major"], "left")
@@ -168,7 +170,7 @@ def _with_audience_sizes(lists: DataFrame, sizes: DataFrame) -> DataFrame:
     """The non-null list entries, with the less and the more reviewed product of each and their numbers of users."""
     entries = list_entries(lists.select("product_id", "recommendations")).dropna(subset="other_id")
     sized = entries.join(sizes.toDF("product_id", "n_own"), "product_id", "left")
-    sized = skew_join(sized, sizes.toDF("other_id", "n_other"), "other_id", "left")
+    sized = skew_join(sized, sizes.toDF("other_id", "n_other"), "other_id", "left", costly_rows=True)
     own = F.struct(F.zeroifnull("n_own").alias("n"), F.col("product_id").alias("id"))
     other = F.struct(F.zeroifnull("n_other").alias("n"), F.col("other_id").alias("id"))
     minor, major = F.least(own, other), F.greatest(own, other)

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.runtime.session import PARTITIONS_SETTING, materialize
-from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs, needs_shuffle
+from reviewloom.runtime.session import materialize, shuffle_partitions
+from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +24,36 @@ SALT, N_SALTS, KEY_HASH = "_salt", "_n_salts", "_key_hash"
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", row_count: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_count: str | DataFrame | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, with no task holding a hot key alone.
 
-    A small ``table`` is broadcast. Otherwise the hot keys of ``rows`` are counted and salted. If ``table``
-    was counted from ``rows``, naming that column in ``row_count`` saves counting again. A stream cannot be
-    counted ahead; to salt one, join each of its batches.
+    A small ``table`` is broadcast. Otherwise the hot keys of ``rows`` are counted and salted, which reads ``rows``
+    twice; with ``costly_rows`` they are stored first. ``row_count`` saves the counting. It names a column of
+    ``table`` that was counted from ``rows``, or is a table of keys whose ``n_rows`` add up to each key's load.
+    A stream cannot be counted ahead; to salt one, join each of its batches.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming or has_small_inputs(rows):
         return rows.join(table, keys, how)
-    if row_count is None:
-        return SaltedRows.of(reusable(rows), keys).join(table, how)
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return SaltedRows.of(rows, keys, table.select(*keys, F.col(row_count).alias("n_rows"))).join(table, how)
+    if isinstance(row_count, str):
+        table = materialize(table)
+        return skew_join(rows, table, keys, how, table.select(*keys, F.col(row_count).alias("n_rows")))
+    if row_count is None and costly_rows:
+        rows = materialize(rows)
+    return SaltedRows.of(rows, keys, row_count).join(table, how)
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """``df`` in a form that is cheap to read again: written out if it is large and comes from a shuffle."""
-    return df if has_small_inputs(df) or not needs_shuffle(df) else materialize(df)
+    """A frame that is costly to compute, in a form that is cheap to read again: written out unless it is small."""
+    return df if has_small_inputs(df) else materialize(df)
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,7 @@ def _find_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     There cannot be more such keys than shares, which bounds what is collected and broadcast.
     """
     spark = counts.sparkSession
-    n_shares = SALTS_PER_PARTITION * int(spark.conf.get(PARTITIONS_SETTING))
+    n_shares = SALTS_PER_PARTITION * shuffle_partitions(spark)
     hashed = counts.select(F.xxhash64(*keys).alias(KEY_HASH), "n_rows")
     with_total = hashed.rollup(KEY_HASH).agg(F.sum("n_rows").alias("n_rows"))
     largest = with_total.where(F.col("n_rows") > MIN_ROWS_PER_SALT).orderBy(F.desc("n_rows")).take(n_shares + 1)

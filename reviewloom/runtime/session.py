@@ -1,10 +1,14 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each overridden setting of a session: its own value under None, then the value of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overriding = threading.Lock()
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the launcher's choice holds."""
@@ -37,18 +46,35 @@ def _is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply run-time settings inside a ``with`` block and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply run-time settings inside a ``with`` block. Blocks may nest, or overlap in several threads."""
+    block = object()
+    with _overriding:
+        for key, value in settings.items():
+            _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overriding:
+            for key in settings:
+                del _overrides[spark, key][block]
+                *earlier, value = _overrides[spark, key].values()
+                if not earlier:
+                    del _overrides[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="reviewloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -80,11 +107,59 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size later joins can check."""
-    path = new_work_folder(df.sparkSession, "table")
+    path = new_scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A work folder that lasts as long as the innermost :class:`ScratchScope`, or else as long as the process."""
+    own = new_work_folder(spark, purpose)
+    file_system, location = locate(spark, own)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.folders.append(own)
+    return f"{own}/data"
+
+
+class ScratchScope:
+    """A ``with`` block that removes the scratch folders made inside it, and nothing else, when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._outer = spark, _scope.get()
+        self.folders: list[str] = []
+
+    def __enter__(self) -> "ScratchScope":
+        _scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scope.set(self._outer)
+        self.release()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a result outlive the block: the folders that it scans pass to the enclosing scope."""
+        for folder in self._scanned_by(table):
+            self.folders.remove(folder)
+            if self._outer:
+                self._outer.folders.append(folder)
+        return table
+
+    def release(self, *still_needed: DataFrame) -> None:
+        """Remove the folders made so far, except for those that ``still_needed`` scans."""
+        needed = self._scanned_by(*still_needed)
+        for folder in set(self.folders).difference(needed):
+            file_system, location = locate(self._spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+        self.folders = needed
+
+    def _scanned_by(self, *tables: DataFrame) -> list[str]:
+        names = {name for table in tables for file in table.inputFiles() for name in file.split("/")[:-1]}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache inside a ``with`` block."""
@@ -98,5 +173,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, so that short ones do not leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

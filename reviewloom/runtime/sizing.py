@@ -1,13 +1,13 @@
 """Size checks. Nothing is broadcast or collected without passing one of them."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 MODEL_BUDGET_SETTING = "spark.reviewloom.maxBroadcastModelBytes"
 DEFAULT_MODEL_BUDGET = 128 * 2**20
+SOLVER_BUDGET_SETTING = "spark.reviewloom.maxSolverBytes"
+DEFAULT_SOLVER_BUDGET = 512 * 2**20
 VALUE_BYTES = 8
 
 
@@ -16,6 +16,12 @@ def model_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(MODEL_BUDGET_SETTING, str(DEFAULT_MODEL_BUDGET)))
 
 
+def fits_one_process(spark: SparkSession, n_values: int, n_copies: int) -> bool:
+    """Whether a solver may broadcast ``n_values`` numbers and hold ``n_copies`` arrays of that size at once."""
+    solver_budget = int(spark.conf.get(SOLVER_BUDGET_SETTING, str(DEFAULT_SOLVER_BUDGET)))
+    return n_values * VALUE_BYTES <= min(model_budget(spark), solver_budget / n_copies)
+
+
 def fits_model_budget(df: DataFrame, extra_values_per_row: int = 0) -> bool:
     """Measure a table of strings, numbers and arrays of numbers, and compare it with the model budget."""
     sizes = (_value_bytes(F.col(field.name), field.dataType) for field in df.schema)
@@ -43,11 +49,6 @@ def has_small_inputs(df: DataFrame) -> bool:
     return total <= _broadcast_threshold(df.sparkSession)
 
 
-def needs_shuffle(df: DataFrame) -> bool:
-    """Whether computing ``df`` shuffles, which makes computing it twice dearer than storing it. Runs no job."""
-    return re.search(r"\bExchange\b", df._jdf.queryExecution().executedPlan().toString()) is not None
-
-
 def _plan(df: DataFrame):
     return df._jdf.queryExecution().optimizedPlan()
 
@@ -60,6 +61,13 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """How much of some files one task should read, by the settings that govern Spark's own sources."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = total_bytes // spark.sparkContext.defaultParallelism + 1
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, such as a list of labels; fail if it is not."""
     rows = df.limit(max_rows + 1).collect()

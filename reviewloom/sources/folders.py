@@ -5,42 +5,38 @@ overwritten or deleted: a table is replaced by adding a folder with a higher num
 """
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewloom.runtime.session import map_concurrently
+from reviewloom.runtime.session import locate, map_concurrently
 
 SNAPSHOT = "snapshot"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, so that it means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -51,15 +47,25 @@ def escape_pattern(path: str) -> str:
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The files at any depth of ``folder``, relative to it. Names starting with ``_`` or ``.`` are hidden."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     root = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
     files = spark.read.load(escape_pattern(folder), format="binaryFile", recursiveFileLookup=True).inputFiles()
     return sorted(unquote(urlsplit(file).path).removeprefix(root) for file in files)
 
 
+def hidden_entries(spark: SparkSession, folder: str, subfolders: Iterable[str]) -> list[str]:
+    """What :func:`list_files` passes over in some ``subfolders``, apart from checksums and success markers."""
+    hidden = []
+    for subfolder in subfolders:
+        file_system, pattern = locate(spark, escape_pattern(f"{folder}/{subfolder}") + "/[_.]*")
+        names = (status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+        hidden += [posixpath.join(subfolder, name) for name in names if not name.endswith((".crc", "_SUCCESS"))]
+    return sorted(hidden)
+
+
 def folder_numbers(spark: SparkSession, parent: str, key: str, depth: int = 0) -> list[int]:
     """In rising order, the numbers of the folders ``<key>=<number>`` that lie ``depth`` levels below ``parent``."""
-    file_system, pattern = _locate(spark, f"{escape_pattern(parent)}{'/*' * depth}/{key}=*")
+    file_system, pattern = locate(spark, f"{escape_pattern(parent)}{'/*' * depth}/{key}=*")
     names = (status.getPath().getName() for status in file_system.globStatus(pattern) or ())
     return sorted(int(name.partition("=")[2]) for name in names)
 
@@ -67,28 +73,30 @@ def folder_numbers(spark: SparkSession, parent: str, key: str, depth: int = 0) -
 @contextmanager
 def committed(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden draft folder, and rename it to ``path`` if the ``with`` block succeeds."""
-    draft = _new_draft(spark, path.rpartition("/")[0])
+    draft = new_draft(spark, path.rpartition("/")[0])
     yield draft
-    _rename(spark, draft, path)
+    commit(spark, draft, path)
 
 
 @contextmanager
 def new_snapshot(spark: SparkSession, folder: str) -> Iterator[str]:
     """Like :func:`committed`, for the next snapshot of ``folder``. Of overlapping jobs, the last to finish wins."""
-    draft = _new_draft(spark, folder)
+    draft = new_draft(spark, folder)
     yield draft
-    _rename(spark, draft, f"{folder}/{SNAPSHOT}={max(folder_numbers(spark, folder, SNAPSHOT), default=0) + 1}")
+    commit(spark, draft, f"{folder}/{SNAPSHOT}={max(folder_numbers(spark, folder, SNAPSHOT), default=0) + 1}")
 
 
-def _new_draft(spark: SparkSession, parent: str) -> str:
+def new_draft(spark: SparkSession, parent: str) -> str:
+    """A new hidden folder in ``parent``."""
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     create_folder(spark, draft)
     return draft
 
 
-def _rename(spark: SparkSession, draft: str, path: str) -> None:
-    file_system, source = _locate(spark, draft)
-    renamed = not exists(spark, path) and file_system.rename(source, _locate(spark, path)[1])
+def commit(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename ``draft`` to ``path``; of several jobs that try, all but one get a ``FileExistsError``."""
+    file_system, source = locate(spark, draft)
+    renamed = not exists(spark, path) and file_system.rename(source, locate(spark, path)[1])
     # A rename that loses a race moves the draft inside the winner's folder, where it stays hidden.
     if not renamed or exists(spark, f"{path}/{source.getName()}"):
         raise FileExistsError(f"could not commit {path}: another job may have written it")
@@ -110,7 +118,7 @@ def read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
 
 
 def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -119,7 +127,7 @@ def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from reviewloom.runtime.session import cached, session_settings
+from reviewloom.runtime.session import ScratchScope, cached, session_settings
 from reviewloom.sources import folders
 
 BATCH = "batch"
@@ -41,7 +41,7 @@ def start_batches(
     """Start a stream that hands the new and changed rows of each batch, with its number, to ``write``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), ScratchScope(batch.sparkSession):
             # Reading the batch is what commits the stream's state, also when a replay has nothing to write.
             batch.write.format("noop").mode("append").save()
             write(batch, batch_id)

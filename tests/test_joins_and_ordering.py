@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewloom.operators.ordering import top_per_group, with_position
+from reviewloom.operators.recommender_audit import shared_users
 from reviewloom.runtime.joins import SaltedRows, skew_join
 from reviewloom.runtime.session import session_settings
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
@@ -31,6 +32,23 @@ def test_no_join_key_keeps_a_large_share_of_the_rows(skewed, no_broadcast_joins)
     assert largest < N_ROWS / 12
 
 
+def test_shared_reviewers_spread_the_cells_of_a_best_seller(spark, no_broadcast_joins, monkeypatch):
+    product = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 900).cast("string"))
+    reviews = spark.range(N_ROWS).select(F.floor(F.col("id") / 3).alias("user_id"), product.alias("product_id"))
+    lists = frame(spark, [("1", ["hot", "2", "4"])], "product_id string, recommendations array<string>")
+    largest, join = [], SaltedRows.join
+
+    def measured_join(salted: SaltedRows, *arguments):
+        largest.append(salted.rows.groupBy(*salted.join_keys).count().agg(F.max("count")).first()[0])
+        return join(salted, *arguments)
+
+    monkeypatch.setattr(SaltedRows, "join", measured_join)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = shared_users(lists, reviews)
+    assert_rows(shared.select("other_id", "n_shared"), [("hot", 10), ("2", 10), ("4", 0)])
+    assert max(largest) < N_ROWS / 10
+
+
 def test_a_small_table_is_broadcast_instead(spark, skewed):
     plan = physical_plan(skew_join(skewed, frame(spark, [(0,)], "key bigint"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -1,6 +1,7 @@
 """The shape of the physical plans that matter most on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from reviewloom.operators.records import parse_reviews
 from reviewloom.operators.terms import term_counts
 from reviewloom.queries import curation, ratings, recommendations
 from reviewloom.queries.inputs import stored_classifier
+from reviewloom.runtime.session import materialize
 from reviewloom.runtime.sizing import collect_at_most
 from reviewloom.sources.tables import read_table
 from tests.helpers import physical_plan
@@ -19,8 +21,12 @@ def scanned_columns(df) -> set[str]:
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
-def test_ratings_do_not_read_the_texts(spark, odd_dir):
-    assert scanned_columns(ratings.mean_ratings(spark, odd_dir)) == {"user_id", "product_id", "score"}
+def test_ratings_read_the_reviews_once_and_not_their_texts(spark, odd_dir):
+    with patch("reviewloom.operators.ratings.materialize", wraps=materialize) as storing:
+        matrix = ratings.mean_ratings(spark, odd_dir)
+    [(cells,)] = (call.args for call in storing.call_args_list)
+    assert scanned_columns(cells) == {"user_id", "product_id", "score"} and physical_plan(cells).count("FileScan") == 1
+    assert not any(odd_dir in file for file in matrix.inputFiles())
 
 
 def test_product_lookups_reach_the_scan(spark, odd_dir):

@@ -1,5 +1,6 @@
 """What losing an executor does to a job: tasks run again, and cached data is gone."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +70,26 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_kept_table_lasts_until_the_enclosing_scope_ends(spark):
+    with session.ScratchScope(spark):
+        with session.ScratchScope(spark) as inner:
+            tables = session.map_concurrently(spark, session.materialize, [spark.range(0, 1, 1, 1)] * 2)
+            files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+            inner.keep(tables[1].where("id >= 0"))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
+def test_overlapping_settings_are_restored_in_any_order(spark):
+    key = "spark.reviewloom.example"
+    first, second = (session.session_settings(spark, {key: value}) for value in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "b"
+    assert spark.conf.get(key, None) is None
+
+
 def without_shared_folder(master: str, chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(conf={}, sparkContext=context)
