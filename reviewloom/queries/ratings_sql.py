@@ -23,6 +23,12 @@ WITH {RATING_STEPS} SELECT review_id, user_id, product_id, TRY_CAST(score AS FLO
 
 MEAN_RATINGS_SQL = f"WITH {RATING_STEPS} SELECT * FROM cells"
 
+PAGED_RATINGS_SQL = f"""
+WITH {RATING_STEPS}, paged AS (SELECT *, (dense_rank() OVER (ORDER BY product_id) - 1) // 1000 AS page_no FROM cells)
+SELECT user_id, page_no, list(product_id ORDER BY product_id) AS product_ids,
+    list(rating ORDER BY product_id) AS ratings
+FROM paged GROUP BY user_id, page_no"""
+
 ITEM_VECTORS_SQL = f"""
 WITH {RATING_STEPS}
 SELECT product_id, list(user_id ORDER BY user_id) AS user_ids, list(rating ORDER BY user_id) AS ratings,

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewloom.operators import rating_layouts
-from reviewloom.operators.rating_layouts import item_vector_segments, pivot_ratings
+from reviewloom.operators.rating_layouts import item_vector_segments, paged_ratings, pivot_ratings
 from reviewloom.operators.ratings import rating_core, ratings_matrix
 from reviewloom.queries import ratings, text
-from reviewloom.queries.ratings_sql import MEAN_RATINGS_SQL
+from reviewloom.queries.ratings_sql import ITEM_VECTORS_SQL, MEAN_RATINGS_SQL
 from reviewloom.queries.text_sql import TERM_STEPS
 from reviewloom.runtime.session import session_settings
-from tests.helpers import assert_rows, frame, rows_of, run_sql, sample_dir
+from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, run_sql, sample_dir
 
 CELL_SCHEMA = "user_id string, product_id string, rating double"
 CELLS = [("u1", "A", 5.0), ("u1", "a", 1.0), ("u2", "b.`c", 3.0), ("u3", "user_id", 0.0)]
@@ -40,11 +40,15 @@ def test_chosen_columns_keep_all_users(spark):
     assert_rows(wide, [("u1", 0.0, 5.0), ("u2", 0.0, 0.0), ("u3", 0.0, 0.0)])
 
 
-def test_a_catalogue_beyond_the_column_limit_is_paged_and_whole(spark):
+def test_the_table_stays_wide_beyond_sparks_own_pivot_limit(spark):
     with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
-        pages = pivot_ratings(frame(spark, CELLS, CELL_SCHEMA))
-    assert_rows(pages.select("user_id", F.explode("ratings")), CELLS)
-    assert_rows(pages.select("user_id", "page_no"), [("u1", 0), ("u2", 0), ("u3", 1)])
+        test_the_wide_table_has_a_usable_column_for_every_id(spark)
+
+
+def test_pages_hold_every_cell_in_product_order(spark):
+    pages = paged_ratings(frame(spark, [*CELLS, ("u1", "z", 2.0)], CELL_SCHEMA), page_size=3)
+    expected = [("u1", 0, ["A", "a"], [5.0, 1.0]), ("u1", 1, ["z"], [2.0])]
+    assert_rows(pages, [*expected, ("u2", 0, ["b.`c"], [3.0]), ("u3", 1, ["user_id"], [0.0])])
 
 
 def test_the_wide_table_holds_the_long_one(spark, monkeypatch):
@@ -70,6 +74,11 @@ def data_dir(request) -> str:
     return sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
 
 
+def test_segments_of_ordinary_products_are_their_whole_vectors(spark, data_dir):
+    sql = f"SELECT product_id, 0::BIGINT AS segment_no, * EXCLUDE (product_id) FROM ({ITEM_VECTORS_SQL})"
+    assert_matches_sql(ratings.item_vector_segments(spark, data_dir), data_dir, sql)
+
+
 def test_support_quantiles_are_within_half_a_percent(spark, data_dir):
     ids = rows_of(run_sql(data_dir, "SELECT user_id, product_id FROM reviews"))
     quantiles = rows_of(ratings.approximate_support_quantiles(spark, data_dir))
