@@ -18,7 +18,7 @@ from reviewloom.linalg.reduce import sum_matrices
 from reviewloom.linalg.spaces import ArraySpace
 from reviewloom.linalg.table_space import TableBundle, TableSpace, in_key_order
 from reviewloom.runtime.arrow import merge_batches, to_lists, to_matrix
-from reviewloom.runtime.session import cached, checkpoint
+from reviewloom.runtime.session import cached, checkpoint, shuffle_partitions
 from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
 
 BLOCK_SCHEMA = "columns array<bigint>, lengths binary, slots binary, values binary, targets binary"
@@ -104,6 +104,8 @@ class SparseBlock:
 Kernel = Callable[[SparseBlock, np.ndarray], tuple[float, np.ndarray]]
 # From the same to an array of a fixed, small shape.
 Summary = Callable[[SparseBlock, np.ndarray], np.ndarray]
+# From the same to rows of a table.
+Report = Callable[[SparseBlock, np.ndarray], pa.RecordBatch]
 # From a batch of table rows to their blocks, each with the operand on its columns.
 Feed = Callable[[pa.RecordBatch], Iterator[tuple[SparseBlock, np.ndarray]]]
 
@@ -135,8 +137,15 @@ def _sum_by_key(partials: DataFrame, size: int) -> DataFrame:
     return partials.groupBy("key").agg(vector_sum(F.col("vector"), size).alias("vector"))
 
 
-def _summarize(rows: DataFrame, feed: Feed, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
-    return sum_matrices(rows, lambda batch: sum(summary(*pair) for pair in feed(batch)), shape)
+def _summarize(rows: DataFrame, n_partitions: int, feed: Feed, summary: Summary, shape: tuple[int, ...]) -> np.ndarray:
+    return sum_matrices(rows, n_partitions, lambda batch: sum(summary(*pair) for pair in feed(batch)), shape)
+
+
+def _tabulate(rows: DataFrame, feed: Feed, report: Report, schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (report(*pair) for batch in batches for pair in feed(batch))
+
+    return checkpoint(rows.mapInArrow(apply, schema))
 
 
 @dataclass(frozen=True)
@@ -146,13 +155,15 @@ class BroadcastPasses:
     blocks: DataFrame
     n_columns: int
     n_partial_sums: int
+    n_partitions: int
     space: ArraySpace
 
     @classmethod
     @contextmanager
     def over(cls, blocks: DataFrame, n_columns: int, depth: int = 1) -> Iterator["BroadcastPasses"]:
         with cached(blocks):
-            yield cls(blocks, n_columns, blocks.agg(F.sum(F.size("columns"))).first()[0], ArraySpace(depth))
+            sizes = blocks.select(F.size("columns").alias("n"), F.spark_partition_id().alias("partition"))
+            yield cls(blocks, n_columns, *sizes.agg(F.sum("n"), F.max("partition") + 1).first(), ArraySpace(depth))
 
     def zeros(self) -> np.ndarray:
         return np.zeros((1, self.space.depth * self.n_columns))
@@ -176,7 +187,12 @@ class BroadcastPasses:
     def summarize(self, summary: Summary, operand: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of the summaries of all blocks."""
         with self._feeding(operand) as feed:
-            return _summarize(self.blocks, feed, summary, shape)
+            return _summarize(self.blocks, self.n_partitions, feed, summary, shape)
+
+    def tabulate(self, report: Report, operand: np.ndarray, schema: str) -> DataFrame:
+        """The reports of all blocks, checkpointed."""
+        with self._feeding(operand) as feed:
+            return _tabulate(self.blocks, feed, report, schema)
 
     @contextmanager
     def _feeding(self, operand: np.ndarray) -> Iterator[Feed]:
@@ -223,7 +239,11 @@ class JoinPasses:
         return scalar.vector[0], self.space.attach(sums.where(F.col("key") != SCALAR_KEY), 1)
 
     def summarize(self, summary: Summary, operand: TableBundle, shape: tuple[int, ...]) -> np.ndarray:
-        return _summarize(self._routed(operand), _feed_routed, summary, shape)
+        routed = self._routed(operand)
+        return _summarize(routed, shuffle_partitions(routed.sparkSession), _feed_routed, summary, shape)
+
+    def tabulate(self, report: Report, operand: TableBundle, schema: str) -> DataFrame:
+        return _tabulate(self._routed(operand), _feed_routed, report, schema)
 
     def _routed(self, operand: TableBundle) -> DataFrame:
         routed = self.routes.join(self.frame(operand).hint("merge"), "key")

@@ -4,18 +4,28 @@ This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014): the search d
 dot products of the remembered vectors alone, so those vectors may be too long for one machine.
 """
 
+import itertools
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-from reviewloom.linalg.spaces import VectorSpace, bordered
+from reviewloom.linalg.spaces import NotConvergedError, VectorSpace, bordered
 
 log = logging.getLogger(__name__)
 
 HISTORY = 6
 FIRST_STEP = 0.5
 SUFFICIENT_DECREASE = 1e-4
+MAX_HALVINGS = 30
+
+
+class Descent[Vector](NamedTuple):
+    point: Vector
+    value: float
+    n_iterations: int
+    converged: bool
 
 
 def minimize[Vector](
@@ -24,26 +34,30 @@ def minimize[Vector](
     point: Vector,
     max_iterations: int,
     tolerance: float,
-) -> tuple[Vector, bool]:
-    """Descend from ``point`` until a further step promises less than ``tolerance`` times the value.
+) -> Descent[Vector]:
+    """Descend from ``point`` until a full step promises less than ``tolerance`` times the value.
 
-    ``evaluate`` returns the function's value and gradient. The result is the last point and whether it meets
-    the tolerance.
+    ``evaluate`` returns the function's value and gradient. Only running out of iterations gives a result that has
+    not converged. Values that are not finite, or a direction along which nothing is gained, raise an error.
     """
     value, gradient = evaluate(point)
     history, dots = [], space.dots([gradient], [gradient])
-    for _ in range(max_iterations):
+    for n_iterations in itertools.count():
+        if not (np.isfinite(value) and np.isfinite(dots).all()):
+            raise NotConvergedError("the objective or its gradient is not finite")
         direction = _direction(dots)
-        while True:
-            promised = -direction @ dots[-1]
-            if not promised > tolerance * value:
-                return point, True
-            step = space.combine([*history, gradient], direction[np.newaxis])
+        promised = -direction @ dots[-1]
+        converged = bool(0 <= promised <= tolerance * value)
+        if converged or n_iterations == max_iterations:
+            return Descent(point, float(value), n_iterations, converged)
+        for length in 0.5 ** np.arange(MAX_HALVINGS if promised > 0 else 0):
+            step = space.combine([*history, gradient], length * direction[np.newaxis])
             next_point = space.combine([point, step], np.array([[1.0, 1.0]]))
             next_value, next_gradient = evaluate(next_point)
-            if next_value <= value - SUFFICIENT_DECREASE * promised:
+            if next_value < value - SUFFICIENT_DECREASE * length * promised:
                 break
-            direction = direction / 2
+        else:
+            raise NotConvergedError(f"no step lowers the objective from {value}")
 
         change = space.combine([next_gradient, gradient], np.array([[1.0, -1.0]]))
         point, value, gradient = next_point, next_value, next_gradient
@@ -52,7 +66,6 @@ def minimize[Vector](
         history = [*history[n_forgotten:], step, change]
         border = space.dots([*history, gradient], [step, change, gradient])
         dots = bordered(dots[n_forgotten:-1, n_forgotten:-1], border)
-    return point, False
 
 
 def _direction(dots: np.ndarray) -> np.ndarray:

@@ -13,8 +13,13 @@ MAX_FAN_IN = 256
 BYTES_PER_NODE = 64 * 2**20
 
 
-def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``of_batch`` over all batches of ``df``, added up in a tree whose nodes get bounded input."""
+def sum_matrices(
+    df: DataFrame, n_partitions: int, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``of_batch`` over all batches of ``df``, added up in a tree whose nodes get bounded input.
+
+    ``n_partitions`` is at least the number that ``df`` has; asking an adaptive plan would run its shuffles.
+    """
 
     def add_up(term: Callable[[pa.RecordBatch], np.ndarray]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,7 +31,7 @@ def sum_matrices(df: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]
         return sum((np.frombuffer(part.as_buffer()).reshape(shape) for part in batch["partial"]), np.zeros(shape))
 
     partials = df.mapInArrow(add_up(of_batch), "partial binary")
-    n_partials = df.rdd.getNumPartitions()
+    n_partials = n_partitions
     fan_in = min(max(BYTES_PER_NODE // (VALUE_BYTES * math.prod(shape)), 2), MAX_FAN_IN)
     while n_partials > fan_in:
         n_partials = math.ceil(n_partials / fan_in)

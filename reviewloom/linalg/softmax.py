@@ -11,14 +11,17 @@ import logging
 import math
 import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewloom.linalg.blocks import BroadcastPasses, JoinPasses, SparseBlock
-from reviewloom.linalg.lbfgs import minimize
-from reviewloom.runtime.sizing import VALUE_BYTES, model_budget
+from reviewloom.linalg.lbfgs import HISTORY, Descent, minimize
+from reviewloom.runtime.arrow import to_lists
+from reviewloom.runtime.sizing import fits_one_process
 
 log = logging.getLogger(__name__)
 
@@ -32,27 +35,42 @@ LATER_STAGE_ITERATIONS = 100
 HEAD_CELLS = 2**20
 HEAD_ROWS = 2048
 HEAD_RIDGE = 1e-4
+# Besides its history the solver holds points, steps, gradients, scales and the sums of a pass in their several forms.
+SOLVER_VECTORS = 2 * HISTORY + 16
+FITTED_SCHEMA = "target bigint, probabilities array<double>"
 
 Passes = BroadcastPasses | JoinPasses
 
 
+@dataclass(frozen=True)
+class SoftmaxFit:
+    """``weights`` has ``key, vector``, with one weight per class; ``fitted`` has ``FITTED_SCHEMA``, if asked for."""
+
+    weights: DataFrame
+    fitted: DataFrame | None
+    objective: float
+    n_iterations: int
+    converged: bool
+
+
 def fit_softmax(
-    blocks: DataFrame, n_columns: int, n_classes: int, cs: Sequence[float], max_iterations: int
-) -> list[DataFrame]:
-    """For each ``c``, a table ``key, vector`` with one weight per class for every column.
+    blocks: DataFrame, n_columns: int, n_classes: int, cs: Sequence[float], max_iterations: int, score_rows: bool
+) -> list[SoftmaxFit]:
+    """One fit for each ``c``; with ``score_rows``, each also scores the cached rows that it was fitted on.
 
-    Each fit starts where the one before ended. The weights are broadcast while they fit the model budget, and
-    joined as a table beyond it.
+    Each fit starts where the one before ended. The weights are broadcast while all that the solver holds fits in
+    one process, and joined as a table beyond that.
     """
-    fits_budget = n_columns * n_classes * VALUE_BYTES <= model_budget(blocks.sparkSession)
+    fits_budget = fits_one_process(blocks.sparkSession, n_columns * n_classes, SOLVER_VECTORS)
     log.info("fitting %d by %d %s weights", n_columns, n_classes, "broadcast" if fits_budget else "joined")
     n_head = min(n_columns, math.isqrt(HEAD_CELLS // n_classes))
     with (BroadcastPasses if fits_budget else JoinPasses).over(blocks, n_columns, n_classes) as passes:
-        weights, tables = passes.zeros(), []
+        weights, fits = passes.zeros(), []
         for c in cs:
-            weights = _fit(passes, weights, c, n_head, _stages(max_iterations, warm=bool(tables)))
-            tables.append(passes.frame(weights))
-    return tables
+            weights, *outcome = _fit(passes, weights, c, n_head, _stages(max_iterations, warm=bool(fits)))
+            fitted = passes.tabulate(_fitted_rows, weights, FITTED_SCHEMA) if score_rows else None
+            fits.append(SoftmaxFit(passes.frame(weights), fitted, *outcome))
+    return fits
 
 
 def _stages(max_iterations: int, warm: bool) -> list[int]:
@@ -61,15 +79,17 @@ def _stages(max_iterations: int, warm: bool) -> list[int]:
     return np.diff([0, *ends, max_iterations]).tolist()
 
 
-def _fit[Vector](passes: Passes, weights: Vector, c: float, n_head: int, stages: list[int]) -> Vector:
-    for n_iterations in stages:
+def _fit[Vector](passes: Passes, weights: Vector, c: float, n_head: int, stages: list[int]) -> Descent[Vector]:
+    n_iterations = 0
+    for length in stages:
         stage = _Stage(passes, weights, c, n_head)
-        point, converged = minimize(passes.space, stage.evaluate, passes.zeros(), n_iterations, TOLERANCE)
-        weights = stage.weights(point)
-        if converged:
-            return weights
-    warnings.warn(f"the fit did not converge in {sum(stages)} iterations", RuntimeWarning, stacklevel=2)
-    return weights
+        descent = minimize(passes.space, stage.evaluate, passes.zeros(), length, TOLERANCE)
+        weights, n_iterations = stage.weights(descent.point), n_iterations + descent.n_iterations
+        if descent.converged:
+            break
+    else:
+        warnings.warn(f"the fit did not converge in {n_iterations} iterations", RuntimeWarning, stacklevel=2)
+    return descent._replace(point=weights, n_iterations=n_iterations)
 
 
 class _Stage[Vector]:
@@ -135,6 +155,10 @@ def _loss_and_gradient(block: SparseBlock, weights: np.ndarray) -> tuple[float,
     return (log_total - scores[truth]).sum(), block.transposed_times(errors)
 
 
+def _fitted_rows(block: SparseBlock, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"target": block.targets, "probabilities": to_lists(softmax(block.times(weights))[0].T)})
+
+
 def _variances(block: SparseBlock, weights: np.ndarray) -> np.ndarray:
     probabilities, _ = softmax(block.times(weights))
     return probabilities * (1 - probabilities)

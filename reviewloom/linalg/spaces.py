@@ -15,6 +15,10 @@ SLICE_WORK = 2**18
 MIN_SLICE = 64
 
 
+class NotConvergedError(ArithmeticError):
+    """A solver stopped short of its answer."""
+
+
 class VectorSpace[Bundle](Protocol):
     def dots(self, left: Sequence[Bundle], right: Sequence[Bundle]) -> np.ndarray:
         """The dot product of each vector on the left (rows) with each on the right (columns)."""

@@ -1,12 +1,14 @@
 """Vectors that are too long for one process, kept as a Spark table.
 
-The keys are hashed into slices of a few thousand. The table has a row per slice and a packed column per stored
-bundle, so that all arithmetic is local to a row and no row grows with the data.
+The keys are hashed into slices of a few thousand. A table has a row per slice and a packed column per stored
+bundle, so that all arithmetic is local to a row and no row grows with the data. Each pass adds a table with only its
+new bundles. All tables are partitioned and sorted alike, so reading several together shuffles nothing.
 """
 
+import itertools
 import math
 import weakref
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reviewloom.linalg.reduce import sum_matrices
 from reviewloom.runtime.arrow import to_lists
-from reviewloom.runtime.session import checkpoint
+from reviewloom.runtime.session import checkpoint, session_settings, shuffle_partitions
 
 COORDINATES_PER_SLICE = 8192
 
@@ -27,7 +29,7 @@ class TableBundle:
     """``size`` vectors: ``values`` computes them from ``columns`` of a slice's row, by vector, depth and key."""
 
     size: int
-    columns: frozenset[str]
+    columns: Mapping[str, DataFrame]
     values: Callable[[pa.StructScalar], np.ndarray]
 
     def __len__(self) -> int:
@@ -45,27 +47,32 @@ class TableSpace:
     def __init__(self, keys: DataFrame, n_keys: int, depth: int = 1):
         self.depth = depth
         self._key_field = keys.schema["key"]
-        self._slice = F.pmod(F.xxhash64("key"), math.ceil(n_keys * depth / COORDINATES_PER_SLICE)).alias("slice")
-        self._table = checkpoint(keys.groupBy(self._slice).agg(F.sort_array(F.collect_list("key")).alias("keys")))
-        self._in_use: weakref.WeakSet[TableBundle] = weakref.WeakSet()
+        n_slices = math.ceil(n_keys * depth / COORDINATES_PER_SLICE)
+        self._slice = F.pmod(F.xxhash64("key"), n_slices).alias("slice")
+        self._n_partitions = max(1, min(n_slices, shuffle_partitions(keys.sparkSession)))
+        self._keys = self._arranged(self._by_slice(keys, F.sort_array(F.collect_list("key")).alias("keys")))
+        self._unstored: weakref.WeakSet[TableBundle] = weakref.WeakSet()
+        self._names = map("bundle_{}".format, itertools.count())
 
     def attach(self, vectors: DataFrame, size: int) -> TableBundle:
-        """A bundle from a table ``key, vector`` with one row per key. This checkpoints all bundles still in use."""
-        depth = self.depth
-        added = self._bundle(size, {"added"}, lambda row: row["added"].values.to_numpy().reshape(-1, size * depth).T)
-        bundles = {f"bundle_{number}": bundle for number, bundle in enumerate(self._in_use)}
+        """A bundle from a table ``key, vector`` with one row per key. Combinations still in use are stored with it."""
+        depth, by_slice = self.depth, self._by_slice(vectors.toDF("key", "vector"), in_key_order().alias("added"))
+        added = self._bundle(
+            size, {"added": by_slice}, lambda row: row["added"].values.to_numpy().reshape(-1, size * depth).T
+        )
+        bundles = {next(self._names): bundle for bundle in self._unstored}
         recipes = [bundle.values for bundle in bundles.values()]
-        schema = StructType([*self._table.schema[:2], *(StructField(name, BinaryType()) for name in bundles)])
+        schema = StructType([self._keys.schema["slice"], *(StructField(name, BinaryType()) for name in bundles)])
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 packed = ([values(row).tobytes() for row in batch.to_struct_array()] for values in recipes)
-                yield pa.record_batch([batch["slice"], batch["keys"], *packed], schema.names)
+                yield pa.record_batch([batch["slice"], *packed], schema.names)
 
-        by_slice = vectors.toDF("key", "vector").groupBy(self._slice).agg(in_key_order().alias("added"))
-        self._table = checkpoint(self._table.join(by_slice.hint("merge"), "slice").mapInArrow(store, schema))
+        table = self._arranged(self._rows_for(list(bundles.values())).mapInArrow(store, schema))
         for name, bundle in bundles.items():
-            bundle.columns, bundle.values = frozenset({name}), _stored(name, bundle.size, depth)
+            bundle.columns, bundle.values = {name: table}, _stored(name, bundle.size, depth)
+        self._unstored.clear()
         return added
 
     def frame(self, bundle: TableBundle) -> DataFrame:
@@ -108,22 +115,36 @@ class TableSpace:
 
         return self._sum(own_share, [vector], shape)
 
-    def _bundle(self, size: int, columns: set[str], values: Callable[[pa.StructScalar], np.ndarray]) -> TableBundle:
-        bundle = TableBundle(size, frozenset(columns), values)
-        self._in_use.add(bundle)
+    def _bundle(
+        self, size: int, columns: Mapping[str, DataFrame], values: Callable[[pa.StructScalar], np.ndarray]
+    ) -> TableBundle:
+        bundle = TableBundle(size, columns, values)
+        self._unstored.add(bundle)
         return bundle
 
+    def _by_slice(self, rows: DataFrame, aggregate: Column) -> DataFrame:
+        return rows.select("*", self._slice).repartition(self._n_partitions, "slice").groupBy("slice").agg(aggregate)
+
+    def _arranged(self, table: DataFrame) -> DataFrame:
+        """A checkpoint remembers its partitioning and order only if its plan is fixed ahead."""
+        with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return checkpoint(table.repartition(self._n_partitions, "slice").sortWithinPartitions("slice"))
+
     def _rows_for(self, bundles: Sequence[TableBundle]) -> DataFrame:
-        return self._table.select("keys", *sorted(_columns(bundles)))
+        columns, rows = _columns(bundles), self._keys
+        for table in dict.fromkeys(columns.values()):
+            rows = rows.join(table.hint("merge"), "slice", "left")
+        return rows.select("slice", "keys", *columns)
 
     def _sum(
         self, of_row: Callable[[pa.StructScalar], np.ndarray], bundles: Sequence[TableBundle], shape: tuple[int, int]
     ) -> np.ndarray:
-        return sum_matrices(self._rows_for(bundles), lambda batch: sum(map(of_row, batch.to_struct_array())), shape)
+        rows = self._rows_for(bundles)
+        return sum_matrices(rows, self._n_partitions, lambda batch: sum(map(of_row, batch.to_struct_array())), shape)
 
 
-def _columns(bundles: Sequence[TableBundle]) -> set[str]:
-    return {column for bundle in bundles for column in bundle.columns}
+def _columns(bundles: Sequence[TableBundle]) -> dict[str, DataFrame]:
+    return {column: table for bundle in bundles for column, table in bundle.columns.items()}
 
 
 def _stacked(bundles: Sequence[TableBundle]) -> Callable[[pa.StructScalar], np.ndarray]:

@@ -1,7 +1,7 @@
 """The category classifier: TF-IDF features and logistic regression."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -12,28 +12,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from reviewloom.functions.binding import computed_once
-from reviewloom.functions.payloads import request_texts
+from reviewloom.functions.payloads import request_texts, response_body
+from reviewloom.functions.vectors import argmax
 from reviewloom.linalg.blocks import BLOCK_SCHEMA, SparseBlock
-from reviewloom.linalg.softmax import INTERCEPT, fit_softmax, softmax
+from reviewloom.linalg.softmax import INTERCEPT, SoftmaxFit, fit_softmax, softmax
 from reviewloom.operators.ordering import with_position
 from reviewloom.operators.term_lookup import TermLookup, unit_weights
 from reviewloom.operators.terms import fit_idf, with_tokens
 from reviewloom.runtime.arrow import to_lists, to_matrix
-from reviewloom.runtime.session import checkpoint
+from reviewloom.runtime.session import cached, checkpoint
 from reviewloom.runtime.sizing import collect_at_most
 from reviewloom.sources.tables import union_tables
 
 MAX_ITERATIONS = 3000
 MAX_LABELS = 10_000
+TERMS_SCHEMA = "term string, idf double, weights array<double>"
+SCORES_SCHEMA = "cat1 string, prediction string, probabilities array<double>"
+
+
+@dataclass(frozen=True)
+class FitRecord:
+    """How a classifier was fitted. It has ``converged`` unless ``max_iter`` ended the fit."""
+
+    family: str
+    c: float
+    max_iter: int
+    n_rows: int
+    n_terms: int
+    n_labels: int
+    n_iterations: int
+    converged: bool
+    objective: float
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """``terms`` has ``term, idf, weights``, with one weight per label; labels are sorted."""
+    """``terms`` has ``term, idf, weights``, with one weight per label; labels are sorted.
+
+    A model that has just been fitted on some rows has the ``record`` of that, and may have ``training_scores``.
+    """
 
     terms: DataFrame
     labels: tuple[str, ...]
     intercepts: tuple[float, ...]
+    record: FitRecord | None = None
+    training_scores: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, terms: DataFrame, classes: DataFrame) -> "Classifier":
@@ -52,6 +75,10 @@ class Classifier:
         classes = {"label": pa.array(self.labels, pa.string()), "intercept": pa.array(self.intercepts, pa.float64())}
         return {"terms": self.terms, "classes": self.terms.sparkSession.createDataFrame(pa.table(classes))}
 
+    def fit_notes(self) -> dict:
+        """The record of the fit as it is stored."""
+        return asdict(self.record) if self.record else {}
+
     def coefficients(self) -> DataFrame:
         """``label, term, idf, weight, intercept``: one row per label and term."""
         weights = self.terms.select("term", "idf", F.posexplode("weights").alias("i", "weight"))
@@ -70,27 +97,29 @@ def labelled_texts(reviews: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    reviews: DataFrame, stop_words: Collection[str], c: float = 1.0, max_iterations: int = MAX_ITERATIONS
+    reviews: DataFrame,
+    stop_words: Collection[str],
+    c: float = 1.0,
+    max_iterations: int = MAX_ITERATIONS,
+    score_rows: bool = False,
 ) -> Classifier:
-    """Learn ``cat1`` from ``text``, minimising ``c`` times the summed log loss plus half the squared weights."""
-    return fit_classifiers(reviews, stop_words, [c], max_iterations)[0]
+    """Learn ``cat1`` from ``text``, minimising ``c`` times the summed log loss plus half the squared weights.
+
+    With ``score_rows`` the model comes with ``cat1, prediction, probabilities`` for its training rows.
+    """
+    return fit_classifiers(reviews, stop_words, [c], max_iterations, score_rows)[0]
 
 
 def fit_classifiers(
-    reviews: DataFrame, stop_words: Collection[str], cs: Sequence[float], max_iterations: int = MAX_ITERATIONS
+    reviews: DataFrame,
+    stop_words: Collection[str],
+    cs: Sequence[float],
+    max_iterations: int = MAX_ITERATIONS,
+    score_rows: bool = False,
 ) -> list[Classifier]:
-    """One classifier per penalty setting, all from one vocabulary and one cached feature matrix."""
+    """One classifier per penalty setting, all from one reading of the texts and one cached feature matrix."""
     if min(cs) <= 0:
         raise ValueError(f"c must be positive, not {min(cs)}")
-    examples = labelled_texts(reviews).select("cat1", "text")
-    sizes = dict(collect_at_most(examples.groupBy("cat1").count(), MAX_LABELS, "labels"))
-    labels = tuple(sorted(sizes))
-    if not labels:
-        no_terms = reviews.sparkSession.createDataFrame([], "term string, idf double, weights array<double>")
-        return [Classifier(no_terms, (), ()) for _ in cs]
-    if len(labels) == 2:
-        # Two labels make a binomial model. Its weight w is stored as (-w/2, w/2), which has half the penalty.
-        cs = [c / 2 for c in cs]
 
     def to_block(batch: pa.RecordBatch, terms: pa.Table) -> pa.RecordBatch:
         rows, term_rows, weights = unit_weights(batch["tokens"], terms)
@@ -102,17 +131,32 @@ def fit_classifiers(
             targets=pc.index_in(batch["cat1"], pa.array(labels)),
         )
 
-    counted = fit_idf(examples, stop_words, sum(sizes.values()))
-    vocabulary = with_position(counted, [F.desc("n_docs"), "term"], "key", first=INTERCEPT + 1).drop("n_docs")
-    blocks = TermLookup(vocabulary).map(with_tokens(examples), to_block, BLOCK_SCHEMA)
-    fits = fit_softmax(blocks, vocabulary.count() + 1, len(labels), cs, max_iterations)
-    return [_assemble(vocabulary, weights, labels) for weights in fits]
+    with cached(with_tokens(labelled_texts(reviews).select("cat1", "text"))) as examples:
+        sizes = dict(collect_at_most(examples.groupBy("cat1").count(), MAX_LABELS, "labels"))
+        labels, n_rows = tuple(sorted(sizes)), sum(sizes.values())
+        if not labels:
+            terms, scores = (reviews.sparkSession.createDataFrame([], ddl) for ddl in (TERMS_SCHEMA, SCORES_SCHEMA))
+            return [Classifier(terms, (), (), training_scores=scores) for _ in cs]
+        counted = fit_idf(examples, stop_words, F.lit(float(n_rows)))
+        vocabulary = with_position(counted, [F.desc("n_docs"), "term"], "key", first=INTERCEPT + 1).drop("n_docs")
+        blocks, n_terms = TermLookup(vocabulary).map(examples, to_block, BLOCK_SCHEMA), vocabulary.count()
+        # A binomial model's weight w is stored as (-w/2, w/2). That halves its penalty, so the loss is halved too.
+        family, scale = ("binomial", 0.5) if len(labels) == 2 else ("multinomial", 1.0)
+        fits = fit_softmax(blocks, n_terms + 1, len(labels), [c * scale for c in cs], max_iterations, score_rows)
+
+    def record(c: float, fit: SoftmaxFit) -> FitRecord:
+        outcome = fit.n_iterations, fit.converged, fit.objective / scale
+        return FitRecord(family, float(c), max_iterations, n_rows, n_terms, len(labels), *outcome)
+
+    return [_assemble(vocabulary, fit, labels, record(c, fit)) for c, fit in zip(cs, fits)]
 
 
-def _assemble(vocabulary: DataFrame, weights: DataFrame, labels: tuple[str, ...]) -> Classifier:
-    intercepts = weights.where(F.col("key") == INTERCEPT).collect()[0].vector
-    terms = vocabulary.join(weights, "key").select("term", "idf", F.col("vector").alias("weights"))
-    return Classifier(checkpoint(terms), labels, tuple(intercepts))
+def _assemble(vocabulary: DataFrame, fit: SoftmaxFit, labels: tuple[str, ...], record: FitRecord) -> Classifier:
+    intercepts = fit.weights.where(F.col("key") == INTERCEPT).collect()[0].vector
+    terms = vocabulary.join(fit.weights, "key").select("term", "idf", F.col("vector").alias("weights"))
+    truth, guess = (label_array(labels)[i.cast("int")] for i in (F.col("target"), argmax(F.col("probabilities"))))
+    scores = fit.fitted and fit.fitted.select(truth.alias("cat1"), guess.alias("prediction"), "probabilities")
+    return Classifier(checkpoint(terms), labels, tuple(intercepts), record, scores)
 
 
 def predict_category(texts: DataFrame, model: Classifier) -> DataFrame:
@@ -177,3 +221,20 @@ def answer_text_requests(parsed: DataFrame, model: Classifier) -> DataFrame:
     texts = parsed.select("request_id", F.posexplode("texts").alias("text_no", "text"))
     scored = predict_category(texts, model)
     return scored.select("request_id", "text_no", F.col("prediction").alias("label"), "probability")
+
+
+def text_responses(parsed: DataFrame, answers: DataFrame) -> DataFrame:
+    """``request_id, status, predictions, body`` for each request, from its rows of :func:`answer_text_requests`.
+
+    A request without texts gets an empty list. An invalid one gets null predictions and no body.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("text_no", "label")))["label"]
+    labels = answers.groupBy("request_id").agg(in_order.alias("labels"))
+    requests = parsed.select("request_id", F.isnotnull("texts").alias("is_valid")).join(labels, "request_id", "left")
+    is_valid, predictions = F.col("is_valid"), F.coalesce("labels", F.array())
+    return requests.select(
+        "request_id",
+        F.when(is_valid, "ok").otherwise("invalid").alias("status"),
+        F.when(is_valid, predictions).alias("predictions"),
+        F.when(is_valid, response_body(predictions)).alias("body"),
+    )

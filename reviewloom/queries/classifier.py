@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewloom.operators import classifier, classifier_audit
 from reviewloom.operators.classifier import Classifier
@@ -13,10 +14,17 @@ from reviewloom.runtime.sizing import collect_at_most
 from reviewloom.sources.model_store import CLASSIFIER, MAX_VERSIONS, Lineage, ModelStore, StoredModel
 from reviewloom.sources.tables import read_stop_words, read_table
 
+FIT_RECORD_SCHEMA = (
+    "family string, c double, max_iter int, n_rows bigint, n_terms bigint, n_labels bigint, "
+    "n_iterations int, converged boolean, objective double"
+)
 
-def _store(spark: SparkSession, store_folder: str | None, tables: dict[str, DataFrame]) -> StoredModel:
-    store = ModelStore(spark, store_folder or new_work_folder(spark, "models"))
-    return store.save(CLASSIFIER, Lineage(run_id=uuid.uuid4().hex), tables)
+
+def _store(spark: SparkSession, store_folder: str | None, model: Classifier, **metrics: DataFrame) -> StoredModel:
+    """Save the model under a new run id, and load it again by that id."""
+    store, run_id = ModelStore(spark, store_folder or new_work_folder(spark, "models")), uuid.uuid4().hex
+    store.save(CLASSIFIER, Lineage(run_id), model.tables() | metrics, fit=model.fit_notes())
+    return store.load(CLASSIFIER, run_id)
 
 
 def _label(reviews: DataFrame, model: Classifier) -> DataFrame:
@@ -27,17 +35,27 @@ def fit_logistic(spark: SparkSession, data_dir: str, store_folder: str | None =
     """Fit the classifier on the labelled reviews, store it, and label all texts with the stored copy."""
     reviews = review_texts(spark, data_dir)
     model = classifier.fit_classifier(reviews, read_stop_words(spark, data_dir))
-    stored = _store(spark, store_folder, model.tables())
+    stored = _store(spark, store_folder, model)
     return _label(reviews, Classifier.from_tables(**stored.tables)).drop("probabilities")
 
 
+def record_classifier_fit(spark: SparkSession, data_dir: str, store_folder: str | None = None) -> DataFrame:
+    """Fit and store the classifier, and return the stored record of the fit; none with fewer than two labels."""
+    model = classifier.fit_classifier(review_texts(spark, data_dir), read_stop_words(spark, data_dir), score_rows=True)
+    metrics = classifier_audit.classification_metrics(model.training_scores, model.labels)
+    stored = _store(spark, store_folder, model, metrics=metrics)
+    fields = StructType.fromDDL(FIT_RECORD_SCHEMA)
+    record = (F.lit(stored.fit.get(field.name)).cast(field.dataType).alias(field.name) for field in fields)
+    return stored.tables["metrics"].select(*record, "log_loss", "accuracy").where(F.col("n_labels") >= 2)
+
+
 def classifier_holdout(spark: SparkSession, data_dir: str, store_folder: str | None = None) -> DataFrame:
     """Fit on four fifths of the labelled reviews and label the rest; the test metrics are stored with the model."""
     training, test = classifier_audit.split_holdout(review_texts(spark, data_dir))
     model = classifier.fit_classifier(training, read_stop_words(spark, data_dir))
     scored = checkpoint(_label(test, model))
     metrics = classifier_audit.classification_metrics(scored, model.labels)
-    _store(spark, store_folder, {**model.tables(), "test_metrics": metrics})
+    _store(spark, store_folder, model, test_metrics=metrics)
     return scored.drop("probabilities")
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
@@ -20,6 +21,7 @@ RECOMMENDER = "recommender"
 SERVED_TABLES = {CLASSIFIER: ("terms", "classes"), RECOMMENDER: ("lists",)}
 MANIFEST = "manifest.json"
 MAX_VERSIONS = 100_000
+MAX_RIVAL_RUNS = 100
 
 
 class UnknownRunError(LookupError):
@@ -45,12 +47,13 @@ class Lineage:
 
 @dataclass(frozen=True)
 class StoredModel:
-    """One registered version of a model."""
+    """One registered version of a model. ``fit`` says how it was fitted: its parameters, and how the solver fared."""
 
     name: str
     version_id: int
     lineage: Lineage
     tables: Mapping[str, DataFrame] = field(compare=False)
+    fit: Mapping[str, object] = field(default_factory=dict, compare=False)
 
     def tags(self, *names: str) -> list[Column]:
         """The named lineage tags, or the ``version_id``, as constant columns."""
@@ -67,15 +70,20 @@ class Registry(Protocol):
 
 
 def write_model(spark: SparkSession, path: str, model: StoredModel, **notes: str) -> None:
-    """Write a model's tables to ``path``, with a manifest of its tags, its schemas and the ``notes``."""
+    """Write a model's tables to ``path``, with a manifest of its tags, its fit, its schemas and the ``notes``."""
+    folders.write_tables(spark, path, model.tables)
+    _write_manifest(spark, path, model, **notes)
+
+
+def _write_manifest(spark: SparkSession, path: str, model: StoredModel, **notes: str) -> None:
     manifest = {
         "model_name": model.name,
         "version_id": model.version_id,
         **asdict(model.lineage),
         **notes,
+        "fit": dict(model.fit),
         "tables": {name: table.schema.toDDL() for name, table in model.tables.items()},
     }
-    folders.write_tables(spark, path, model.tables)
     folders.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
 
@@ -83,7 +91,8 @@ def read_model(spark: SparkSession, path: str) -> StoredModel:
     """The model that :func:`write_model` wrote to ``path``."""
     manifest = folders.read_json(spark, f"{path}/{MANIFEST}")
     tables = {name: folders.read_parts(spark, [f"{path}/{name}"], ddl) for name, ddl in manifest["tables"].items()}
-    return StoredModel(manifest["model_name"], manifest["version_id"], Lineage.from_record(manifest), tables)
+    lineage = Lineage.from_record(manifest)
+    return StoredModel(manifest["model_name"], manifest["version_id"], lineage, tables, manifest.get("fit", {}))
 
 
 @dataclass(frozen=True)
@@ -94,22 +103,29 @@ class ModelStore:
     folder: str
 
     def save(
-        self, model_name: str, lineage: Lineage, tables: Mapping[str, DataFrame], version_id: int | None = None
+        self,
+        model_name: str,
+        lineage: Lineage,
+        tables: Mapping[str, DataFrame],
+        version_id: int | None = None,
+        fit: Mapping[str, object] | None = None,
     ) -> StoredModel:
-        """Register a model, by default as the next version of its name.
+        """Register a model, by default as the next version of its name; no two runs get the same one.
 
         It appears all at once, replaces as a whole what the run saved before, and touches no other run.
         """
         run_folder = self._run_folder(model_name, lineage.run_id)
-        if version_id is None:
-            of_all_runs = folders.folder_numbers(self.spark, run_folder.rpartition("/")[0], "version_id", depth=1)
-            version_id = max(of_all_runs, default=0) + 1
-        elif any(saved >= version_id for saved in folders.folder_numbers(self.spark, run_folder, "version_id")):
+        saved = folders.folder_numbers(self.spark, run_folder, "version_id")
+        if version_id is not None and saved and saved[-1] >= version_id:
             raise ValueError(f"run {lineage.run_id!r} already has version {version_id} or a later one")
+        draft = folders.new_draft(self.spark, run_folder)
+        folders.write_tables(self.spark, draft, tables)
+        if version_id is None:
+            version_id = self._claim_version(run_folder.rpartition("/")[0], lineage)
+        model = StoredModel(model_name, version_id, lineage, tables, fit or {})
+        _write_manifest(self.spark, draft, model, registered_at=datetime.now(UTC).isoformat())
         path = f"{run_folder}/version_id={version_id}"
-        with folders.committed(self.spark, path) as draft:
-            model = StoredModel(model_name, version_id, lineage, tables)
-            write_model(self.spark, draft, model, registered_at=datetime.now(UTC).isoformat())
+        folders.commit(self.spark, draft, path)
         return read_model(self.spark, path)
 
     def find(self, model_name: str, run_id: str) -> StoredModel | None:
@@ -131,6 +147,18 @@ class ModelStore:
         manifests = [f"{folders.escape_pattern(self.folder)}/*/*/version_id=*/{MANIFEST}"] if saved else []
         return self.spark.read.schema(SCHEMAS["model_versions"]).json(manifests)
 
+    def _claim_version(self, model_folder: str, lineage: Lineage) -> int:
+        """Take the next free number by committing a folder of that name, which only one run can do."""
+        claims = f"{model_folder}/_claims"
+        taken = folders.folder_numbers(self.spark, model_folder, "version_id", depth=1)
+        first_free = max(taken + folders.folder_numbers(self.spark, claims, "number"), default=0) + 1
+        for number in range(first_free, first_free + MAX_RIVAL_RUNS):
+            with suppress(FileExistsError):
+                with folders.committed(self.spark, f"{claims}/number={number}") as draft:
+                    folders.write_json(self.spark, f"{draft}/claimant.json", asdict(lineage))
+                return number
+        raise FileExistsError(f"could not claim a version number in {claims}")
+
     def _run_folder(self, model_name: str, run_id: str) -> str:
         return f"{self.folder}/{quote(model_name, safe='')}/run_id={quote(run_id, safe='')}"
 

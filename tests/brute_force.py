@@ -15,10 +15,10 @@ class DenseSvd:
         self.users, self.products = (sorted({cell[side] for cell in cells}) for side in (0, 1))
         self.matrix = self.rows_for(self.products, cells)
         left, values, right = np.linalg.svd(self.matrix, full_matrices=False)
-        rank = min(rank, np.count_nonzero(values > 1e-9 * values[0]))
+        rank = min(rank, np.count_nonzero(values > 1e-13 * values[0]))
         signs = np.sign(left[np.abs(left).round(10).argmax(axis=0), np.arange(len(values))])[:rank]
         self.values, self.user_vectors = values[:rank], right[:rank].T * signs
-        self.factors = dict(zip(self.products, self.matrix @ self.user_vectors))
+        self.factors = dict(zip(self.products, left[:, :rank] * signs * self.values))
 
     def rows_for(self, products: Sequence, cells: Iterable[tuple]) -> np.ndarray:
         ratings = {(user, product): rating for user, product, rating in cells}

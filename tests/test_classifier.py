@@ -7,14 +7,17 @@ import pytest
 from pyspark.errors import PythonException
 
 from reviewloom.linalg import blocks, softmax
+from reviewloom.linalg.lbfgs import minimize
+from reviewloom.linalg.spaces import ArraySpace, NotConvergedError
 from reviewloom.operators import term_lookup
 from reviewloom.operators.classifier import Classifier, fit_classifier, predict_category
-from reviewloom.operators.classifier_audit import classification_metrics, pairwise_roc_auc
+from reviewloom.operators.classifier_audit import classification_metrics, pairwise_roc_auc, tune_penalty
 from reviewloom.operators.terms import tfidf
 from reviewloom.queries import classifier
 from reviewloom.runtime.session import session_settings
-from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
+from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING, SOLVER_BUDGET_SETTING
 from reviewloom.sources.model_store import ModelStore
+from reviewloom.sources.tables import read_stop_words
 from tests.brute_force import DenseClassifier, assert_near_optimal
 from tests.helpers import assert_rows, frame, rows_of, run_sql
 
@@ -93,7 +96,55 @@ def test_the_penalty_setting_must_be_positive(spark):
 
 def test_running_out_of_iterations_is_reported(spark):
     with pytest.warns(RuntimeWarning, match="did not converge"):
-        fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, max_iterations=1)
+        model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, max_iterations=1)
+    assert (model.record.n_iterations, model.record.converged) == (1, False)
+
+
+@pytest.mark.parametrize(
+    "evaluate",
+    [lambda x: (math.nan, x), lambda x: (1.0, x * math.nan), lambda x: (math.inf, x), lambda x: (np.sum(x**2), -x)],
+    ids=["no value", "no gradient", "infinite value", "uphill"],
+)
+def test_a_broken_objective_is_never_taken_for_a_minimum(evaluate):
+    with pytest.raises(NotConvergedError):
+        minimize(ArraySpace(), evaluate, np.ones((1, 3)), 100, 1e-8)
+
+
+def test_a_fit_with_values_that_are_not_finite_stores_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(softmax, "_loss_and_gradient", lambda block, weights: (math.nan, weights))
+    with pytest.raises(NotConvergedError, match="not finite"):
+        classifier.record_classifier_fit(spark, odd_dir, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_the_size_check_counts_all_that_the_solver_holds(spark, monkeypatch):
+    def choose_joins(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(blocks.JoinPasses, "over", choose_joins)
+    twenty_weight_vectors = str(20 * 1000 * 4 * 8)
+    with session_settings(spark, {SOLVER_BUDGET_SETTING: twenty_weight_vectors}), pytest.raises(InterruptedError):
+        softmax.fit_softmax(spark.range(0), 1000, 4, [1.0], 10, score_rows=False)
+
+
+@pytest.mark.parametrize(("n_examples", "family"), [(6, "binomial"), (7, "multinomial")])
+def test_the_record_and_training_scores_describe_the_fitted_model(spark, n_examples, family):
+    texts, labels = zip(*EXAMPLES[:n_examples])
+    model = fit_classifier(examples_table(spark, zip(texts, labels)), STOP_WORDS, c=2.0, score_rows=True)
+    optimal, record = DenseClassifier(texts, labels, STOP_WORDS, c=2.0), model.record
+    assert (record.family, record.c, record.n_rows, record.n_terms) == (family, 2.0, n_examples, len(optimal.idf))
+    assert record.converged and record.objective == pytest.approx(optimal.objective(optimal.weights))
+    rescored = predict_category(frame(spark, zip(labels, texts), "cat1 string, text string"), model)
+    assert_rows(model.training_scores, rows_of(rescored.drop("probability")))
+
+
+def test_penalties_are_tuned_on_the_binomial_model_if_there_are_two_labels(spark):
+    training, test = EXAMPLES[:6], [("dog nuts", "pets"), ("cereal", "food")]
+    rows = [(number, *example) for number, example in zip([1, 2, 3, 4, 6, 7, 5, 10], training + test)]
+    for row in tune_penalty(frame(spark, rows, "review_id long, text string, cat1 string"), STOP_WORDS).collect():
+        optimal = DenseClassifier(*zip(*training), STOP_WORDS, row.c)
+        losses = [-math.log(optimal.probabilities([text])[0][label]) for text, label in test]
+        assert row.log_loss == pytest.approx(np.mean(losses), rel=0.002)
 
 
 def test_metrics_are_weighted_by_true_label(spark):
@@ -131,6 +182,20 @@ def test_fitting_stores_the_model_and_labels_every_text(spark, odd_dir, tmp_path
     assert ModelStore(spark, str(tmp_path)).versions().count() == 1
 
 
+def test_the_stored_record_is_that_of_the_optimal_model(spark, odd_dir, tmp_path):
+    _, texts, labels = zip(*OddReviews(odd_dir).labelled)
+    optimal = DenseClassifier(texts, labels, read_stop_words(spark, odd_dir))
+    [record] = classifier.record_classifier_fit(spark, odd_dir, str(tmp_path)).collect()
+    assert record[:6] == ("multinomial", 1.0, 3000, len(texts), len(optimal.idf), len(optimal.labels))
+    assert record.converged and 0 < record.n_iterations < 100
+    assert record.objective == pytest.approx(optimal.objective(optimal.weights))
+    outcomes = list(zip(optimal.probabilities(texts), labels))
+    assert record.log_loss == pytest.approx(np.mean([-math.log(p[label]) for p, label in outcomes]), rel=0.002)
+    assert record.accuracy == pytest.approx(np.mean([max(p, key=p.get) == label for p, label in outcomes]), abs=0.005)
+    store = ModelStore(spark, str(tmp_path))
+    assert store.load("classifier", store.versions().first().run_id).fit["n_iterations"] == record.n_iterations
+
+
 def test_the_holdout_learns_nothing_from_test_rows_and_records_its_accuracy(spark, odd_dir, tmp_path):
     reviews = OddReviews(odd_dir)
     found = sorted(rows_of(classifier.classifier_holdout(spark, odd_dir, str(tmp_path))))
@@ -156,6 +221,7 @@ def test_each_penalty_is_measured_at_its_own_optimum(spark, odd_dir):
 
 def test_no_reviews_give_no_labels(spark, empty_dir):
     assert classifier.fit_logistic(spark, empty_dir).isEmpty()
+    assert classifier.record_classifier_fit(spark, empty_dir).isEmpty()
     assert classifier.classifier_holdout(spark, empty_dir).isEmpty()
     expected = [(no, c, 0, 0, None, None, False) for no, c in enumerate([0.1, 1.0, 10.0], 1)]
     assert_rows(classifier.tune_classifier_penalty(spark, empty_dir), expected)

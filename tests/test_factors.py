@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from reviewloom.linalg import blocks, reduce
+from reviewloom.linalg import blocks, lanczos, reduce, table_space
 from reviewloom.linalg.lanczos import leading_eigenpairs
-from reviewloom.linalg.spaces import ArraySpace
+from reviewloom.linalg.spaces import ArraySpace, NotConvergedError
 from reviewloom.operators.factors import APPROXIMATE, EXACT, factorize, factors_by_component
 from tests.brute_force import DenseSvd, by_component
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, physical_plan, rows_of
 
 CELL_SCHEMA = "user_id int, product_id int, rating double"
 
@@ -35,6 +35,12 @@ def test_factors_match_a_dense_decomposition(spark, any_model_size, monkeypatch)
     assert_rows(factors_by_component(found.factors), by_component(DenseSvd(cells).factors), 1e-8)
 
 
+def test_one_huge_score_leaves_the_other_components_intact(spark, any_model_size):
+    cells = [cell for cell in random_cells(30, 50) if cell[:2] != (3, 5)] + [(3, 5, 1.2e9)]
+    found = factorize(frame(spark, cells, CELL_SCHEMA))
+    assert_rows(factors_by_component(found.factors), by_component(DenseSvd(cells).factors), 1e-6)
+
+
 def test_equal_magnitudes_are_signed_by_the_smallest_id(spark):
     found = factorize(frame(spark, cells_of([[2, 1], [1, 2]]), CELL_SCHEMA))
     assert_rows(found.factors, [(0, [4.5**0.5, 0.5**0.5]), (1, [4.5**0.5, -(0.5**0.5)])])
@@ -57,6 +63,8 @@ SPECTRA = {
     "steep": 10.0 ** -np.arange(0, 250, 0.5),
     "few outliers": np.r_[[1.5] * 10, [1.0] * 50_000],
     "one giant": np.r_[1e8, np.linspace(2, 1, 499)],
+    "one colossus": np.r_[1e24, np.linspace(2, 1, 499)],
+    "several giants": np.r_[1e18, 1e18, 1e13, 1e6, np.linspace(2, 1, 496)],
 }
 
 
@@ -69,7 +77,38 @@ def test_the_eigensolver_handles_hard_spectra(name, tolerance, allowed):
     assert values == pytest.approx(spectrum[:10], rel=allowed)
 
 
+def singular_values_of(matrix: np.ndarray) -> np.ndarray:
+    start = np.random.default_rng(0).standard_normal((16, len(matrix)))
+    return np.sqrt(leading_eigenpairs(ArraySpace(), lambda vectors: vectors @ matrix @ matrix.T, start, 10, EXACT)[0])
+
+
+@pytest.mark.parametrize(
+    "values", [[5.0], [9.0, 9.0, 0.1], [1e9, 3.0, 2.0], [1e9, *np.linspace(50, 40, 60)], 0.1 ** np.arange(9)]
+)
+def test_dense_components_of_any_size_are_found_and_none_is_invented(values):
+    rng = np.random.default_rng(1)
+    left, right = (np.linalg.qr(rng.standard_normal((n, len(values))))[0] for n in (200, 300))
+    assert singular_values_of(left * values @ right.T) == pytest.approx(values[:10], rel=1e-6)
+
+
+def test_running_out_of_passes_is_an_error(monkeypatch):
+    monkeypatch.setattr(lanczos, "MAX_PASSES", 5)
+    with pytest.raises(NotConvergedError, match="5 passes"):
+        singular_values_of(np.diag(SPECTRA["flat"]))
+
+
+def test_a_joined_pass_writes_only_its_new_vectors_and_reads_without_a_shuffle(spark, huge_models, monkeypatch):
+    keys = spark.range(40).toDF("key")
+    space, written, checkpoint = table_space.TableSpace(keys, 40), [], table_space.checkpoint
+    monkeypatch.setattr(table_space, "checkpoint", lambda table: written.append(table.columns) or checkpoint(table))
+    bundles = [space.attach(keys.selectExpr("key", f"array(double(key + {n}))"), 1) for n in range(3)]
+    assert [len(columns) - 1 for columns in written] == [1, 1, 1]
+    total = space.frame(space.combine(bundles, np.ones((1, 3))))
+    assert_rows(total, [(key, [3.0 * key + 3]) for key in range(40)])
+    assert "Exchange" not in physical_plan(total)
+
+
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduce, "MAX_FAN_IN", 3)
-    total = reduce.sum_matrices(spark.range(0, 100, 1, 11), lambda batch: np.full((1, 2), len(batch)), (1, 2))
+    total = reduce.sum_matrices(spark.range(0, 100, 1, 11), 11, lambda batch: np.full((1, 2), len(batch)), (1, 2))
     assert total.tolist() == [[100, 100]]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reviewloom.runtime.session import map_concurrently
 from reviewloom.sources import folders
 from reviewloom.sources.model_store import RECOMMENDER, Lineage, ModelStore, TableRegistry, UnknownRunError
 from reviewloom.sources.serving import ServingArea
@@ -43,6 +44,11 @@ def test_saving_a_run_again_replaces_only_that_run(spark, store):
         store.save(RECOMMENDER, Lineage("other"), lists(spark, "E"), version_id=1)
 
 
+def test_concurrent_runs_get_versions_of_their_own(spark, store):
+    saved = map_concurrently(spark, lambda run: store.save(RECOMMENDER, Lineage(run), lists(spark, run)), "abcdefgh")
+    assert sorted(model.version_id for model in saved) == list(range(1, 9))
+
+
 def test_a_stopped_save_registers_nothing(spark, store):
     with pytest.raises(PySparkException, match="stopped"):
         store.save(RECOMMENDER, Lineage("run"), failing_lists(spark))

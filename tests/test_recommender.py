@@ -1,9 +1,13 @@
 """The reports that fit the recommender, against a dense decomposition of the same ratings."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from reviewloom.operators import neighbours, recommender
 from reviewloom.operators.recommender import recommend
 from reviewloom.queries import factors
 from reviewloom.queries.ratings_sql import RATING, RATING_STEPS
@@ -56,6 +60,30 @@ def test_approximate_neighbours_of_a_small_catalogue_are_exact(spark):
     assert_rows(factors.top_k_neighbours_approximate(spark, data_dir), expected, 1e-7)
 
 
+def test_approximate_neighbours_of_a_divided_catalogue_reach_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CALIBRATION_PRODUCTS", 150)
+    monkeypatch.setattr(recommender, "top_k_neighbours", partial(neighbours.top_k_neighbours, cell_size=12))
+    exact = dense_svd(sample_dir("sf0.01")).factors
+    found = rows_of(factors.top_k_neighbours_approximate(spark, sample_dir("sf0.01")))
+    expected, known = {(row[0], row[2]) for row in brute_force.neighbours(exact)}, brute_force.correlations(exact)
+    assert len(found) == len(expected)
+    assert 0.9 <= len({(row[0], row[2]) for row in found} & expected) / len(expected) < 1
+    assert [row[3] for row in found] == pytest.approx([known[row[0]][row[2]] for row in found], abs=1e-7)
+
+
+@pytest.mark.parametrize("score", ["1000000", "10000000", "1200000000"])
+def test_one_absurd_score_does_not_empty_the_recommender(spark, tmp_path, score):
+    spoiled = f"""
+        WITH {RATING_STEPS}
+        SELECT * REPLACE (if(review_id = (SELECT min(review_id) FROM supported), '{score}', score) AS score)
+        FROM reviews"""
+    pq.write_table(run_sql(sample_dir("sf0.01"), spoiled), tmp_path / "reviews.parquet")
+    svd = dense_svd(str(tmp_path))
+    assert svd.values[0] > 1000 * svd.values[9]
+    assert_rows(factors.item_factors(spark, str(tmp_path)), by_component(svd.factors), 1e-6)
+    assert factors.top_k_neighbours(spark, str(tmp_path)).count() == 9 * len(svd.products)
+
+
 def test_correlations_of_the_stored_lists(spark, odd_dir):
     known = brute_force.correlations(dense_svd(odd_dir).factors)
     pairs = rows_of(run_sql(odd_dir, f"WITH {LIST_STEPS} SELECT * FROM list_entries"))
