@@ -34,6 +34,13 @@ def parse_whole_values(records: DataFrame) -> DataFrame:
     return parse_reviews(records, truncate_values=False).withColumn("would_be_cut", is_cut)
 
 
+def parse_all_records(records: DataFrame) -> DataFrame:
+    """Replace ``record_text`` with ``n_lines, malformed`` and the six fields, which are null if it is malformed."""
+    judged, is_sound = _with_lines(records).withColumns(_findings()), F.col("reason").isNull()
+    fields = (F.when(is_sound, value).alias(name) for name, value in _fields(truncate_values=True).items())
+    return judged.select(*records.drop("record_text").columns, "n_lines", (~is_sound).alias("malformed"), *fields)
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """Exactly the records that :func:`parse_reviews` skips, unchanged, with ``n_lines, reason, bad_line``."""
     return _with_lines(records).withColumns(_findings()).where(F.col("reason").isNotNull()).drop(LINES)

@@ -1,20 +1,22 @@
 """Reading raw review and taxonomy files, plain or gzipped."""
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.records import unix_line_ends
 from reviewloom.runtime.session import checkpoint
+from reviewloom.runtime.sizing import split_bytes
 from reviewloom.sources import folders
-from reviewloom.sources.tables import union_tables
-from reviewloom.sources.task_files import ARCHIVE_SUFFIX, map_files, open_unpacked
+from reviewloom.sources.record_splits import Split, plan_splits, read_records
+from reviewloom.sources.task_files import ARCHIVE_SUFFIX, map_files, open_unpacked, produce_in_tasks
 
 TAXONOMY_ENCODING = "ISO-8859-1"
-LINE_ENDS = ("\n", "\r\n")
-PEEK_BYTES = 64 * 2**10
+PEEKS_PER_TASK = 256
 
 Paths = str | Sequence[str]
 
@@ -28,49 +30,51 @@ def source_file_name() -> Column:
     return F.when(quoted.contains("%"), unquoted).otherwise(stem).alias("file_name")
 
 
-def _read_text(spark: SparkSession, paths: Paths, separator: str) -> DataFrame:
-    patterns = [folders.escape_pattern(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    return spark.read.text(patterns, lineSep=separator, recursiveFileLookup=True)
+def _patterns(paths: Paths) -> list[str]:
+    return [folders.escape_pattern(path) for path in ([paths] if isinstance(paths, str) else paths)]
+
+
+def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(_patterns(paths), lineSep="\n", recursiveFileLookup=True)
+
+
+def _by_byte_order_mark(spark: SparkSession, paths: Paths) -> tuple[list[str], list[str]]:
+    """The files without and with the three bytes that Spark's text source drops from the start of a file."""
+
+    def first_bytes(path: str) -> str:
+        with open_unpacked(path) as stream:
+            return stream.read(len(codecs.BOM_UTF8)).hex()
+
+    files, plain, marked = list(map(unquote, _read_lines(spark, paths).inputFiles())), [], []
+    for file, start in map_files(spark, files, first_bytes, PEEKS_PER_TASK).items():
+        (marked if start == codecs.BOM_UTF8.hex() else plain).append(file)
+    return plain, marked
 
 
 def read_text_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name, line_bytes``: the lines of text files or folders of them, undecoded and without their LF."""
-    lines = _read_text(spark, paths, "\n")
-    return lines.select(source_file_name(), F.col("value").cast("binary").alias("line_bytes"))
+    plain, marked = _by_byte_order_mark(spark, paths)
+    lines = _read_lines(spark, plain).select(source_file_name(), F.col("value").cast("binary").alias("line_bytes"))
+    return lines.union(_restore_mark(_numbered_lines(spark, marked)).drop("line_no")) if marked else lines
 
 
-def read_raw_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name, record_text``: the pieces between the empty lines of review files, as they were written.
+def read_raw_records(spark: SparkSession, paths: Paths, lone_cr_ends_line: bool = False) -> DataFrame:
+    """``file_name, record_text``: the runs of non-empty lines in review files, as they were written.
 
-    Files are sorted by their line ends first. Each kind is then read with its own record separator, so
-    Spark splits large files between records and needs no shuffle to put records together.
+    LF and CRLF end lines anywhere, in any mix. With ``lone_cr_ends_line`` so does a lone CR, and all three become LF.
     """
-    files = [unquote(file) for file in _read_text(spark, paths, "\n").inputFiles()]
-    line_end_of = map_files(spark, files, _find_line_end)
-    return union_tables(
-        *(_read_records(spark, [file for file in files if line_end_of[file] == end], end) for end in LINE_ENDS)
-    )
-
-
-def _find_line_end(path: str) -> str:
-    """The line end of a file's first empty line, or of any line if none is empty."""
-    line_end, tail = "\n", b""
-    with open_unpacked(path) as stream:
-        while chunk := stream.read(PEEK_BYTES):
-            seen = tail + chunk
-            found = [(seen.index(2 * end.encode()), end) for end in LINE_ENDS if 2 * end.encode() in seen]
-            if found:
-                return min(found)[1]
-            line_end, tail = "\r\n" if b"\r\n" in seen else line_end, seen[-3:]
-    return line_end
 
+    def read(splits: list[Split]) -> Iterator[pa.RecordBatch]:
+        for split in splits:
+            name = split.path.rpartition("/")[2].removesuffix(ARCHIVE_SUFFIX)
+            for records in filter(None, read_records(split, lone_cr_ends_line)):
+                yield pa.record_batch({"file_name": pa.repeat(name, len(records)), "record_text": records})
 
-def _read_records(spark: SparkSession, files: list[str], line_end: str) -> DataFrame:
-    piece = F.col("value")
-    padded = piece.startswith(line_end) | piece.endswith(line_end)
-    record = F.when(padded, F.regexp_replace(piece, rf"\A{line_end}|{line_end}\z", "")).otherwise(piece)
-    pieces = _read_text(spark, files, 2 * line_end).where(~piece.isin("", line_end))
-    return pieces.select(source_file_name(), record.alias("record_text"))
+    files = spark.read.load(_patterns(paths), format="binaryFile", recursiveFileLookup=True)
+    sizes = files.select("path", "length").collect()
+    tasks = plan_splits(sizes, split_bytes(spark, sum(size for _, size in sizes)))
+    records = produce_in_tasks(spark, tasks, read, "file_name string, record_text binary")
+    return records.withColumn("record_text", F.col("record_text").cast("string"))
 
 
 def read_review_records(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -89,25 +93,41 @@ def read_taxonomy_lines(
 ) -> DataFrame:
     """``file_name, line_no, line_text``: every line of the taxonomy files with its position, from 1.
 
+    ``full_paths`` names files by their paths, which is needed where several folders hold files of one name.
+    """
+    plain, marked = _by_byte_order_mark(spark, paths)
+    lines = _numbered_lines(spark, plain, full_paths)
+    if marked:
+        lines = lines.union(_restore_mark(_numbered_lines(spark, marked, full_paths)))
+    return decode_lines(lines, encoding)
+
+
+def _numbered_lines(spark: SparkSession, paths: Paths, full_paths: bool = False) -> DataFrame:
+    """``file_name, line_no, line_bytes``.
+
     Lines are numbered within each split of a file and then shifted by the sizes of the splits before it, so
     no file passes through a single task. The checkpoint pins the numbers that the scan handed out.
-    ``full_paths`` names files by their paths, which is needed where several folders hold files of one name.
     """
+    path = F.col("_metadata.file_path")
     scanned = checkpoint(
-        _read_text(spark, paths, "\n").select(
-            F.col("_metadata.file_path").alias("file_name") if full_paths else source_file_name(),
+        _read_lines(spark, paths).select(
+            path.alias("file_name") if full_paths else source_file_name(),
+            F.xxhash64(path).alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").cast("binary").alias("line_bytes"),
         )
     )
-    splits = scanned.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
-    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    numbered = scanned.join(shifts, ["file_name", "split"]).select(
-        "file_name", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line_bytes"
-    )
-    return decode_lines(numbered, encoding)
+    splits = scanned.groupBy("file", "split").agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
+    last_line_no = F.sum("n").over(Window.partitionBy("file").orderBy("split"))
+    shifts = splits.select("file", "split", (last_line_no - F.col("last_id")).alias("shift"))
+    line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
+    return scanned.join(shifts, ["file", "split"]).select("file_name", line_no, "line_bytes")
+
+
+def _restore_mark(lines: DataFrame) -> DataFrame:
+    mark = F.when(F.col("line_no") == 1, F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b""))
+    return lines.withColumn("line_bytes", F.concat(mark, "line_bytes"))
 
 
 def file_line_totals(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Byte-level access to files from inside tasks, for the two things that Spark's readers cannot do:
-copying an archive's content unchanged, and finding out which line ends a file uses."""
+"""Byte-level access to files from inside tasks, for what Spark's readers cannot do: copying an archive's content
+unchanged, seeing a byte-order mark, and cutting a file at empty lines whose line ends vary."""
 
 import gzip
+import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE_SUFFIX = ".gz"
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -24,20 +25,38 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def open_unpacked(path: str) -> Iterator[BinaryIO]:
-    """A file's content as a stream of bytes, unpacked on the fly if the file is a gzip archive."""
+    """A file's content as bytes, unpacked on the fly if the file is a gzip archive."""
     file_system, location = resolve(path)
-    with file_system.open_input_stream(location, compression=None) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(ARCHIVE_SUFFIX) else stream
+    with file_system.open_input_file(location) as file:
+        yield gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(ARCHIVE_SUFFIX) else file
 
 
-def map_files(spark: SparkSession, names: Sequence[str], action: Callable[[str], str]) -> dict[str, str]:
-    """Run ``action`` for each file name on the executors, and gather its one-word answers by name."""
-    if not names:
-        return {}
+def produce_in_tasks[Item](
+    spark: SparkSession,
+    items: Sequence[Item],
+    produce: Callable[[Item], Iterable[pa.RecordBatch]],
+    schema: str,
+    items_per_task: int = 1,
+) -> DataFrame:
+    """The rows that ``produce`` makes of each item. The number of tasks follows the items, not the cluster's size."""
+    shared = spark.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("answer", pa.array(map(action, batch["name"].to_pylist()), pa.string()))
+            for number in batch["id"].to_pylist():
+                yield from produce(shared.value[number])
+
+    return spark.range(0, len(items), 1, max(1, math.ceil(len(items) / items_per_task))).mapInArrow(run, schema)
+
 
-    files = spark.createDataFrame(pa.table({"name": names}))
-    return dict(files.mapInArrow(run, "name string, answer string").collect())
+def map_files(
+    spark: SparkSession, names: Sequence[str], action: Callable[[str], str], files_per_task: int = 1
+) -> dict[str, str]:
+    """Run ``action`` for each file name on the executors, and gather its one-word answers by name."""
+
+    def answer(name: str) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"name": [name], "answer": [action(name)]})]
+
+    if not names:
+        return {}
+    return dict(produce_in_tasks(spark, names, answer, "name string, answer string", files_per_task).collect())

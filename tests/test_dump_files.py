@@ -1,13 +1,27 @@
 """Reading and staging dump files. Their contents, including the corrupt archive, are made up."""
 
 import gzip
+import re
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from reviewloom.operators.records import parse_all_records
 from reviewloom.runtime.session import session_settings
-from reviewloom.sources.dumps import file_line_totals, read_review_records, read_taxonomy_lines, read_text_archives
+from reviewloom.sources import record_splits
+from reviewloom.sources.dumps import (
+    file_line_totals,
+    read_raw_records,
+    read_review_records,
+    read_taxonomy_lines,
+    read_text_archives,
+)
 from reviewloom.sources.staging import stage_dump_files
+from reviewloom.sources.task_files import map_files
 from tests.helpers import assert_rows, physical_plan
 from tests.odd_tables import record
 
@@ -47,6 +61,52 @@ def test_a_split_may_fall_anywhere_inside_the_gap_between_records(spark, tmp_pat
         assert_rows(read_review_records(spark, str(tmp_path)), [("dump.txt", text, 2) for text in texts])
 
 
+@pytest.mark.parametrize("n_bytes", [150, 2**27])
+def test_line_ends_may_change_within_a_file(spark, tmp_path, n_bytes):
+    for name, line_ends in {"to_crlf": ["\n"] + ["\r\n"] * 5, "to_lf": ["\r\n"] + ["\n"] * 5}.items():
+        content = "".join(f"{text}\n\n".replace("\n", end) for text, end in zip(RECORDS, line_ends)).encode()
+        (tmp_path / name).write_bytes(content)
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(content))
+    with split_size(spark, n_bytes):
+        records = read_review_records(spark, str(tmp_path))
+    assert_rows(records, [(name, text, 10) for name in ("to_crlf", "to_lf") * 2 for text in RECORDS[:6]])
+
+
+def test_a_lone_cr_ends_a_line_on_request(spark, tmp_path):
+    content = record("A").replace("\n", "\r") + "\r\rcut\r\nshort\n\r\n" + record("B") + "\r"
+    (tmp_path / "dump").write_bytes(content.encode())
+    parsed = parse_all_records(read_raw_records(spark, str(tmp_path), lone_cr_ends_line=True))
+    expected = [(10, False, "A", "Fine"), (2, True, None, None), (10, False, "B", "Fine")]
+    assert_rows(parsed.select("n_lines", "malformed", "product_id", "text"), expected)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text("a\r\n", max_size=40), st.integers(1, 20), st.integers(1, 20), st.booleans())
+def test_every_record_belongs_to_exactly_one_range(tmp_path_factory, text, task_bytes, read_bytes, lone_cr):
+    path = tmp_path_factory.getbasetemp() / "ranges.txt"
+    path.write_bytes(text.encode())
+    splits = [split for task in record_splits.plan_splits([(f"file:{path}", len(text))], task_bytes) for split in task]
+    with patch.object(record_splits, "READ_BYTES", read_bytes):
+        found = [one for split in splits for some in record_splits.read_records(split, lone_cr) for one in some]
+    expected = re.findall(r"[^\n]+(?:\n[^\n]+)*", re.sub(r"\r\n?" if lone_cr else r"\r\n", "\n", text))
+    assert [one.decode().replace("\r\n", "\n") for one in found] == expected
+
+
+def test_a_leading_byte_order_mark_is_three_latin_1_characters(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"\xef\xbb\xbfB00A\n  Pets\n")
+    (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"\xef\xbb\xbf\nx\n"))
+    (tmp_path / "c.txt").write_bytes(b"plain\n")
+    expected = [("a.txt", 1, "ï»¿B00A"), ("a.txt", 2, "  Pets"), ("b.txt", 1, "ï»¿"), ("b.txt", 2, "x")]
+    assert_rows(read_taxonomy_lines(spark, str(tmp_path)), [*expected, ("c.txt", 1, "plain")])
+    totals = file_line_totals(read_text_archives(spark, str(tmp_path)))
+    assert_rows(totals, [("a.txt", 2, 13), ("b.txt", 2, 4), ("c.txt", 1, 5)])
+
+
+def test_file_tasks_follow_the_files_and_not_the_cores(spark):
+    tasks = map_files(spark, [str(n) for n in range(20)], lambda _: str(TaskContext.get().partitionId()))
+    assert len(set(tasks.values())) == 20
+
+
 @pytest.mark.parametrize("n_bytes", [97, 2**27])
 def test_taxonomy_lines_keep_their_bytes_and_positions(spark, tmp_path, n_bytes):
     lines = [bytes([byte]) * (byte % 9) for byte in range(256) if byte != 10] + [b"", b"", b"end\r"]
