@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reviewloom.functions.binding import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# All up to the next number that is not inside a string, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _inputs(payload: Column | str, inputs_type: str) -> Column:
@@ -29,9 +31,22 @@ def request_basket(payload: Column | str) -> Column:
 def request_texts(payload: Column | str) -> Column:
     """The texts of ``{"inputs": [...]}``; null if the request is invalid.
 
-    Elements that are neither strings nor null count as their JSON text.
+    Elements that are neither strings nor null count as their JSON text, in which numbers keep their spelling.
+    Spark would respell them, so a valid payload that has numbers is parsed again with those disguised as strings.
     """
-    return _inputs(payload, "array<string>")
+    mark = F.hex(F.xxhash64(payload))
+    opening, closing = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark)
+    disguised = F.regexp_replace(payload, F.lit(NEXT_NUMBER), F.format_string('$1"%s$2%s"', opening, closing))
+
+    def undisguise(text: Column) -> Column:
+        for part in (F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing):
+            text = F.replace(text, part)
+        return text
+
+    verbatim = F.transform(_inputs(disguised, "array<string>"), undisguise)
+    has_number = F.regexp_like(payload, F.lit(NEXT_NUMBER))
+    parsed = _inputs(payload, "array<string>")
+    return let(parsed, lambda texts: F.when(texts.isNotNull() & has_number, verbatim).otherwise(texts))
 
 
 def response_body(predictions: Column) -> Column:

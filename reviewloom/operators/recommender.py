@@ -1,5 +1,6 @@
 """The item-to-item recommender: fitting its lists, and answering baskets from them."""
 
+import weakref
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from reviewloom.operators.factors import RANK, factorize
 from reviewloom.operators.neighbours import N_NEIGHBOURS, top_k_neighbours
 from reviewloom.operators.ratings import MIN_PRODUCT_REVIEWS, MIN_USER_REVIEWS, ratings_matrix
 from reviewloom.runtime.joins import skew_join
+from reviewloom.runtime.session import materialize
+from reviewloom.runtime.sizing import fits_broadcast, has_small_inputs
 
 STATUSES = ("ok", "unknown", "empty", "invalid")
 
@@ -70,6 +73,23 @@ def parse_basket_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumns(summary).drop("payload", "basket")
 
 
+class ListLookup:
+    """One version's lists, cached once for all the batches of a stream, and released with this object."""
+
+    def __init__(self, lists: DataFrame):
+        lists = lists.select("product_id", "recommendations")
+        if not has_small_inputs(lists):
+            lists = lists.repartition("product_id").sortWithinPartitions("product_id")
+        self._lists = lists.persist().alias("lists")
+        weakref.finalize(self, lists.unpersist).atexit = False
+
+    def covering(self, requests: DataFrame) -> DataFrame:
+        """Lists that include those of the requests' products. Of a large model only these leave their partitions."""
+        if fits_broadcast(self._lists):
+            return self._lists
+        return materialize(self._lists.join(requests.select("product_id").distinct(), "product_id", "left_semi"))
+
+
 def answer_basket_requests(parsed: DataFrame, lists: DataFrame) -> DataFrame:
     """Give the rows of :func:`parse_basket_requests` one of the ``STATUSES`` and, if it is ok, ``predictions``."""
     return _answer(parsed, lists, ["product_id"], has_model=F.lit(True))

@@ -27,6 +27,14 @@ def score_text_requests(spark: SparkSession, data_dir: str, output: str | None =
     return scoring.text_answers(output).read(spark).drop("probability")
 
 
+def answer_text_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One status and JSON response per distinct text request, empty and invalid ones included."""
+    output = output or new_work_folder(spark, "text-responses")
+    requests, model = stream_table(spark, data_dir, "text_requests"), stored_classifier(spark, data_dir)
+    scoring.score_text_requests(requests, model, output, once_per_request=True).awaitTermination()
+    return scoring.responses_to_text_requests(output).read(spark)
+
+
 def stream_request_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The distinct basket requests of each hour, by status."""
     output = output or new_work_folder(spark, "request-health")

@@ -19,6 +19,19 @@ WITH {REQUEST_TEXT_STEPS}, texts AS (SELECT DISTINCT text FROM request_texts WHE
 SELECT request_id, text_no, label
 FROM text_requests JOIN request_texts USING (request_id) LEFT JOIN (FROM probabilities WHERE is_best) USING (text)"""
 
+ANSWER_TEXT_REQUESTS_SQL = f"""
+WITH labels AS (
+    SELECT request_id, list(label ORDER BY text_no) AS labels
+    FROM (SELECT DISTINCT * FROM ({SCORE_TEXT_REQUESTS_SQL})) GROUP BY request_id
+), requests AS (
+    SELECT DISTINCT request_id, json_type(CASE WHEN json_valid(payload) THEN payload END, '$.inputs') = 'ARRAY' AS ok
+    FROM text_requests
+)
+SELECT request_id, CASE WHEN ok THEN 'ok' ELSE 'invalid' END AS status,
+    CASE WHEN ok THEN coalesce(labels, []) END AS predictions,
+    CASE WHEN ok THEN json_object('predictions', predictions)::VARCHAR END AS body
+FROM requests LEFT JOIN labels USING (request_id)"""
+
 STREAM_REQUEST_HEALTH_SQL = f"""
 WITH {ANSWER_STEPS}
 SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, count(*) AS n_requests,

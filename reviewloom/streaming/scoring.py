@@ -5,14 +5,15 @@ the ids that it has seen, and a request that is logged again gets no second answ
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewloom.functions.payloads import response_body
-from reviewloom.operators.classifier import Classifier, answer_text_requests, parse_text_requests
-from reviewloom.operators.recommender import STATUSES, answer_basket_requests, parse_basket_requests
+from reviewloom.operators.classifier import Classifier, answer_text_requests, parse_text_requests, text_responses
+from reviewloom.operators.recommender import STATUSES, ListLookup, answer_basket_requests, parse_basket_requests
 from reviewloom.sources.tables import REQUEST_SCHEMA
 from reviewloom.streaming.copies import first_arrivals
 from reviewloom.streaming.sinks import AppendTable, UpsertTable, start_batches
@@ -41,9 +42,10 @@ def score_basket_requests(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start answering basket requests. A bad request gets a status that says so and never stops the stream."""
+    prepared = lru_cache(maxsize=1)(ListLookup)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_basket_requests(batch, _current(lists))
+        answers = answer_basket_requests(batch, prepared(_current(lists)).covering(batch))
         basket_answers(folder).append(answers.withColumn("body", response_body(F.col("predictions"))), batch_id)
 
     parsed = parse_basket_requests(requests.select("request_id", "payload"))
@@ -55,6 +57,12 @@ def text_answers(folder: str) -> AppendTable:
     return AppendTable(f"{folder}/answers", "request_id bigint, text_no int, label string, probability double")
 
 
+def responses_to_text_requests(folder: str) -> AppendTable:
+    """The one response that :func:`score_text_requests` gives each request; ``body`` is the JSON answer."""
+    schema = "request_id bigint, status string, predictions array<string>, body string"
+    return AppendTable(f"{folder}/responses", schema)
+
+
 def invalid_text_requests(folder: str) -> AppendTable:
     """The requests that :func:`score_text_requests` could not read, unchanged."""
     return AppendTable(f"{folder}/quarantine", REQUEST_SCHEMA)
@@ -67,11 +75,17 @@ def score_text_requests(
     once_per_request: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start answering text requests with one label per text. Invalid payloads are quarantined."""
+    """Start answering text requests with one label per text. Invalid payloads are quarantined.
+
+    With ``once_per_request`` each request also gets its one response, even if it is empty or invalid.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         text_answers(folder).append(answer_text_requests(batch, _current(model)), batch_id)
         invalid_text_requests(folder).append(batch.where(F.col("texts").isNull()), batch_id)
+        if once_per_request:
+            answers = text_answers(folder).read(batch.sparkSession, [batch_id])
+            responses_to_text_requests(folder).append(text_responses(batch, answers), batch_id)
 
     if once_per_request:
         requests = first_arrivals(requests, "request_id")
@@ -88,13 +102,13 @@ def track_request_health(
     requests: DataFrame, lists: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start counting distinct basket requests by UTC hour and status. A late request updates its own hour."""
-    table = hourly_health(folder)
+    table, prepared = hourly_health(folder), ListLookup(lists)
     seconds = F.unix_seconds("received_at")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, SECONDS_PER_HOUR)).alias("hour_start")
     counts = {"n_requests": F.count("*"), **{f"n_{name}": F.count_if(F.col("status") == name) for name in STATUSES}}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_basket_requests(batch, lists)
+        answers = answer_basket_requests(batch, prepared.covering(batch))
         added = answers.groupBy(hour_start).agg(*(count.alias(name) for name, count in counts.items()))
         stored = table.read(batch.sparkSession).select(*added.columns)
         both = added.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)

@@ -103,6 +103,13 @@ def test_text_payloads_are_valid_exactly_if_they_are_strict_json(spark):
         assert (None if texts is None else len(texts)) == (len(inputs) if isinstance(inputs, list) else None), payload
 
 
+def test_numbers_among_the_texts_keep_their_spelling(spark):
+    elements = ["1.50", "12e3", "1E400", "-0", "true", '{"a":[2.50,"7.0"]}']
+    long_text = 'say "1.50" \\' * 20_000
+    payload = f'{{"n": 1.0, "inputs": [{", ".join(elements)}, null, {json.dumps(long_text)}]}}'
+    assert apply(spark, request_texts, [payload, '{"inputs": [1.5.0]}']) == [[*elements, None, long_text], None]
+
+
 def test_basket_payloads_are_valid_exactly_if_they_are_strict_json(spark):
     payloads = _damaged('{"inputs": {"customer_id": 7, "x": [{}], "basket": ["A", null], "y": 1}, "z": []}', 5000)
     for payload, basket in zip(payloads, apply(spark, request_basket, payloads)):

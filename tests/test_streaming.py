@@ -93,6 +93,17 @@ def test_basket_answers_are_neither_lost_nor_doubled(spark, tmp_path, lists, cra
     assert_rows(scoring.basket_answers(output).read(spark).select("request_id", "status", "body"), expected)
 
 
+def test_a_stream_reads_its_lists_once(spark, tmp_path, lists, any_model_size):
+    inbox, output = Inbox(spark, tmp_path, REQUEST_SCHEMA), str(tmp_path / "out")
+    n_read = spark.sparkContext.accumulator(0)
+    counted = lists.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), lists.schema)
+    for request_id in range(3):
+        inbox.deliver((request_id, at(9), basket("A")))
+    finish(scoring.score_basket_requests(inbox.stream(), counted, output))
+    assert_rows(scoring.basket_answers(output).read(spark).select("predictions"), [(["B"],)] * 3)
+    assert n_read.value == 1
+
+
 def test_a_running_stream_follows_a_deployment(spark, tmp_path, lists):
     store, serving = ModelStore(spark, str(tmp_path / "models")), ServingArea(spark, str(tmp_path / "serving"))
     store.save(RECOMMENDER, Lineage("old"), {"lists": lists})
@@ -129,6 +140,9 @@ def test_a_stop_between_answers_and_quarantine_loses_neither(spark, tmp_path, cr
     answers = scoring.text_answers(output).read(spark)
     assert_rows(answers.drop("probability"), [(1, 0, "pets"), (1, 1, None), (1, 2, "food")])
     assert_rows(scoring.invalid_text_requests(output).read(spark), [(2, at(9), '{"inputs": "dog"}')])
+    answered = (1, "ok", ["pets", None, "food"], '{"predictions":["pets",null,"food"]}')
+    expected = [answered, (2, "invalid", None, None), (3, "ok", [], '{"predictions":[]}')]
+    assert_rows(scoring.responses_to_text_requests(output).read(spark), expected)
 
 
 def test_late_requests_count_once_in_their_own_utc_hour(spark, tmp_path, lists, crash):
