@@ -31,7 +31,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    return Workspace(spark, args.landing, args.output, args.taxonomy_pattern)
+    return Workspace(spark, args.landing, args.output, args.taxonomy_pattern, args.lone_cr)
 
 
 def _lineage(args: argparse.Namespace) -> Lineage:
@@ -58,7 +58,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Merge newly landed files into the incrementally loaded table."""
+    """Merge newly landed files into the curated table."""
     return f"the curated table has {loading.refresh_curated_reviews(_workspace(spark, args)).count()} rows"
 
 
@@ -73,7 +73,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def train_both(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Load the landed files once, then train and deploy both models."""
+    """Merge newly landed files into the curated table, then retrain both models and replace the served ones."""
     training.train_both_models(_workspace(spark, args), _lineage(args), _stop_words(spark, args))
     return f"deployed both models of run {args.run_id}"
 
@@ -115,6 +115,7 @@ OPTIONS = {
     "--staging": {"required": True, "help": "folder for the unpacked files"},
     "--output": {"required": True, "help": "folder for staged files, tables, models and answers"},
     "--taxonomy-pattern": {"default": TAXONOMY_PATTERN, "help": "which landed paths are taxonomy (%(default)s)"},
+    "--lone-cr": {"action": "store_true", "help": "in review files a lone CR ends a line, like LF and CRLF"},
     "--on-malformed": {"choices": ("quarantine", "error"), "default": "quarantine"},
     "--whole-values": {"action": "store_true", "help": "do not cut values at their first ': '"},
     "--run-id": {"required": True, "help": "the run that registers, or registered, the model"},
@@ -131,7 +132,7 @@ OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--to": {"required": True, "help": "path of the new table"},
 }
-WORKSPACE = ("--landing", "--output", "--taxonomy-pattern")
+WORKSPACE = ("--landing", "--output", "--taxonomy-pattern", "--lone-cr")
 TRAINING = (*WORKSPACE, "--run-id", "--job-id", "--commit", "--stop-words")
 COMMANDS = {
     stage: ("--landing", "--staging"),
