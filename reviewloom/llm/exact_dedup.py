@@ -29,7 +29,7 @@ from reviewloom.llm.batches import text_batches
 from reviewloom.llm.fuse_filter import CELL_TYPE, FuseFilter
 from reviewloom.llm.tables import identified_texts, keep_one_row_per_group, stored, write_table
 from reviewloom.runtime.joins import skew_join
-from reviewloom.runtime.session import new_work_folder
+from reviewloom.runtime.session import ScratchScope, new_scratch_folder
 from reviewloom.sources.folders import SNAPSHOT, committed, list_snapshots, read_json, read_parts, write_json
 
 KEYS_PER_SHARD = 2**20
@@ -57,7 +57,7 @@ class DedupIndex:
         earlier = list_snapshots(self.spark, self.folder)
         number = len(earlier) + 1
         rows = _normalized(batch)
-        with committed(self.spark, f"{self.folder}/{SNAPSHOT}={number}") as draft:
+        with ScratchScope(self.spark), committed(self.spark, f"{self.folder}/{SNAPSHOT}={number}") as draft:
             write_table(rows.select("key", "sha256", "text").distinct().sortWithinPartitions("key"), f"{draft}/texts")
             texts = self._read([draft], "texts")
             n_texts = texts.count()
@@ -107,10 +107,11 @@ class DedupIndex:
 
 def find_exact_copies(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """The :meth:`DedupIndex.decisions` for a whole table, added in batches so that no shuffle holds all texts."""
-    index = DedupIndex(docs.sparkSession, new_work_folder(docs.sparkSession, "dedup-index"))
-    for batch in range(n_batches):
-        index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == batch))
-    return index.decisions()
+    with ScratchScope(docs.sparkSession) as scratch:
+        index = DedupIndex(docs.sparkSession, new_scratch_folder(docs.sparkSession, "dedup-index"))
+        for batch in range(n_batches):
+            index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == batch))
+        return scratch.keep(stored(index.decisions()))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from reviewloom.llm.batches import (
     whole_groups,
 )
 from reviewloom.llm.tables import identified_texts, stored
+from reviewloom.runtime.session import ScratchScope
 
 MAX_BUCKET_BYTES = 2**20
 SUFFIX_ARRAY_BYTES = 2**16
@@ -47,10 +48,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, max_bucket_bytes: int
     the input. ``removed`` lists the maximal runs of such bytes as ``start, end``. ``kept`` holds the other bytes;
     a cut may fall inside a character.
     """
-    segments = candidate_segments(docs, min_length, max_bucket_bytes)
-    covers = _scan(segments, min_length, _Repeats.covers, "first_doc_id long")
-    removed = covers.where(F.col("doc_id") > F.col("first_doc_id")).groupBy("doc_id", "text_hash")
-    spans = stored(removed.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    with ScratchScope(docs.sparkSession) as scratch:
+        segments = candidate_segments(docs, min_length, max_bucket_bytes)
+        covers = _scan(segments, min_length, _Repeats.covers, "first_doc_id long")
+        removed = covers.where(F.col("doc_id") > F.col("first_doc_id")).groupBy("doc_id", "text_hash")
+        spans = scratch.keep(stored(removed.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))))
     marked = _binary_texts(docs).join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return marked.mapInArrow(lambda batches: map(_cut_spans, text_batches(batches)), schema)
