@@ -12,6 +12,7 @@ from reviewloom.llm.quality import keep_good_documents
 from reviewloom.llm.queries import production_mix, production_packing
 from reviewloom.llm.simhash import drop_near_copies
 from reviewloom.llm.tables import read_table, stored
+from reviewloom.runtime.session import ScratchScope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, writing each result as Parquet and reading it back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with ScratchScope(spark) as scratch:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
+            scratch.release(docs)
+        return scratch.keep(docs)
