@@ -67,7 +67,7 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     rows = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("width", F.size("embedding"))
@@ -126,7 +126,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _ids_and_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return block["vec_id"].to_numpy(), to_matrix(block["embedding"], block["width"][0].as_py())
+    return block["vec_id"].to_numpy(), to_matrix(block["embedding"], block["width"][0].as_py()).astype(np.float64)
 
 
 def _first_of_each(groups: np.ndarray, order: np.ndarray, n: int) -> np.ndarray:
