@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from reviewloom.linalg.blocks import BroadcastPasses, JoinPasses, SparseBlock
 from reviewloom.linalg.lbfgs import HISTORY, Descent, minimize
 from reviewloom.runtime.arrow import to_lists
-from reviewloom.runtime.sizing import fits_one_process
+from reviewloom.runtime.sizing import VALUE_BYTES, fits_one_process
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def fit_softmax(
     Each fit starts where the one before ended. The weights are broadcast while all that the solver holds fits in
     one process, and joined as a table beyond that.
     """
-    fits_budget = fits_one_process(blocks.sparkSession, n_columns * n_classes, SOLVER_VECTORS)
+    fits_budget = fits_one_process(blocks.sparkSession, n_columns * n_classes * VALUE_BYTES, SOLVER_VECTORS)
     log.info("fitting %d by %d %s weights", n_columns, n_classes, "broadcast" if fits_budget else "joined")
     n_head = min(n_columns, math.isqrt(HEAD_CELLS // n_classes))
     with (BroadcastPasses if fits_budget else JoinPasses).over(blocks, n_columns, n_classes) as passes:

@@ -16,17 +16,20 @@ def model_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(MODEL_BUDGET_SETTING, str(DEFAULT_MODEL_BUDGET)))
 
 
-def fits_one_process(spark: SparkSession, n_values: int, n_copies: int) -> bool:
-    """Whether a solver may broadcast ``n_values`` numbers and hold ``n_copies`` arrays of that size at once."""
+def fits_one_process(spark: SparkSession, n_bytes: int, n_copies: int) -> bool:
+    """Whether a solver may broadcast ``n_bytes`` and hold ``n_copies`` arrays of that size at once."""
     solver_budget = int(spark.conf.get(SOLVER_BUDGET_SETTING, str(DEFAULT_SOLVER_BUDGET)))
-    return n_values * VALUE_BYTES <= min(model_budget(spark), solver_budget / n_copies)
+    return n_bytes <= model_budget(spark) and n_copies * n_bytes <= solver_budget
 
 
-def fits_model_budget(df: DataFrame, extra_values_per_row: int = 0) -> bool:
-    """Measure a table of strings, numbers and arrays of numbers, and compare it with the model budget."""
+def fits_model_budget(df: DataFrame) -> bool:
+    return table_bytes(df) <= model_budget(df.sparkSession)
+
+
+def table_bytes(df: DataFrame, extra_values_per_row: int = 0) -> int:
+    """Measure a table of strings, numbers and arrays of numbers."""
     sizes = (_value_bytes(F.col(field.name), field.dataType) for field in df.schema)
-    total = df.agg(F.sum(sum(sizes, F.lit(extra_values_per_row * VALUE_BYTES)))).first()[0]
-    return (total or 0) <= model_budget(df.sparkSession)
+    return df.agg(F.sum(sum(sizes, F.lit(extra_values_per_row * VALUE_BYTES)))).first()[0] or 0
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
