@@ -10,7 +10,7 @@ bucket, which spreads boilerplate and large groups of copies. Hash collisions on
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -38,25 +38,49 @@ COMMON_IN_BATCH, COMMON_IN_CORPUS = 8, 64
 RUN = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<i4"), ("is_common", "?")])
 BUNDLES_SCHEMA = "shard long, n_runs long, runs binary"
 
+# From the hashes of all half-length strings, and their number per window, to a key for each window.
+WindowKey = Callable[[np.ndarray, int], np.ndarray]
+
 
 def anchor_length(window: int) -> int:
     return max(1, window // 2 - 1)
 
 
-def anchor_runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row, first window, number of windows and anchor of each run of windows with one anchor of ``gram`` bytes."""
+def lowest_hash(hashes: np.ndarray, n_grams: int) -> np.ndarray:
+    """The anchor: the smallest of each ``n_grams`` consecutive hashes."""
+    covered = 1
+    while covered < n_grams:
+        step = min(covered, n_grams - covered)
+        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
+    return hashes
+
+
+def sum_of_distinct(hashes: np.ndarray, n_grams: int) -> np.ndarray:
+    """A finer key, which tells all windows apart except for the few rotations of a periodic string."""
+    # A hash counts in the windows that start after its previous occurrence.
+    reach = np.full(len(hashes), n_grams)
+    for distance in range(n_grams - 1, 0, -1):
+        reach[distance:][hashes[distance:] == hashes[:-distance]] = distance
+    hashes, changes = scramble(hashes), np.zeros(len(hashes) + 1, np.uint64)
+    np.add.at(changes, np.maximum(np.arange(len(hashes)) - reach + 1, 0), hashes)
+    changes[1:] -= hashes
+    return np.cumsum(changes[:-n_grams])
+
+
+def anchor_runs(texts: pa.Array, window: int, key: WindowKey = lowest_hash) -> tuple[np.ndarray, ...]:
+    """The row, first window, number of windows and key of each run of windows that share a key."""
     data, bounds = text_bytes(texts)
     # Runs also break where a text starts and where its windows would start to reach into the next.
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     is_break = np.zeros(len(data) + 1, bool)
     is_break[bounds] = is_break[limits] = True
-    n_windows = max(len(data) - window + 1, 0)
+    n_windows, gram = max(len(data) - window + 1, 0), anchor_length(window)
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, n_windows, HASH_STEP_BYTES):
-        lowest = _lowest_hashes(data[first : first + HASH_STEP_BYTES + window - 1], window, gram)
-        changes = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]) | is_break[first : first + len(lowest)])
+        keys = key(_gram_hashes(data[first : first + HASH_STEP_BYTES + window - 1], gram), window - gram + 1)
+        changes = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]) | is_break[first : first + len(keys)])
         starts.append(first + changes)
-        anchors.append(lowest[changes])
+        anchors.append(keys[changes])
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
     inside = starts < limits[rows]
@@ -64,17 +88,13 @@ def anchor_runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, np
     return rows[inside], (starts - bounds[rows])[inside], lengths[inside], scramble(anchors[inside])
 
 
-def _lowest_hashes(data: np.ndarray, window: int, gram: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     words = eight_bytes_from(data) & (256 ** min(gram, 8) - 1)
     hashes = np.zeros(len(data) - gram + 1, np.uint64)
     for offset in (*range(0, gram - 8, 8), max(gram - 8, 0)):
         hashes ^= hashes >> 29
         hashes += words[offset : offset + len(hashes)]
         hashes *= SCRAMBLERS[0]
-    covered, wanted = 1, window - gram + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
     return hashes
 
 
@@ -93,7 +113,7 @@ def candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _send_anchors(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, budget=ANCHOR_BATCH_BYTES):
-        rows, starts, n_windows, anchors = anchor_runs(batch["text"], window, anchor_length(window))
+        rows, starts, n_windows, anchors = anchor_runs(batch["text"], window)
         runs = np.zeros(len(rows), RUN)
         runs["key"], runs["doc_id"] = anchors & 0xFFFFFFFF, batch["doc_id"].to_numpy()[rows]
         runs["start"], runs["n_windows"] = starts, n_windows

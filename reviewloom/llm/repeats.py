@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.llm import suffix_array
-from reviewloom.llm.anchors import anchor_length, anchor_runs, candidate_stretches
+from reviewloom.llm.anchors import WindowKey, anchor_runs, candidate_stretches, lowest_hash, sum_of_distinct
 from reviewloom.llm.batches import (
     bounds_of,
     merge_ranges,
@@ -38,6 +38,7 @@ from reviewloom.runtime.session import ScratchScope
 MAX_BUCKET_BYTES = 2**20
 SUFFIX_ARRAY_BYTES = 2**16
 RECUT_BYTES = 2**16
+MAX_RECUT_WINDOWS = 128
 DIGEST_BYTES = 16
 
 
@@ -50,9 +51,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, max_bucket_bytes: int
     """
     with ScratchScope(docs.sparkSession) as scratch:
         segments = candidate_segments(docs, min_length, max_bucket_bytes)
-        covers = _scan(segments, min_length, _Repeats.covers, "first_doc_id long")
-        removed = covers.where(F.col("doc_id") > F.col("first_doc_id")).groupBy("doc_id", "text_hash")
-        spans = scratch.keep(stored(removed.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))))
+        covers = _scan(segments, min_length, _Repeats.covers, "from_doc long, to_doc long")
+        removed = covers.where(F.col("doc_id").between(F.col("from_doc"), F.col("to_doc")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+        spans = scratch.keep(stored(removed.groupBy("doc_id", "text_hash").agg(in_order)))
     marked = _binary_texts(docs).join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return marked.mapInArrow(lambda batches: map(_cut_spans, text_batches(batches)), schema)
@@ -83,7 +85,7 @@ def candidate_segments(docs: DataFrame, window: int, max_bucket_bytes: int) -> D
     text = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     settled, pending = [], _store_segments(marked.select("bucket", "doc_id", "text_hash", "start", text))
     # An overfull bucket is split by anchor, and if that is not enough, by window.
-    for gram in (anchor_length(window), window):
+    for key in (lowest_hash, sum_of_distinct):
         distinct = pending.select("bucket", "digest", "length").distinct()
         sizes = distinct.groupBy("bucket").agg(F.sum("length").alias("n_bytes"))
         overfull = stored(sizes.where(F.col("n_bytes") > max_bucket_bytes).select("bucket"))
@@ -91,7 +93,7 @@ def candidate_segments(docs: DataFrame, window: int, max_bucket_bytes: int) -> D
             break
         settled.append(pending.join(overfull, "bucket", "left_anti"))
         coarse = pending.join(overfull, "bucket", "left_semi").drop("length", "digest")
-        pending = _store_segments(coarse.mapInArrow(partial(_recut, window=window, gram=gram), coarse.schema))
+        pending = _store_segments(coarse.mapInArrow(partial(_recut, window=window, key=key), coarse.schema))
     for part in settled:
         pending = pending.unionByName(part)
     return pending
@@ -102,10 +104,11 @@ def _store_segments(segments: DataFrame) -> DataFrame:
     return stored(segments.withColumns({"length": F.length("text"), "digest": digest}))
 
 
-def _recut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _recut(batches: Iterator[pa.RecordBatch], window: int, key: WindowKey) -> Iterator[pa.RecordBatch]:
+    """Cut segments where their windows' key changes. Long periodic runs are cut too, so that their parts are equal."""
     for batch in text_batches(batches, budget=RECUT_BYTES):
         data, bounds = text_bytes(batch["text"])
-        runs = anchor_runs(batch["text"], window, gram)
+        runs = _shortened(*anchor_runs(batch["text"], window, key))
         for part in slices_by_size(runs[2], RECUT_BYTES):
             rows, starts, n_windows, anchors = (values[part] for values in runs)
             lengths = n_windows + window - 1
@@ -120,6 +123,12 @@ def _recut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterato
             )
 
 
+def _shortened(rows: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    n_parts = -(-n_windows // MAX_RECUT_WINDOWS)
+    runs, skipped = np.repeat(np.arange(len(rows)), n_parts), ranges(0 * n_parts, n_parts) * MAX_RECUT_WINDOWS
+    return rows[runs], starts[runs] + skipped, np.minimum(n_windows[runs] - skipped, MAX_RECUT_WINDOWS), keys[runs]
+
+
 def _scan(segments: DataFrame, window: int, report: Callable[["_Repeats"], pa.RecordBatch], detail: str) -> DataFrame:
     """Report repeats in the distinct segments, and place them as ``start, end`` in every copy of those."""
     distinct = segments.groupBy("bucket", "digest", "text").agg(
@@ -186,16 +195,20 @@ class _Repeats:
         return found.append_column("repeat_id", pa.array(repeat_ids, pa.binary()))
 
     def covers(self) -> pa.RecordBatch:
-        """Enough occurrences, with their repeats' first documents, to cover all that an earlier document has."""
+        """What the repeats of earlier documents cover, joined into runs, for the documents ``from_doc`` to ``to_doc``.
+
+        A segment's first document has its own runs. All later ones share one, the whole segment.
+        """
         longest = suffix_array.longest_seen_earlier(self.intervals, self.docs)
-        found = np.array([(slot, interval.length, interval.first_doc) for slot, interval in longest], np.int64)
-        found = found.reshape(-1, 3)
-        slots, sizes, first_docs = found[np.argsort(self.positions[found[:, 0]])].T
-        # What covers a segment's first document covers its later ones, so anything inside such a cover adds nothing.
-        ends = self.positions[slots] + sizes
-        reach = np.maximum.accumulate(np.append(0, np.where(self.is_copy[slots], 0, ends)))[:-1]
-        adds = ends > reach
-        return self._located(slots[adds], sizes[adds]).append_column("first_doc_id", pa.array(first_docs[adds]))
+        slots, sizes = np.array([(slot, interval.length) for slot, interval in longest], np.int64).reshape(-1, 2).T
+        holders = 2 * self.rows[slots] + self.is_copy[slots]
+        order = np.lexsort((self.offsets[slots], holders))
+        starts = self.offsets[slots[order]]
+        firsts, ends = merge_ranges(holders[order], starts, starts + sizes[order])
+        slots = slots[order[firsts]]
+        from_docs = self.segments["first_doc"].to_numpy()[self.rows[slots]] + self.is_copy[slots]
+        runs = self._located(slots, ends - starts[firsts]).append_column("from_doc", pa.array(from_docs))
+        return runs.append_column("to_doc", pa.array(self.docs, pa.int64()).take(slots))
 
     def _located(self, slots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         digests = self.segments["digest"].take(self.rows[slots])

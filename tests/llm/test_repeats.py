@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewloom.llm import queries, suffix_array
-from reviewloom.llm.anchors import anchor_runs
+from reviewloom.llm.anchors import anchor_runs, lowest_hash, sum_of_distinct
 from reviewloom.llm.batches import text_bytes
 from reviewloom.llm.repeats import candidate_segments, maximal_repeats, remove_repeats
 from tests.helpers import assert_rows, sample_dir
@@ -39,10 +39,11 @@ def assert_like_brute_force(spark, rows: list[tuple], window: int, **options) ->
 
 
 def crowded_corpus() -> list[tuple[int, str]]:
-    """A third exact copies, a third near copies, and a third that share one passage."""
+    """Exact copies, near copies, texts that share one passage, and texts that repeat one pair of words."""
     page, passage, words = prose(1, 60), prose(2, 20), prose(3, 80).split()
     near = [" ".join([*words[: n % 80], f"edit{n}", *words[n % 80 + 1 :]]) for n in range(150)]
     texts = [page] * 150 + near + [f"{prose(n, 9)} {passage} {prose(-n, 9)}" for n in range(10, 160)]
+    texts += [prose(n, 3) + " of the" * (n - 190) + prose(-n, 3) for n in range(200, 350)]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
@@ -74,10 +75,10 @@ def test_intervals_are_the_maximal_repeats_with_all_occurrences(strings, min_len
 
 
 @settings(deadline=None)
-@given(SHORT_STRINGS, st.integers(1, 20), st.integers(0, 8))
-def test_every_window_has_one_anchor_and_equal_windows_share_it(strings, gram, spare):
-    window, anchors, windows = gram + spare, {}, []
-    for row, first, n_windows, anchor in zip(*anchor_runs(pa.array(strings), window, gram)):
+@given(SHORT_STRINGS, st.integers(1, 28), st.sampled_from([lowest_hash, sum_of_distinct]))
+def test_every_window_has_one_anchor_and_equal_windows_share_it(strings, window, key):
+    anchors, windows = {}, []
+    for row, first, n_windows, anchor in zip(*anchor_runs(pa.array(strings), window, key)):
         for start in range(first, first + n_windows):
             windows.append((row, start))
             assert anchors.setdefault(strings[row][start : start + window], anchor) == anchor
@@ -100,8 +101,14 @@ def test_large_groups(spark, max_bucket_bytes):
     assert_like_brute_force(spark, crowded_corpus(), 50, max_bucket_bytes=max_bucket_bytes)
 
 
+def test_periodic_text_is_not_cut_into_single_windows(spark):
+    rows = [(n, prose(n, 3) + " of the" * (2000 + n)) for n in range(20)]
+    assert candidate_segments(documents(spark, rows), 50, max_bucket_bytes=1000).count() < 20 * 200
+
+
 def test_no_bucket_outgrows_its_bound(spark):
-    segments = candidate_segments(documents(spark, crowded_corpus()), 50, max_bucket_bytes=1000)
+    aperiodic = [row for row in crowded_corpus() if " of the" * 5 not in row[1]]
+    segments = candidate_segments(documents(spark, aperiodic), 50, max_bucket_bytes=1000)
     sizes = segments.select("bucket", "text").distinct().groupBy("bucket").agg(F.sum(F.length("text")).alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= 1000
 
