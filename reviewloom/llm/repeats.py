@@ -6,7 +6,8 @@ of a few buckets at a time for maximal repeats (see ``suffix_array``). Joining t
 every occurrence in the corpus.
 
 Texts are UTF-8 bytes of any length, null counts as empty, and no match crosses a document's end. Rows without
-``doc_id`` take no part. Rows that share one do not count as each other's repeats. Other columns are ignored.
+``doc_id`` take no part. Rows that share one do not count as each other's repeats. Other columns are ignored,
+and an empty table gives an empty result.
 """
 
 import hashlib
@@ -33,12 +34,14 @@ from reviewloom.llm.batches import (
     whole_groups,
 )
 from reviewloom.llm.tables import identified_texts, stored
+from reviewloom.runtime.arrow import merge_batches
 from reviewloom.runtime.session import ScratchScope
 
 MAX_BUCKET_BYTES = 2**20
 SUFFIX_ARRAY_BYTES = 2**16
 RECUT_BYTES = 2**16
 MAX_RECUT_WINDOWS = 128
+OUTPUT_BYTES = 2**22
 DIGEST_BYTES = 16
 
 
@@ -64,7 +67,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50, max_bucket_bytes: int
     """``repeat_id, doc_id, start, end``: all occurrences of each maximal repeat that two or more documents have.
 
     ``repeat_id`` is a digest of the repeated bytes. A repeat is maximal within its bucket: one whose parts lie in
-    different buckets, such as a copy with boilerplate inside, is reported as overlapping parts.
+    different buckets, such as a copy with boilerplate inside, is reported as overlapping parts. A periodic stretch
+    holds a repeat of every length that fits, so its rows far outnumber its bytes; :func:`remove_repeats` avoids that.
     """
     segments = candidate_segments(docs, min_length, max_bucket_bytes)
     occurrences = _scan(segments, min_length, _Repeats.occurrences, "repeat_id binary")
@@ -129,7 +133,9 @@ def _shortened(rows: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, keys
     return rows[runs], starts[runs] + skipped, np.minimum(n_windows[runs] - skipped, MAX_RECUT_WINDOWS), keys[runs]
 
 
-def _scan(segments: DataFrame, window: int, report: Callable[["_Repeats"], pa.RecordBatch], detail: str) -> DataFrame:
+def _scan(
+    segments: DataFrame, window: int, report: Callable[["_Repeats"], Iterator[pa.RecordBatch]], detail: str
+) -> DataFrame:
     """Report repeats in the distinct segments, and place them as ``start, end`` in every copy of those."""
     distinct = segments.groupBy("bucket", "digest", "text").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
@@ -140,10 +146,11 @@ def _scan(segments: DataFrame, window: int, report: Callable[["_Repeats"], pa.Re
             bounds = run_bounds(batch["bucket"].to_numpy())
             sizes = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), bounds[:-1])
             for buckets in slices_by_size(sizes, SUFFIX_ARRAY_BYTES):
-                yield report(_Repeats(batch[bounds[buckets.start] : bounds[buckets.stop]], window))
+                yield from report(_Repeats(batch[bounds[buckets.start] : bounds[buckets.stop]], window))
 
     by_bucket = distinct.repartition("bucket").sortWithinPartitions("bucket")
-    found = stored(by_bucket.mapInArrow(scan, f"digest binary, offset long, size long, {detail}"))
+    schema = f"digest binary, offset long, size long, {detail}"
+    found = stored(by_bucket.mapInArrow(lambda batches: merge_batches(scan(batches), OUTPUT_BYTES), schema))
     placed = segments.select("digest", "doc_id", "text_hash", "start").join(found, "digest")
     start = F.col("start") + F.col("offset")
     return placed.withColumns({"start": start, "end": start + F.col("size")})
@@ -181,20 +188,17 @@ class _Repeats:
         prefixes, differs_left = prefixes[slots].tolist(), differs_left[slots].tolist()
         self.intervals = suffix_array.maximal_intervals(prefixes, differs_left, self.docs)
 
-    def occurrences(self) -> pa.RecordBatch:
-        """Every occurrence of every repeat that is not confined to one document."""
-        slots, sizes, repeat_ids = [], [], []
+    def occurrences(self) -> Iterator[pa.RecordBatch]:
+        """Every occurrence of every repeat that is not confined to one document, repeat by repeat."""
         for start, end, length, first_doc in self.intervals:
             if self.last_docs[start:end].max() > first_doc:
                 at = self.positions[start] - self.rows[start]
-                members = (start + np.flatnonzero(~self.is_copy[start:end])).tolist()
-                slots += members
-                sizes += [length] * len(members)
-                repeat_ids += [hashlib.sha256(self.data[at : at + length]).digest()[:DIGEST_BYTES]] * len(members)
-        found = self._located(np.array(slots, np.int64), np.array(sizes, np.int64))
-        return found.append_column("repeat_id", pa.array(repeat_ids, pa.binary()))
-
-    def covers(self) -> pa.RecordBatch:
+                repeat_id = hashlib.sha256(self.data[at : at + length]).digest()[:DIGEST_BYTES]
+                slots = start + np.flatnonzero(~self.is_copy[start:end])
+                found = self._located(slots, np.full(len(slots), length))
+                yield found.append_column("repeat_id", pa.repeat(repeat_id, len(slots)))
+
+    def covers(self) -> Iterator[pa.RecordBatch]:
         """What the repeats of earlier documents cover, joined into runs, for the documents ``from_doc`` to ``to_doc``.
 
         A segment's first document has its own runs. All later ones share one, the whole segment.
@@ -208,7 +212,7 @@ class _Repeats:
         slots = slots[order[firsts]]
         from_docs = self.segments["first_doc"].to_numpy()[self.rows[slots]] + self.is_copy[slots]
         runs = self._located(slots, ends - starts[firsts]).append_column("from_doc", pa.array(from_docs))
-        return runs.append_column("to_doc", pa.array(self.docs, pa.int64()).take(slots))
+        yield runs.append_column("to_doc", pa.array(self.docs, pa.int64()).take(slots))
 
     def _located(self, slots: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         digests = self.segments["digest"].take(self.rows[slots])
