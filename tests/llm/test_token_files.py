@@ -10,13 +10,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from reviewloom.llm import bit_packing, queries, tokenizing
+from reviewloom.llm import bit_packing, queries, token_files, tokenizing
 from reviewloom.llm.bit_packing import TokenFile, bits_needed, pack_bits, unpack_bits, write_token_file
 from reviewloom.llm.token_files import read_manifest, read_token_files, write_token_files
 from reviewloom.llm.tokenizing import Vocabulary, WordEncoder, tokenizer_file
 from reviewloom.runtime.session import session_settings
 from tests.helpers import assert_rows, rows_of, sample_dir
 from tests.llm.corpora import documents, identified, odd_texts, sample_rows
+from tests.test_resilience import lost_after_its_work
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = (
@@ -109,6 +110,14 @@ def test_round_trip_through_several_files(spark, tmp_path):
         write_token_files(documents(spark, rows), folder, vocabulary)
 
 
+def test_the_file_of_a_lost_task_is_not_part_of_the_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "write_token_file", lost_after_its_work(write_token_file))
+    vocabulary = Vocabulary.load(spark, tokenizer_file(WORD_BPE), end_id=1)
+    write_token_files(documents(spark, [(1, "one"), (2, "two")]), str(tmp_path), vocabulary)
+    assert len(list(tmp_path.glob("*.bits"))) == 2 * read_manifest(spark, str(tmp_path)).count()
+    assert_rows(read_token_files(spark, str(tmp_path)).drop("ids"), [(1, 0), (2, 2)])
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Vocabulary.load(spark, tokenizer_file(WORD_BPE), 1))
     assert read_token_files(spark, str(tmp_path)).isEmpty()
