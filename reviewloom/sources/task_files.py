@@ -39,12 +39,11 @@ def produce_in_tasks[Item](
     items_per_task: int = 1,
 ) -> DataFrame:
     """The rows that ``produce`` makes of each item. The number of tasks follows the items, not the cluster's size."""
-    shared = spark.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from produce(shared.value[number])
+                yield from produce(items[number])
 
     return spark.range(0, len(items), 1, max(1, math.ceil(len(items) / items_per_task))).mapInArrow(run, schema)
 

@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from reviewloom.runtime.session import build_session
@@ -16,9 +18,10 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A local session that, like a cluster, gives a failed task a second attempt."""
-    session = build_session("local[4,2]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, retries a failed task and has workers that cannot import this package."""
+    with chdir(tmp_path_factory.mktemp("cluster")):
+        session = build_session("local[4,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
