@@ -49,7 +49,8 @@ class TableSpace:
         self._key_field = keys.schema["key"]
         n_slices = math.ceil(n_keys * depth / COORDINATES_PER_SLICE)
         self._slice = F.pmod(F.xxhash64("key"), n_slices).alias("slice")
-        self._n_partitions = max(1, min(n_slices, shuffle_partitions(keys.sparkSession)))
+        # Spark would shuffle a table of a single partition again for every join.
+        self._n_partitions = max(2, min(n_slices, shuffle_partitions(keys.sparkSession)))
         self._keys = self._arranged(self._by_slice(keys, F.sort_array(F.collect_list("key")).alias("keys")))
         self._unstored: weakref.WeakSet[TableBundle] = weakref.WeakSet()
         self._names = map("bundle_{}".format, itertools.count())
