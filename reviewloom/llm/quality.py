@@ -20,6 +20,7 @@ from reviewloom.linalg.spaces import ArraySpace
 from reviewloom.llm.batches import slices_by_size, text_batches
 from reviewloom.llm.tables import whole_text
 from reviewloom.llm.text_signals import TextSignals
+from reviewloom.runtime.arrow import split_batches
 
 POOR, GOOD, ABSTAIN = 0, 1, 2
 MAX_LABELLERS = 12
@@ -27,6 +28,7 @@ MAX_TRAINING_ROWS = 10_000
 N_BUCKETS = 2**14
 MIN_SCORE = 0.5
 SIGNAL_BYTES = 2**18
+EXAMPLES_PER_STEP = 256
 
 # Made-up documents added to every estimate: most texts are good, and a labeller seldom objects to a good one.
 PRIOR_CLASSES = np.array([0.2, 0.8])
@@ -187,19 +189,18 @@ def _margins(weights: np.ndarray, rows: np.ndarray, buckets: np.ndarray, values:
 
 
 def _fit_scorer(examples: pa.Table) -> np.ndarray:
-    """Penalised logistic regression on soft labels."""
-    start = np.zeros((1, N_BUCKETS + 1))
-    if not len(examples):
-        return start[0]
-    labels = examples["label"].to_numpy()
-    rows = np.repeat(np.arange(len(labels)), pc.list_value_length(examples["buckets"]).to_numpy())
-    buckets = pc.list_flatten(examples["buckets"]).to_numpy().astype(np.int64)
-    values = pc.list_flatten(examples["values"]).to_numpy()
+    """Penalised logistic regression on soft labels. Only a few examples at a time leave their compact form."""
+    steps = list(split_batches(examples.to_batches(), EXAMPLES_PER_STEP))
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = _margins(point[0], rows, buckets, values, len(labels))
-        errors = _sigmoid(margins) - labels
-        loss = np.sum(np.logaddexp(0, margins) - labels * margins) + PENALTY / 2 * np.sum(point**2)
-        return loss, np.append(np.bincount(buckets, errors[rows] * values, N_BUCKETS), errors.sum()) + PENALTY * point
-
-    return minimize(ArraySpace(), evaluate, start, MAX_ITERATIONS, TOLERANCE)[0][0]
+        loss, gradient = PENALTY / 2 * np.sum(point**2), PENALTY * point
+        for some in steps:
+            rows = np.repeat(np.arange(len(some)), some["buckets"].value_lengths().to_numpy())
+            buckets, values = (some[name].flatten().to_numpy() for name in ("buckets", "values"))
+            labels, margins = some["label"].to_numpy(), _margins(point[0], rows, buckets, values, len(some))
+            errors = _sigmoid(margins) - labels
+            loss += np.sum(np.logaddexp(0, margins) - labels * margins)
+            gradient += np.append(np.bincount(buckets, errors[rows] * values, N_BUCKETS), errors.sum())
+        return loss, gradient
+
+    return minimize(ArraySpace(), evaluate, np.zeros((1, N_BUCKETS + 1)), MAX_ITERATIONS, TOLERANCE).point[0]
