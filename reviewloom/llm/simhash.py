@@ -69,7 +69,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
         raise ValueError(f"shingle_words must be positive, and max_distance between 0 and {N_BYTES - 1}")
     prints = stored(fingerprints(docs, shingle_words))
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")))
-    roots = connected_components(close_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
+    # Two Python steps in one stage would double the number of workers that each executor keeps.
+    links = stored(close_links(classes, max_distance))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = stored(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_classes"))
     labelled = skew_join(rooted, components, "root", row_count="n_classes")
