@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reviewloom.runtime.session import materialize, session_settings
 
-# Once a table is written nothing reads the shuffles behind it again, and those of texts are as large as the corpus.
 WRITE_SETTINGS = {
+    # Once a table is written nothing reads the shuffles behind it again, and those of texts are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
 }
 
 
