@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     precedence = F.struct(F.col("kind") == "site", F.length("rule"), "verdict", "rule", "kind")
     winners = candidates.where(F.regexp_like("address", "regex")).groupBy("address").agg(F.max(precedence).alias("by"))
     verdict = F.coalesce("by.verdict", F.lit(default)).alias("verdict")
-    judged = skew_join(urls, stored(winners), "address", "left")
+    # The winners grow with the pages. Both sides come straight from a shuffle, so Spark splits a hot address.
+    judged = urls.join(stored(winners).hint("merge"), "address", "left")
     return judged.select("page_id", "host", "path", "by.kind", "by.rule", verdict)
 
 
