@@ -7,8 +7,12 @@ that guaranteed count have their bits compared.
 A single byte has only 256 values, so its lists would be a fixed share of the corpus. The index therefore stores
 the lists intersected three positions at a time. A pair that reaches the count has its first three shared bytes
 among the first ``d + 3`` positions, so it meets in one of those intersections.
+
+A very large group of near copies crowds a few lists, and comparing within those would take quadratic time. Their
+members are linked through midpoints instead, at a fixed cost each and with the same result.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -16,7 +20,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.batches import run_bounds, text_batches, whole_groups
@@ -24,6 +28,7 @@ from reviewloom.llm.tables import identified_texts, keep_one_row_per_group, stor
 from reviewloom.operators.components import connected_components, join_locally
 from reviewloom.runtime.arrow import merge_batches
 from reviewloom.runtime.joins import skew_join
+from reviewloom.runtime.session import ScratchScope
 
 N_BYTES = 8
 INTERSECTED_POSITIONS = 3
@@ -31,6 +36,9 @@ HASH_SEED = 42
 SHINGLES_PER_STEP = 2**15
 MAX_LIST_LENGTH = 2048
 POSTING_BATCH_BYTES = 2**22
+# Shuffling one midpoint costs roughly as much as this many comparisons within a list.
+COMPARISONS_PER_MIDPOINT = 32
+MIDPOINTS_PER_TASK = 2**22
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -67,16 +75,19 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """
     if shingle_words < 1 or not 0 <= max_distance < N_BYTES:
         raise ValueError(f"shingle_words must be positive, and max_distance between 0 and {N_BYTES - 1}")
-    prints = stored(fingerprints(docs, shingle_words))
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")))
-    # Two Python steps in one stage would double the number of workers that each executor keeps.
-    links = stored(close_links(classes, max_distance))
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = stored(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_classes"))
-    labelled = skew_join(rooted, components, "root", row_count="n_classes")
-    members = skew_join(prints, labelled, "fingerprint", row_count="n_docs")
-    return members.select("doc_id", "fingerprint", "component_id", "root", "text_hash")
+    with ScratchScope(docs.sparkSession) as scratch:
+        prints = stored(fingerprints(docs, shingle_words))
+        totals = F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")
+        classes = stored(prints.groupBy("fingerprint").agg(*totals))
+        # Two Python steps in one stage would double the number of workers that each executor keeps.
+        links = stored(close_links(classes, max_distance))
+        roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+        root = F.coalesce("root", "fingerprint")
+        rooted = stored(classes.join(roots, "fingerprint", "left").withColumn("root", root))
+        totals = F.min("first_id").alias("component_id"), F.count("*").alias("n_classes")
+        labelled = skew_join(rooted, rooted.groupBy("root").agg(*totals), "root", row_count="n_classes")
+        members = skew_join(prints, labelled, "fingerprint", row_count="n_docs")
+        return scratch.keep(members.select("doc_id", "fingerprint", "component_id", "root", "text_hash"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -85,25 +96,59 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     return keep_one_row_per_group(docs, members.where(F.col("doc_id") == F.col("component_id")), "root")
 
 
-def close_links(prints: DataFrame, max_distance: int, max_list_length: int = MAX_LIST_LENGTH) -> DataFrame:
+def close_links(
+    prints: DataFrame, max_distance: int, max_list_length: int = MAX_LIST_LENGTH, max_tiled_length: int | None = None
+) -> DataFrame:
     """Links between distinct values of ``fingerprint`` that connect exactly what the close pairs connect.
 
     Each task replaces the pairs that it finds with stars, so a dense cluster does not emit all its pairs. A list
-    that is too long for one task is cut into parts, and every two parts meet in a tile.
+    that is too long for one task is cut into parts, and every two parts meet in a tile. Beyond ``max_tiled_length``,
+    by default where that becomes cheaper, its members meet at midpoints. So the work per fingerprint is bounded.
     """
     depth = min(INTERSECTED_POSITIONS, N_BYTES - max_distance)
     lists = F.array(*map(_list_id, combinations(range(max_distance + depth), depth)))
     postings = prints.select("fingerprint", F.explode(lists).alias("list"))
-    n_parts = F.ceil(2 * F.count("*") / max_list_length).alias("n_parts")
-    long_lists = stored(postings.groupBy("list").agg(n_parts).where(F.col("n_parts") > 2))
-
-    sized = skew_join(postings, long_lists, "list", "left").fillna(1, "n_parts")
-    part = F.pmod(F.xxhash64("fingerprint"), F.col("n_parts"))
-    met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    tile = F.least(part, "other") * F.col("n_parts") + F.greatest(part, "other")
+    long_lists = stored(postings.groupBy("list").count().where(F.col("count") > max_list_length))
+    is_crowded = F.col("count") > (max_tiled_length or COMPARISONS_PER_MIDPOINT * _n_midpoints(max_distance))
+
+    sized = skew_join(postings, long_lists, "list", "left").fillna(1, "count").where(~is_crowded)
+    n_parts = F.ceil(2 * F.col("count") / max_list_length)
+    part = F.pmod(F.xxhash64("fingerprint"), n_parts)
+    met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    tile = F.least(part, "other") * n_parts + F.greatest(part, "other")
     tiles = met.select("list", tile.alias("tile"), "fingerprint").repartition("list", "tile")
     link = partial(_link_tiles, depth=depth, max_distance=max_distance)
-    return tiles.sortWithinPartitions("list", "tile").mapInArrow(link, "node long, root long")
+    links = tiles.sortWithinPartitions("list", "tile").mapInArrow(link, "node long, root long")
+
+    crowded_lists = long_lists.where(is_crowded)
+    if crowded_lists.isEmpty():
+        return links
+    crowd = skew_join(postings, crowded_lists, "list", "left_semi").select("fingerprint").distinct()
+    return links.unionByName(_midpoint_links(stored(crowd), max_distance))
+
+
+def _n_midpoints(max_distance: int) -> int:
+    return sum(math.comb(8 * N_BYTES, n_flips) for n_flips in range(math.ceil(max_distance / 2) + 1))
+
+
+def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Two fingerprints are close exactly if some value lies within half the distance of each.
+
+    Every fingerprint visits those values, and is linked to the smallest visitor of each. Of an odd distance, that
+    one must be within the smaller half. No value has more visitors than a fingerprint has midpoints.
+    """
+    n_tasks = math.ceil(prints.count() * _n_midpoints(max_distance) / MIDPOINTS_PER_TASK)
+    origin = {"midpoint": F.col("fingerprint"), "bit": F.lit(8 * N_BYTES)}
+    visits = prints.repartition(n_tasks, "fingerprint").withColumns(origin)
+    # Bits are flipped from high to low, so each value is reached once; -1 stands for no further flip.
+    lower_bit = F.explode(F.sequence(F.lit(-1), F.greatest(F.col("bit") - 1, F.lit(-1))))
+    flipped = F.col("midpoint").bitwiseXOR(F.expr("if(bit < 0, 0L, shiftleft(1L, bit))"))
+    for _ in range(math.ceil(max_distance / 2)):
+        visits = visits.withColumn("bit", lower_bit).withColumn("midpoint", flipped)
+    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("midpoint"))) <= max_distance // 2
+    root = F.min(F.when(is_near, F.col("fingerprint"))).over(Window.partitionBy("midpoint"))
+    links = visits.repartition(n_tasks, "midpoint").select(F.col("fingerprint").alias("node"), root.alias("root"))
+    return links.where(F.col("node") != F.col("root")).mapInArrow(join_locally, links.schema)
 
 
 def _list_id(positions: tuple[int, ...]) -> Column:

@@ -59,6 +59,15 @@ def test_index_connects_exactly_what_close_pairs_connect(spark, max_distance, ma
     assert smallest_reachable(prints, rows_of(links)) == smallest_reachable(prints, pairs)
 
 
+@pytest.mark.parametrize("max_distance", [1, 3, 4])
+def test_crowded_lists_lose_no_link_and_add_none(spark, max_distance):
+    prints = planted_fingerprints()
+    pairs = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % 2**64).bit_count() <= max_distance]
+    table = frame(spark, [(value,) for value in prints], "fingerprint long")
+    links = close_links(table, max_distance, max_list_length=2, max_tiled_length=3)
+    assert smallest_reachable(prints, rows_of(links)) == smallest_reachable(prints, pairs)
+
+
 def test_odd_rows(spark, no_broadcast_joins):
     found = find_near_copies(documents(spark, odd_texts())).collect()
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
