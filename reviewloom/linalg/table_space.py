@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reviewloom.linalg.reduce import sum_matrices
 from reviewloom.runtime.arrow import to_lists
-from reviewloom.runtime.session import checkpoint, session_settings, shuffle_partitions
+from reviewloom.runtime.session import cached, checkpoint, session_settings, shuffle_partitions
 
 COORDINATES_PER_SLICE = 8192
 
@@ -127,9 +127,16 @@ class TableSpace:
         return rows.select("*", self._slice).repartition(self._n_partitions, "slice").groupBy("slice").agg(aggregate)
 
     def _arranged(self, table: DataFrame) -> DataFrame:
-        """A checkpoint remembers its partitioning and order only if its plan is fixed ahead."""
-        with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            return checkpoint(table.repartition(self._n_partitions, "slice").sortWithinPartitions("slice"))
+        """A checkpoint remembers its partitioning and order only if its plan is fixed ahead.
+
+        It also inherits its plan's estimated size, which for a join is the product of the sides. Pass after pass, that
+        number would double its digits until planning stalls. Going through the cache replaces it with the true size.
+        """
+        with (
+            session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}),
+            cached(table.repartition(self._n_partitions, "slice").sortWithinPartitions("slice")) as measured,
+        ):
+            return checkpoint(measured)
 
     def _rows_for(self, bundles: Sequence[TableBundle]) -> DataFrame:
         columns, rows = _columns(bundles), self._keys
