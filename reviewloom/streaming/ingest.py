@@ -9,17 +9,32 @@ from reviewloom.operators.curation import attach_categories, clean_entries
 from reviewloom.operators.ratings import CELL, mean_ratings
 from reviewloom.operators.records import screen_records, split_screened
 from reviewloom.runtime.session import materialize
-from reviewloom.sources.dumps import source_file_name
+from reviewloom.sources.dumps import read_text_archives
 from reviewloom.sources.tables import CURATED_SCHEMA, QUARANTINE_SCHEMA
 from reviewloom.streaming.copies import first_arrivals
-from reviewloom.streaming.sinks import AppendTable, UpsertTable, resumable, start_batches
+from reviewloom.streaming.sinks import AppendTable, UpsertTable, start_batches
+
+FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 10_000
+
+
+def ingested_lines(folder: str) -> AppendTable:
+    """The output of :func:`ingest_new_files`."""
+    return AppendTable(f"{folder}/lines", "file_name string, line_bytes binary")
 
 
 def ingest_new_files(spark: SparkSession, landing: str, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Start copying the lines of text files, plain or gzipped, to the Parquet table ``folder``, each file once."""
-    files = spark.readStream.text(landing, lineSep="\n", recursiveFileLookup=True)
-    lines = files.select(source_file_name(), F.col("value").cast("binary").alias("line_bytes"))
-    return resumable(lines.writeStream.format("parquet"), folder, interval).start(folder)
+    """Start copying the lines of text files, plain or gzipped, byte for byte and each file once.
+
+    The stream carries only the names of new files, because Spark's text stream drops a leading byte-order mark.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if paths := [row.path for row in batch.collect()]:
+            ingested_lines(folder).append(read_text_archives(spark, paths), batch_id)
+
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return start_batches(reader.load(landing, "binaryFile", FILES_SCHEMA).select("path"), folder, write, interval)
 
 
 def curated_reviews(folder: str) -> AppendTable:

@@ -205,10 +205,13 @@ def test_compaction_bounds_what_readers_merge(spark, tmp_path):
 def test_each_landed_file_is_ingested_once(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "lines")
     landing.mkdir()
-    for name, content in (("a.txt.gz", gzip.compress(b"caf\xe9\r\n\n")), ("b.txt", b"two")):
+    marked = b"\xef\xbb\xbfthree"
+    files = {"a.txt.gz": gzip.compress(b"caf\xe9\r\n\n"), "b.txt": b"two", "empty.txt": b"", "c [1] 5%.txt": marked}
+    for name, content in files.items():
         (landing / name).write_bytes(content)
         finish(ingest.ingest_new_files(spark, str(landing), output))
-    assert_rows(spark.read.parquet(output), [("a.txt", b"caf\xe9\r"), ("a.txt", b""), ("b.txt", b"two")])
+    expected = [("a.txt", b"caf\xe9\r"), ("a.txt", b""), ("b.txt", b"two"), ("c [1] 5%.txt", marked)]
+    assert_rows(ingest.ingested_lines(output).read(spark), expected)
 
 
 def test_baskets_may_arrive_as_a_stream(spark, tmp_path, lists, any_model_size):
