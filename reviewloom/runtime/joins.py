@@ -9,7 +9,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +106,8 @@ def _find_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     if not n_salts:
         return None
     log.info("salting %d hot values of %s", len(n_salts), keys)
-    return spark.createDataFrame(pa.table({KEY_HASH: list(n_salts), N_SALTS: pa.array(n_salts.values(), pa.int32())}))
+    entries = F.map_from_arrays(F.lit(list(n_salts)).cast("array<long>"), F.lit(list(n_salts.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(entries).alias(KEY_HASH, N_SALTS))
 
 
 def _with_salt_count(df: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
