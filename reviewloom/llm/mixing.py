@@ -6,6 +6,7 @@ bucket in which the budget runs out, and look again inside that bucket only. Doc
 mix for a smaller budget is contained in the mix for a larger one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm.tables import stored, whole_text
 from reviewloom.operators.ordering import with_position
+from reviewloom.runtime.joins import skew_join
+from reviewloom.runtime.session import ScratchScope
 
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS, BUCKET_BITS = 60, 10
@@ -30,12 +33,12 @@ class Mix:
 
     def decisions(self) -> DataFrame:
         """``doc_id, source, size, source_size, target, copies`` for every document, taken or not."""
-        rows = _join_source(self.sizes, self.quotas)
+        rows = _look_up_source(self.sizes, self.quotas)
         return rows.select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The whole rows of ``docs``, whatever their columns are named, each as often as the mix takes it."""
-        rows = _join_source(docs.select(F.struct("*").alias("row"), "source", _draw(self.seed)), self.quotas)
+        rows = _look_up_source(docs.select(F.struct("*").alias("row"), "source", _draw(self.seed)), self.quotas)
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
 
 
@@ -52,16 +55,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget_share: float, max_epoch
     No target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight. Documents are
     taken whole, so a source misses its target by at most half its longest document, plus rounding to a word.
 
-    Null is a source like any other, and a source without a weight gets nothing. Null and empty texts have size 0.
-    Rows that are equal in ``doc_id``, null or not, and in text all count, and are taken or left together. An empty
-    table gives an empty mix. The result depends on ``seed`` and on the rows, not on their order.
+    Null is a source like any other. A source's positive, finite weights are added up; without one it gets nothing.
+    Null and empty texts have size 0, and long ones are counted whole. Rows that are equal in ``doc_id``, null or
+    not, and in text all count, and are taken or left together. An empty table gives an empty mix. The result
+    depends on ``seed`` and on the rows, not on their order.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sizes = stored(docs.select("doc_id", "source", size, _draw(seed)))
+    with ScratchScope(docs.sparkSession) as scratch:
+        sizes = stored(docs.select("doc_id", "source", size, _draw(seed)))
+        quotas = stored(_quotas(sizes, weights, budget_share, max_epochs))
+        return Mix(scratch.keep(sizes), scratch.keep(quotas), seed)
+
+
+def _quotas(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _join_source(totals, weights.select("source", F.col("weight").cast("double")), "left")
+    weight = F.col("weight").cast("double")
+    usable = weights.where((weight > 0) & (weight < math.inf))
+    sources = _join_sources(totals, usable.groupBy("source").agg(F.sum(weight).alias("weight")))
     limits = {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(max_epochs)}
     targets = _share_budget(stored(sources.withColumns(limits)), budget_share)
 
@@ -69,10 +81,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget_share: float, max_epoch
     rest = F.zeroifnull(F.try_mod(words, F.col("source_size")))
     epochs = F.zeroifnull(F.try_divide(words - rest, F.col("source_size"))).cast("long")
     thresholds = _find_thresholds(sizes, targets.select("source", rest.alias("budget")))
-    quotas = _join_source(targets, thresholds, "left").select(
+    return _join_sources(targets, thresholds).select(
         "source", "source_size", "target", epochs.alias("epochs"), F.zeroifnull("threshold").alias("threshold")
     )
-    return Mix(sizes, stored(quotas), seed)
 
 
 def _draw(seed: int) -> Column:
@@ -83,10 +94,19 @@ def _copies() -> Column:
     return F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
 
 
-def _join_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on ``source``, null included. Spark broadcasts a stored table that is small, or else splits hot sources."""
-    table = table.withColumnRenamed("source", "of_source")
-    return rows.join(table, F.col("source").eqNullSafe(F.col("of_source")), how).drop("of_source")
+def _keyed(table: DataFrame) -> DataFrame:
+    """Add a join key under which the null source equals itself."""
+    return table.withColumn("source_key", F.struct("source"))
+
+
+def _join_sources(sources: DataFrame, table: DataFrame) -> DataFrame:
+    """A left join of two tables with one row per source."""
+    return _keyed(sources).join(_keyed(table).drop("source"), "source_key", "left").drop("source_key")
+
+
+def _look_up_source(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Give documents their source's row of ``table``. If that is too large to broadcast, hot sources are salted."""
+    return skew_join(_keyed(rows), _keyed(table).drop("source"), "source_key").drop("source_key")
 
 
 def _share_budget(sources: DataFrame, budget_share: float) -> DataFrame:
@@ -105,11 +125,13 @@ def _share_budget(sources: DataFrame, budget_share: float) -> DataFrame:
 
 
 def _find_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """``source, threshold``: the sizes of the draws below it come nearest to a ``budget`` that is less than all."""
-    searching, found = budgets.where(F.col("budget") > 0).withColumn("prefix", F.lit(0)), []
+    """``source, threshold``: the sizes of the draws below it come nearest to a ``budget`` that is less than all.
+
+    ``sizes`` is read for the first histogram and to take out its boundary buckets. Later steps read only those.
+    """
+    inside, found = _look_up_source(sizes.drop("doc_id"), budgets.where(F.col("budget") > 0)), []
     in_order = Window.partitionBy("source").orderBy("prefix")
     for shift in range(DRAW_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        inside = _join_source(sizes, searching).where(F.shiftright("draw", shift + BUCKET_BITS) == F.col("prefix"))
         histogram = inside.groupBy("source", "budget", F.shiftright("draw", shift).alias("prefix")).agg(
             F.sum("size").alias("size"), F.min("draw").alias("draw"), (F.min("draw") == F.max("draw")).alias("settled")
         )
@@ -120,4 +142,6 @@ def _find_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         searching = boundary.where(~F.col("settled")).select("source", "budget", "prefix")
         if searching.isEmpty():
             break
+        marked = _look_up_source(inside.drop("budget"), searching)
+        inside = stored(marked.where(F.shiftright("draw", shift) == F.col("prefix")).drop("prefix"))
     return reduce(DataFrame.union, found)

@@ -1,10 +1,16 @@
+import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reviewloom.llm import queries
+from reviewloom.llm import mixing, queries
 from reviewloom.llm.mixing import plan_mix
+from reviewloom.llm.tables import stored
+from tests import large_scale
 from tests.helpers import assert_rows, frame, physical_plan, rows_of, sample_dir
 from tests.llm.corpora import documents, odd_texts, sample_rows
 
@@ -65,6 +71,34 @@ def test_hot_source_is_refined_to_one_document_and_budgets_nest(spark):
     assert taken[0] < taken[1] == taken[2]
 
 
+def test_hot_null_source_is_salted_and_only_its_boundary_bucket_is_refined(spark):
+    source = F.when(F.col("id") % 3 > 0, (F.col("id") % 4).cast("string")).alias("source")
+    docs = spark.range(0, 60_000, 1, 8).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), source)
+    n_stored = []
+
+    def counted(table: DataFrame) -> DataFrame:
+        n_stored.append(table.count())
+        return stored(table)
+
+    with patch.object(mixing, "stored", counted):
+        mix = queries.production_mix(docs)
+    n_sizes, *n_later = n_stored
+    assert n_sizes == 60_000 and 5 < max(n_later) < 120
+
+    expected = rows_of(mix.decisions())
+    with large_scale.no_broadcast_joins(spark):
+        assert "_salt" in physical_plan(mix.decisions()) and "_salt" in physical_plan(mix.apply(docs))
+        assert_rows(mix.decisions(), expected)
+
+
+def test_repeated_and_unusable_weights(spark):
+    docs = frame(spark, [(n, "word", source) for n, source in enumerate("aaaabbbbcc")], SCHEMA)
+    weights = [("a", 1.0), ("a", 2.0), ("b", 2.0), ("b", -1.0), ("c", math.nan), ("c", math.inf), ("c", None)]
+    decisions = plan_mix(docs, frame(spark, weights, "source string, weight double"), 0.5, 1).decisions()
+    totals = decisions.groupBy("source", "target").agg(F.count("*"), F.sum("copies"))
+    assert_rows(totals, [("a", 3.0, 4, 3), ("b", 2.0, 4, 2), ("c", 0.0, 2, 0)])
+
+
 def test_empty_table(spark):
     docs = documents(spark, [], SCHEMA)
     mix = queries.production_mix(docs)
