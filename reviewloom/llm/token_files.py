@@ -4,6 +4,7 @@ Documents are range-partitioned, and each task streams its range into one file.
 lists the files with their places in the corpus. Files of failed or repeated task attempts are not in it.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -18,19 +19,24 @@ from reviewloom.llm.batches import slices_by_size, text_batches, to_binary
 from reviewloom.llm.bit_packing import TokenFile, bits_needed, write_token_file
 from reviewloom.llm.tables import identified_texts, write_table
 from reviewloom.llm.tokenizing import Vocabulary
+from reviewloom.runtime.session import PARTITIONS_SETTING, session_settings, shuffle_partitions
 from reviewloom.sources.folders import create_folder, exists, qualify, read_parts
 from reviewloom.sources.task_files import resolve
 
 FILES_SCHEMA = "part long, file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 MANIFEST_SCHEMA = f"{FILES_SCHEMA}, start long"
+DOCS_PER_FILE = 2**17
 ENCODE_BYTES = 2**21
 READ_TOKENS = 2**20
 MIN_ID, MAX_ID = -(2**63), 2**63 - 1
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> None:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, docs_per_file: int = DOCS_PER_FILE) -> None:
     """Encode every whole text and store its ids in the fewest bits that hold any id of ``vocabulary``.
 
+    The corpus is cut into ranges of about ``docs_per_file`` documents or fewer, so that neither a task nor the
+    index of a file grows with it. Spark may join neighbouring ranges that hold few bytes.
+
     A null or empty text is just the end id. Rows without ``doc_id`` have no place and are left out. Rows that
     share one are all written, ordered by a hash of the text. An empty table gives an empty manifest. Other
     columns are ignored. A folder that already holds a corpus is refused.
@@ -54,11 +60,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
         entry = {"part": number, "file": name, "first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1]}
         yield pa.RecordBatch.from_pylist([entry | {"n_docs": len(doc_ids), "n_tokens": n_tokens}])
 
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = identified_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    # This window has one row per partition.
+    texts, order = identified_texts(docs), ["doc_id", F.xxhash64("text")]
+    n_ranges = max(shuffle_partitions(spark), math.ceil(texts.count() / docs_per_file))
+    # This window has one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    write_table(in_order.mapInArrow(write, FILES_SCHEMA).withColumn("start", start), f"{folder}/manifest")
+    with session_settings(spark, {PARTITIONS_SETTING: str(n_ranges)}):
+        in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        write_table(in_order.mapInArrow(write, FILES_SCHEMA).withColumn("start", start), f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

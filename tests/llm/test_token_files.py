@@ -110,6 +110,16 @@ def test_round_trip_through_several_files(spark, tmp_path):
         write_token_files(documents(spark, rows), folder, vocabulary)
 
 
+def test_files_grow_in_number_with_the_corpus(spark, tmp_path):
+    vocabulary = Vocabulary.load(spark, tokenizer_file(WORD_BPE), end_id=1)
+    docs = documents(spark, [(n, "one") for n in range(600)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path), vocabulary, docs_per_file=50)
+    sizes = [file.n_docs for file in read_manifest(spark, str(tmp_path)).collect()]
+    assert len(sizes) == 12 and max(sizes) <= 60
+    assert_rows(read_token_files(spark, str(tmp_path)).drop("ids"), [(n, 2 * n) for n in range(600)])
+
+
 def test_the_file_of_a_lost_task_is_not_part_of_the_corpus(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "write_token_file", lost_after_its_work(write_token_file))
     vocabulary = Vocabulary.load(spark, tokenizer_file(WORD_BPE), end_id=1)
