@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from reviewloom.linalg.lbfgs import minimize
 from reviewloom.linalg.spaces import ArraySpace
 from reviewloom.llm.batches import slices_by_size, text_batches
-from reviewloom.llm.tables import whole_text
+from reviewloom.llm.tables import stored, whole_text
 from reviewloom.llm.text_signals import TextSignals
 from reviewloom.runtime.arrow import split_batches
+from reviewloom.runtime.session import ScratchScope
 
 POOR, GOOD, ABSTAIN = 0, 1, 2
 MAX_LABELLERS = 12
 MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_FEATURES = 2**24
 N_BUCKETS = 2**14
 MIN_SCORE = 0.5
 SIGNAL_BYTES = 2**18
@@ -124,12 +126,16 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labellers: Sequence[Labeller] = DEFAULT_LABELLERS, max_training_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labellers: Sequence[Labeller] = DEFAULT_LABELLERS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_features: int = MAX_TRAINING_FEATURES,
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all of ``docs``, and train the scorer on their posterior labels.
 
-    The scorer is fitted on at most ``max_training_rows`` rows, chosen by hash. Every repeat of a row votes, ids may
-    be null, and other columns are ignored. A model fitted on an empty table scores any words 0.5.
+    The scorer is fitted on whole texts chosen by hash: at most ``max_training_rows``, and fewer if they are so long
+    that they would have over ``max_training_features`` features, of six bytes each. Every repeat of a row votes, ids
+    may be null, and other columns are ignored. A model fitted on an empty table scores any words 0.5.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there must be between 1 and {MAX_LABELLERS} labellers")
@@ -154,7 +160,7 @@ def fit_quality_model(
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     sample = drawn.where(F.pmod("draw", F.lit(max(int(counts.sum()), 1))) < max_training_rows)
     examples = sample.mapInArrow(label, "draw long, label double, buckets array<short>, values array<float>")
-    return QualityModel(label_model, _fit_scorer(examples.orderBy("draw").limit(max_training_rows).toArrow()))
+    return QualityModel(label_model, _fit_scorer(_first_examples(examples, max_training_rows, max_training_features)))
 
 
 def count_vote_patterns(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +182,14 @@ def keep_good_documents(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     return docs.where(fit_quality_model(docs).score(whole_text()) >= min_score)
 
 
+def _first_examples(examples: DataFrame, max_rows: int, max_features: int) -> pa.Table:
+    """Collect the examples with the lowest draws, after measuring how many stay within both bounds."""
+    with ScratchScope(examples.sparkSession):
+        in_order = stored(examples).orderBy("draw")
+        sizes = in_order.select(F.size("buckets").alias("size")).limit(max_rows).toArrow()["size"].to_numpy()
+        return in_order.limit(int(np.searchsorted(np.cumsum(sizes), max_features, "right"))).toArrow()
+
+
 def _votes(signals: TextSignals, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.column_stack([labeller.vote(signals) for labeller in labellers])
 

@@ -1,7 +1,9 @@
+from unittest.mock import patch
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewloom.llm import queries
+from reviewloom.llm import quality, queries
 from reviewloom.llm.quality import ABSTAIN, GOOD, LabelModel, fit_quality_model, keep_good_documents
 from reviewloom.llm.tables import read_table
 from tests.helpers import assert_rows, rows_of, sample_dir
@@ -42,6 +44,15 @@ def test_accuracy_on_held_out_documents(spark):
     assert judged[judged[:, 0] == 0, 1].mean() <= 0.05
 
 
+def test_long_texts_shorten_the_sample_but_all_are_judged(spark):
+    docs = documents(spark, [(n, prose(n, 2000)) for n in range(40)])
+    with patch.object(quality, "_fit_scorer", wraps=quality._fit_scorer) as fit:
+        model = fit_quality_model(docs, max_training_features=10_000)
+    sizes = [len(buckets) for buckets in fit.call_args.args[0]["buckets"]]
+    assert 10_000 - 2 * max(sizes) < sum(sizes) <= 10_000
+    assert docs.where(model.score(F.col("text")) >= 0.5).count() == 40
+
+
 def test_odd_rows_keep_their_columns_and_repeats(spark):
     good = [*((n, prose(n, 5 + 4 * n)) for n in range(80)), (None, prose(90, 50)), (91, prose(91, 60_000))]
     good += [good[3], (92, "Short."), (93, "日本語のテキストです。これは普通の文です。")]
