@@ -3,6 +3,9 @@
 Queries and candidates are hashed into blocks of bounded size, and each pair of blocks is one group of a join.
 There, products of 8-bit vectors bracket every score. Only the pairs whose upper bound reaches the k-th best lower
 bound are recomputed in double precision, so no true neighbour is lost. A heap per query merges the blocks' answers.
+
+Each side is shuffled once per block of the other, so blocks are as large as a task can hold. Inside a task they are
+cut into tiles, which keep the products small.
 """
 
 import heapq
@@ -22,8 +25,8 @@ from reviewloom.llm.batches import ranges, run_bounds
 from reviewloom.llm.tables import stored
 from reviewloom.runtime.arrow import to_matrix
 
-BLOCK_VALUES = 2**20
-TILE_PAIRS = 2**20
+BLOCK_VALUES = 2**23
+TILE_QUERIES, TILE_CANDIDATES = 64, 4096
 OUTPUT_ROWS = 2**16
 INT8_MAX = 127
 ROUNDING_SLACK = 1e-10
@@ -40,6 +43,14 @@ class Quantized(NamedTuple):
     norm: np.ndarray
 
 
+class Tile(NamedTuple):
+    """Some rows of a block, in their own precision and in eight bits."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    coded: Quantized
+
+
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
@@ -48,7 +59,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, and
     ties go to the smaller id. Rows without an id take no part, nor do vectors that are null or zero or hold a null
     or non-finite component. Only vectors of equal length are compared. A repeated id counts once, with its
-    smallest vector. If either table is empty, so is the result. A block holds about ``block_values`` components.
+    smallest vector. If either table is empty, so is the result. A block holds up to ``block_values`` components
+    on average; there are enough of them to give every core a pair.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -56,6 +68,7 @@ def nearest_neighbours(
     n_rows, n_columns = (
         math.ceil((side.agg(F.sum("width")).first()[0] or 1) / block_values) for side in (queries, candidates)
     )
+    n_columns = max(n_columns, math.ceil(queries.sparkSession.sparkContext.defaultParallelism / n_rows))
     left = queries.withColumn("row", _own_block(n_rows)).withColumn("column", _each_block(n_columns))
     right = candidates.withColumn("column", _own_block(n_columns)).withColumn("row", _each_block(n_rows))
     pairs = left.groupBy("row", "column", "width").cogroup(right.groupBy("row", "column", "width"))
@@ -108,25 +121,38 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     needed = _first_of_each(copies_of, np.lexsort((ids, copies_of)), k + 1)
     ids, vectors = ids[needed], vectors[needed]
 
-    coded, step, found = quantize(vectors), max(1, TILE_PAIRS // len(ids)), []
-    for first in range(0, len(query_ids), step):
-        tile_ids, tile = query_ids[first : first + step], query_vectors[first : first + step]
-        lower, upper = score_bounds(quantize(tile), coded)
-        is_self = tile_ids[:, np.newaxis] == ids
+    tiles = list(_tiles(ids, vectors, TILE_CANDIDATES))
+    return pa.Table.from_batches(_search_tiles(own, tiles, k) for own in _tiles(query_ids, query_vectors, TILE_QUERIES))
+
+
+def _tiles(ids: np.ndarray, vectors: np.ndarray, size: int) -> Iterator[Tile]:
+    for first in range(0, len(ids), size):
+        part = slice(first, first + size)
+        yield Tile(ids[part], vectors[part], quantize(vectors[part].astype(np.float64)))
+
+
+def _search_tiles(queries: Tile, candidates: list[Tile], k: int) -> pa.RecordBatch:
+    """The best ``k`` for each query. The lower bounds met in earlier tiles raise the bar for later ones."""
+    rows, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    best_lower, components = np.full((len(queries.ids), k), -np.inf), queries.vectors.T.astype(np.float64)
+    for tile in candidates:
+        lower, upper = score_bounds(queries.coded, tile.coded)
+        is_self = queries.ids[:, np.newaxis] == tile.ids
         lower[is_self | ~np.isfinite(lower)] = -np.inf
-        place = max(len(ids) - k, 0)
-        rows, columns = np.nonzero(~(is_self | (upper < np.partition(lower, place, axis=1)[:, [place]])))
+        best_lower = np.partition(np.hstack([best_lower, lower]), -k, axis=1)[:, -k:]
+        new_rows, columns = np.nonzero(~(is_self | (upper < best_lower[:, :1])))
         # Components are added in order, so a pair's score does not depend on the blocks.
-        scores = sum(left[rows] * right[columns] for left, right in zip(tile.T, vectors.T))
-        best = _first_of_each(rows, np.lexsort((ids[columns], -scores, rows)), k)
-        bounds = run_bounds(rows[best])
-        lists = [pa.ListArray.from_arrays(bounds, values[best]) for values in (ids[columns], scores)]
-        found.append(pa.record_batch([tile_ids[rows[best][bounds[:-1]]], *lists], FOUND))
-    return pa.Table.from_batches(found)
+        new_scores = sum(left[new_rows] * right[columns] for left, right in zip(components, tile.vectors.T))
+        rows, ids, scores = np.append(rows, new_rows), np.append(ids, tile.ids[columns]), np.append(scores, new_scores)
+        best = _first_of_each(rows, np.lexsort((ids, -scores, rows)), k)
+        rows, ids, scores = rows[best], ids[best], scores[best]
+    bounds = run_bounds(rows)
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (ids, scores)]
+    return pa.record_batch([queries.ids[rows[bounds[:-1]]], *lists], FOUND)
 
 
 def _ids_and_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return block["vec_id"].to_numpy(), to_matrix(block["embedding"], block["width"][0].as_py()).astype(np.float64)
+    return block["vec_id"].to_numpy(), to_matrix(block["embedding"], block["width"][0].as_py())
 
 
 def _first_of_each(groups: np.ndarray, order: np.ndarray, n: int) -> np.ndarray:

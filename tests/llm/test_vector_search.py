@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewloom.llm import queries
+from reviewloom.llm import queries, vector_search
 from reviewloom.llm.queries_sql import EMBEDDING_NEIGHBOURS_SQL
 from reviewloom.llm.vector_search import nearest_neighbours, quantize, score_bounds
 from tests.helpers import assert_matches_sql, assert_rows, sample_dir
@@ -32,8 +32,9 @@ def test_bounds_hold_and_are_narrow(width):
     assert np.all(upper - lower < 0.05 * np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)))
 
 
-@pytest.mark.parametrize("block_values", [400, 2**20])
-def test_recall_is_complete_with_ties_and_odd_rows(spark, block_values):
+@pytest.mark.parametrize(("block_values", "tile_candidates"), [(400, 4096), (2**20, 4096), (2**20, 7)])
+def test_recall_is_complete_with_ties_and_odd_rows(spark, monkeypatch, block_values, tile_candidates):
+    monkeypatch.setattr(vector_search, "TILE_CANDIDATES", tile_candidates)
     draw = np.random.default_rng(1)
     usable = {n - 50: (draw.normal(size=8) * draw.choice([1e-6, 1, 3])).tolist() for n in range(200)}
     usable |= {n: [9.0] * 8 for n in range(200, 300)}
