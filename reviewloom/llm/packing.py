@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
 
     All pieces but a document's first are full. ``ids`` holds little-endian unsigned 32-bit integers. A null or empty
     text is just the end id, every repeat of a row is cut again, and rows without ``doc_id`` are left out. Other
-    columns are ignored.
+    columns are ignored. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
     """Add (or replace) ``sequence_id`` and ``offset`` for rows whose ``length`` is between 1 and ``capacity``.
 
     Pieces are dealt evenly to shards, which are packed independently; only lengths enter those tasks. Every row is
-    placed, repeats included. Offsets within a sequence run from 0 without gaps.
+    placed, repeats included. Offsets within a sequence run from 0 without gaps. Longer pieces are placed first, and
+    those of equal length in the order of ``pieces``. Other columns pass through. An empty table gives no sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     keyed = stored(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))

@@ -106,7 +106,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
     A secret has a ``kind``, the ``start`` and exclusive ``end`` of its match, and the ``value_start`` of the part to
     redact, all in code points. The matches of a kind are leftmost and do not overlap; one that fails its check is
     dropped and hides what it covers. Secrets are ordered by start, then as in ``rules``. Texts of any length are
-    read whole; null and empty ones have no secrets. Other columns are ignored.
+    read whole; null and empty ones have no secrets. Other columns are ignored. An empty table gives no rows.
     """
     if not rules:
         raise ValueError("there must be at least one rule")

@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has ``kind``, ``verdict`` and ``rule``; rows with a null there are ignored. Site rules beat pattern
     rules, then the longest rule wins, then ``block``. Without a rule, kind and rule are null and the verdict is
     ``default``. The host follows the first ``://``, keeps any port, and has A-Z lower-cased. A URL that is null or
-    has no ``://`` has an empty host and path. Other columns are ignored.
+    has no ``://`` has an empty host and path, and one of any length is read whole. Other columns are ignored.
+    Without pages the result is empty; without rules every page gets ``default``.
     """
     host, path, query = (F.regexp_extract(F.coalesce("url", F.lit("")), URL_PARTS, group) for group in (1, 2, 3))
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"), query.alias("query"))
