@@ -13,6 +13,7 @@ members are linked through midpoints instead, at a fixed cost each and with the
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -33,7 +34,8 @@ from reviewloom.runtime.session import ScratchScope
 N_BYTES = 8
 INTERSECTED_POSITIONS = 3
 HASH_SEED = 42
-SHINGLES_PER_STEP = 2**15
+# Some text up to the end of a word. Its shingles are few enough to be counted in 16 bits.
+STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 MAX_LIST_LENGTH = 2048
 POSTING_BATCH_BYTES = 2**22
 # Shuffling one midpoint costs roughly as much as this many comparisons within a list.
@@ -43,14 +45,23 @@ MIDPOINTS_PER_TASK = 2**22
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, as a signed integer."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    counts = np.zeros(8 * N_BYTES, np.int64)
-    for first in range(0, len(hashes), SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[first : first + SHINGLES_PER_STEP].view(np.uint8))
-        counts += bits.reshape(-1, len(counts)).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * counts > len(hashes)), "little", signed=True)
+    counts, n_shingles = np.zeros(8 * N_BYTES, np.int64), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        counts += np.unpackbits(hashes.view(np.uint8)).reshape(-1, len(counts)).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * counts > n_shingles), "little", signed=True)
+
+
+def _shingles_by_stretch(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, without ever holding all its words. A stretch inherits the last words before it."""
+    words, n_words = [], 0
+    for stretch in STRETCH.finditer(text):
+        new_words = stretch[0].lower().split()
+        words, n_words = words[max(len(words) - shingle_words + 1, 0) :] + new_words, n_words + len(new_words)
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        yield [b" ".join(words)]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

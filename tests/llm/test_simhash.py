@@ -1,13 +1,14 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
 
 from reviewloom.llm import queries
-from reviewloom.llm.simhash import close_links, drop_near_copies, find_near_copies
+from reviewloom.llm.simhash import close_links, drop_near_copies, find_near_copies, fingerprint
 from tests.helpers import assert_rows, frame, rows_of, sample_dir
-from tests.llm.corpora import documents, identified, odd_texts, sample_rows
+from tests.llm.corpora import documents, identified, odd_texts, prose, sample_rows
 
 
 def plain_fingerprint(text: str) -> int:
@@ -68,6 +69,22 @@ def test_crowded_lists_lose_no_link_and_add_none(spark, max_distance):
     assert smallest_reachable(prints, rows_of(links)) == smallest_reachable(prints, pairs)
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text():
+    gap, word = " \n" * 70_000, "X" * 140_000
+    for text in (prose(1, 50_000), gap, gap.join("abc"), gap.join("abcdef"), f"a {word} b {word} c", "a " * 200_000):
+        assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
+def test_memory_does_not_grow_with_a_text():
+    text = prose(1, 1000).encode() * 600
+    tracemalloc.start()
+    try:
+        fingerprint(text, 4)
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows(spark, no_broadcast_joins):
     found = find_near_copies(documents(spark, odd_texts())).collect()
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
