@@ -60,6 +60,24 @@ def test_the_fit_reaches_the_minimum(spark, any_model_size, monkeypatch):
     assert -1e-9 < objective_gap(model, DenseClassifier(*zip(*EXAMPLES), STOP_WORDS)) < 1e-6
 
 
+@pytest.mark.parametrize(("n_examples", "c"), [(3, 1.0), (6, 1.0), (7, 0.1), (7, 50.0)])
+def test_terms_of_one_text_are_fitted_exactly_and_take_no_room_in_the_solver(spark, monkeypatch, n_examples, c):
+    monkeypatch.setattr("reviewloom.operators.terms.MIN_LONE_TERMS", 1)
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 5)
+    monkeypatch.delattr(blocks.JoinPasses, "over")
+    examples = [*EXAMPLES[:n_examples], (" ".join(f"word{i // 2}" for i in range(41)), "pets")]
+    room_for_five_columns = str(softmax.SOLVER_VECTORS * 5 * 3 * 8)
+    with session_settings(spark, {SOLVER_BUDGET_SETTING: room_for_five_columns}):
+        model = fit_classifier(examples_table(spark, examples), STOP_WORDS, c=c, score_rows=True)
+    optimal = DenseClassifier(*zip(*examples), STOP_WORDS, c=c)
+    assert model.record.converged and model.record.n_terms == model.terms.count() == len(optimal.idf)
+    assert model.record.objective == pytest.approx(optimal.objective(optimal.weights))
+    rescored = predict_category(frame(spark, [row[::-1] for row in examples], "cat1 string, text string"), model)
+    assert_rows(model.training_scores, rows_of(rescored.drop("probability")))
+    if len(model.labels) > 2:
+        assert -1e-9 < objective_gap(model, optimal) < 1e-6
+
+
 def test_gradients_too_many_to_collect_are_summed_in_spark(spark):
     with session_settings(spark, {MODEL_BUDGET_SETTING: "200"}):
         model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, c=20.0)
