@@ -78,6 +78,12 @@ def test_terms_of_one_text_are_fitted_exactly_and_take_no_room_in_the_solver(spa
         assert -1e-9 < objective_gap(model, optimal) < 1e-6
 
 
+def test_terms_of_one_text_are_fitted_exactly_beside_joined_weights(spark, huge_models, monkeypatch):
+    monkeypatch.setattr("reviewloom.operators.terms.MIN_LONE_TERMS", 1)
+    model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS)
+    assert -1e-9 < objective_gap(model, DenseClassifier(*zip(*EXAMPLES), STOP_WORDS)) < 1e-6
+
+
 def test_gradients_too_many_to_collect_are_summed_in_spark(spark):
     with session_settings(spark, {MODEL_BUDGET_SETTING: "200"}):
         model = fit_classifier(examples_table(spark, EXAMPLES), STOP_WORDS, c=20.0)

@@ -1,6 +1,10 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from reviewloom.linalg import blocks
+from reviewloom.linalg.blocks import JoinPasses, SparseBlock
 from reviewloom.linalg.table_space import TableSpace
 from reviewloom.runtime.sizing import fits_broadcast
 from tests.helpers import physical_plan
@@ -17,3 +21,24 @@ def test_passes_neither_inflate_size_estimates_nor_reshuffle_stored_vectors(spar
     np.testing.assert_allclose(space.dots(bundles[:1], bundles), [[10, 10, 20, 40, 80]])
     assert all(fits_broadcast(table) for bundle in bundles for table in bundle.columns.values())
     assert "Exchange" not in physical_plan(space.frame(space.combine(bundles, np.eye(len(bundles)))))
+
+
+def test_a_joined_pass_sends_each_column_once_per_group_and_leaves_the_blocks_in_place(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 10)
+    monkeypatch.setattr("reviewloom.linalg.table_space.COORDINATES_PER_SLICE", 4)
+    matrix = np.random.default_rng(0).random((50, 10))
+    packed = SparseBlock.pack(np.full(50, 10), np.tile(np.arange(10), 50), matrix.ravel())
+
+    def kernel(block, vectors):
+        return block.values.sum(), block.transposed_times(block.times(vectors))
+
+    with JoinPasses.over(spark.createDataFrame(pa.table(packed)), 10) as passes:
+        operand = passes.space.transform(lambda keys: keys[np.newaxis] + 1.0)
+        total, image = passes.run(kernel, operand)
+        assert total == pytest.approx(matrix.sum())
+        np.testing.assert_allclose(passes.space.head(image, 10), [matrix.T @ matrix @ np.arange(1, 11)])
+
+        sent = passes.space.parcels(operand, passes.routes).agg(F.sum(F.octet_length("coordinates"))).first()[0]
+        assert sent <= spark.sparkContext.defaultParallelism * 10 * 8
+        above_the_cache = physical_plan(passes._routed(operand)).partition("InMemoryTableScan")[0]
+        assert "Exchange" not in above_the_cache and "Sort [" not in above_the_cache
