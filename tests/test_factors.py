@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reviewloom.linalg import blocks, lanczos, reduce, table_space
+from reviewloom.linalg import blocks, lanczos, reduce, svd, table_space
 from reviewloom.linalg.lanczos import leading_eigenpairs
 from reviewloom.linalg.spaces import ArraySpace, NotConvergedError
 from reviewloom.operators.factors import APPROXIMATE, EXACT, factorize, factors_by_component
@@ -108,6 +108,17 @@ def test_a_joined_pass_writes_only_its_new_vectors_and_reads_without_a_shuffle(s
     assert "Exchange" not in physical_plan(total)
 
 
+def test_large_factorings_do_not_join_a_vector_to_every_rating(spark, huge_models, monkeypatch):
+    monkeypatch.delattr(svd, "vector_sum")
+    test_equal_magnitudes_are_signed_by_the_smallest_id(spark)
+
+
+def test_a_user_with_too_many_ratings_for_one_task_is_not_gathered_in_one(spark, huge_models, monkeypatch):
+    monkeypatch.setattr(svd, "GROUP_VALUES", 16)
+    monkeypatch.delattr(svd, "_column_blocks")
+    test_equal_magnitudes_are_signed_by_the_smallest_id(spark)
+
+
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduce, "MAX_FAN_IN", 3)
     total = reduce.sum_matrices(spark.range(0, 100, 1, 11), 11, lambda batch: np.full((1, 2), len(batch)), (1, 2))
