@@ -119,6 +119,14 @@ def test_a_user_with_too_many_ratings_for_one_task_is_not_gathered_in_one(spark,
     test_equal_magnitudes_are_signed_by_the_smallest_id(spark)
 
 
+def test_a_pass_over_few_ratings_per_product_returns_one_sum_per_product(spark, monkeypatch):
+    n_sums, add_at = set(), blocks._add_at
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 50)
+    monkeypatch.setattr(blocks, "_add_at", lambda places, *rest: n_sums.add(len(places)) or add_at(places, *rest))
+    factorize(frame(spark, random_cells(30, 50), CELL_SCHEMA))
+    assert n_sums == {30 + 1}
+
+
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduce, "MAX_FAN_IN", 3)
     total = reduce.sum_matrices(spark.range(0, 100, 1, 11), 11, lambda batch: np.full((1, 2), len(batch)), (1, 2))
