@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewloom.runtime.arrow import merge_batches
+from reviewloom.runtime.arrow import from_bytes, merge_batches, split_batches, to_bytes
 from reviewloom.runtime.session import checkpoint
 from reviewloom.runtime.sizing import fits_model_budget
 
@@ -79,14 +79,33 @@ def _with_all_terms(shared: Broadcast, compute: Compute, batches: Iterator[pa.Re
 
 
 def _map_by_shard(documents: DataFrame, terms: DataFrame, compute: Compute, schema: StructType | str) -> DataFrame:
+    """A shard is stored and shuffled as one compressed value, in which each distinct token is spelled out once."""
+    max_rows = 2**SHARD_BITS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(merge_batches(batches, BATCH_BYTES), max_rows):
+            encoded = batch["tokens"].flatten().dictionary_encode()
+            used = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
+            yield pa.record_batch({"packed": [to_bytes(_with_token_values(batch, encoded))], "used": used})
+
     def with_own_terms(shard: pa.Table, own_terms: pa.Table) -> pa.Table:
-        batch = pa.concat_batches(shard.drop_columns("_shard").to_batches())
+        encoded = from_bytes(shard["packed"][0])
+        batch = _with_token_values(encoded, encoded["tokens"].values.dictionary_decode())
         return pa.table(compute(batch, own_terms.sort_by("term")))
 
-    sharded = checkpoint(documents.withColumn("_shard", F.shiftright(F.monotonically_increasing_id(), SHARD_BITS)))
-    needed = sharded.select(F.col("_shard").alias("_for"), F.explode("tokens").alias("term")).distinct()
+    shards = documents.mapInArrow(pack, "packed binary, used array<string>")
+    shards = checkpoint(shards.withColumn("_shard", F.monotonically_increasing_id()))
+    needed = shards.select(F.col("_shard").alias("_for"), F.explode("used").alias("term"))
     fetched = needed.join(terms.hint("merge"), "term")
-    return sharded.groupBy("_shard").cogroup(fetched.groupBy("_for")).applyInArrow(with_own_terms, schema)
+    return shards.drop("used").groupBy("_shard").cogroup(fetched.groupBy("_for")).applyInArrow(with_own_terms, schema)
+
+
+def _with_token_values(batch: pa.RecordBatch, values: pa.Array) -> pa.RecordBatch:
+    """The batch with one of ``values`` in the place of each token."""
+    tokens = batch["tokens"]
+    offsets = np.append(0, np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, values, mask=tokens.is_null())
+    return batch.set_column(batch.schema.get_field_index("tokens"), "tokens", lists)
 
 
 def unit_weights(tokens: pa.ListArray, terms: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

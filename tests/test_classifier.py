@@ -52,6 +52,18 @@ def test_tfidf_counts_texts_without_terms_as_documents(spark, any_model_size, mo
     assert_rows(tfidf(frame(spark, enumerate(texts), "id int, text string"), STOP_WORDS), expected, 1e-6)
 
 
+def test_texts_travel_packed_to_a_large_model(spark, huge_models, monkeypatch):
+    stored, checkpoint = [], term_lookup.checkpoint
+    monkeypatch.setattr(term_lookup, "checkpoint", lambda shards: stored.append(shards) or checkpoint(shards))
+    weights = frame(spark, [("dog", 1.0, [0.0, math.log(3)])], "term string, idf double, weights array<double>")
+    model, texts = Classifier(weights, ("a", "b"), (0.0, 0.0)), ["the dog and the leash " * 10] * 500
+    odd_texts, odd_answers = frame(spark, [(None,), ("",)], "text string"), [(None, None), ("a", 0.5)]
+    answers = predict_category(frame(spark, zip(texts), "text string").union(odd_texts).coalesce(1), model)
+    assert_rows(answers.drop("probabilities"), [("b", 0.75)] * 500 + odd_answers)
+    assert stored[0].toArrow().nbytes < sum(map(len, texts)) / 10
+    assert_rows(predict_category(odd_texts, model).drop("probabilities"), odd_answers)
+
+
 def test_the_fit_reaches_the_minimum(spark, any_model_size, monkeypatch):
     monkeypatch.setattr(softmax, "HEAD_CELLS", 27)
     monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 2)
