@@ -52,6 +52,22 @@ def test_tfidf_counts_texts_without_terms_as_documents(spark, any_model_size, mo
     assert_rows(tfidf(frame(spark, enumerate(texts), "id int, text string"), STOP_WORDS), expected, 1e-6)
 
 
+def test_tfidf_looks_up_only_the_terms_that_texts_share(spark, any_model_size, monkeypatch):
+    looked_up, fits = [], term_lookup.fits_model_budget
+    monkeypatch.setattr("reviewloom.operators.terms.MIN_LONE_TERMS", 1)
+    monkeypatch.setattr(term_lookup, "MAX_INDEXED_TERMS", 0)
+    monkeypatch.setattr(term_lookup, "fits_model_budget", lambda table: looked_up.append(table) or fits(table))
+    test_tfidf_counts_texts_without_terms_as_documents(spark, any_model_size, monkeypatch)
+    assert_rows(looked_up[0].select("term"), [("nuts",), ("serum",)])
+    assert_rows(tfidf(frame(spark, [("the dog",)], "text string"), STOP_WORDS), [("dog", 1.0)])
+
+
+def test_a_batch_indexes_only_its_own_share_of_a_large_vocabulary(spark):
+    lookup = term_lookup.TermLookup(spark.range(200_000).selectExpr("concat('word', id) AS term"))
+    documents = frame(spark, [(["word7", "unseen", "word7"],)], "tokens array<string>")
+    assert_rows(lookup.map(documents, lambda _, terms: terms.to_batches()[0], "term string"), [("word7",)])
+
+
 def test_texts_travel_packed_to_a_large_model(spark, huge_models, monkeypatch):
     stored, checkpoint = [], term_lookup.checkpoint
     monkeypatch.setattr(term_lookup, "checkpoint", lambda shards: stored.append(shards) or checkpoint(shards))
