@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.linalg import blocks
 from reviewloom.linalg.blocks import JoinPasses, SparseBlock
 from reviewloom.linalg.table_space import TableSpace
+from reviewloom.runtime.session import session_settings
 from reviewloom.runtime.sizing import fits_broadcast
 from tests.helpers import physical_plan
 
@@ -42,3 +43,12 @@ def test_a_joined_pass_sends_each_column_once_per_group_and_leaves_the_blocks_in
         assert sent <= spark.sparkContext.defaultParallelism * 10 * 8
         above_the_cache = physical_plan(passes._routed(operand)).partition("InMemoryTableScan")[0]
         assert "Exchange" not in above_the_cache and "Sort [" not in above_the_cache
+
+
+def test_short_vectors_take_no_more_tasks_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr("reviewloom.linalg.table_space.COORDINATES_PER_SLICE", 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        space = TableSpace(spark.range(50).toDF("key"), 50)
+        ones = space.transform(lambda keys: np.ones((1, len(keys))))
+        assert space.frame(ones).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert space.dots([ones], [ones]).item() == 50
