@@ -131,3 +131,9 @@ def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduce, "MAX_FAN_IN", 3)
     total = reduce.sum_matrices(spark.range(0, 100, 1, 11), 11, lambda batch: np.full((1, 2), len(batch)), (1, 2))
     assert total.tolist() == [[100, 100]]
+
+
+def test_a_larger_matrix_of_the_same_density_needs_no_more_copies_of_the_vectors(spark):
+    n_copies = {blocks.count_groups(spark, 40 * n_products, n_products, 16) for n_products in (10**5, 10**6, 5 * 10**6)}
+    assert n_copies == {3}
+    assert 40 * 10**8 / blocks.count_groups(spark, 40 * 10**8, 10**8, 16) * 16 <= blocks.GROUP_VALUES
