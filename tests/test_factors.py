@@ -133,6 +133,20 @@ def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     assert total.tolist() == [[100, 100]]
 
 
+def test_converged_and_unwanted_vectors_leave_the_block():
+    spectrum, widths = 1 / np.arange(1, 2001), []
+    start = np.random.default_rng(0).standard_normal((16, len(spectrum)))
+
+    def multiply(vectors):
+        widths.append(len(vectors))
+        return vectors * spectrum
+
+    values, images = leading_eigenpairs(ArraySpace(), multiply, start, 10, EXACT)
+    np.testing.assert_allclose(np.abs(images), np.eye(10, len(spectrum)) * spectrum, atol=1e-9)
+    assert values == pytest.approx(spectrum[:10], rel=1e-12)
+    assert max(widths[lanczos.MIN_PASSES :]) <= 11
+
+
 def test_a_larger_matrix_of_the_same_density_needs_no_more_copies_of_the_vectors(spark):
     n_copies = {blocks.count_groups(spark, 40 * n_products, n_products, 16) for n_products in (10**5, 10**6, 5 * 10**6)}
     assert n_copies == {3}
