@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -5,6 +7,8 @@ from reviewloom.linalg import blocks, lanczos, reduce, svd, table_space
 from reviewloom.linalg.lanczos import leading_eigenpairs
 from reviewloom.linalg.spaces import ArraySpace, NotConvergedError
 from reviewloom.operators.factors import APPROXIMATE, EXACT, factorize, factors_by_component
+from reviewloom.runtime.session import session_settings
+from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
 from tests.brute_force import DenseSvd, by_component
 from tests.helpers import assert_rows, frame, physical_plan, rows_of
 
@@ -151,3 +155,24 @@ def test_a_larger_matrix_of_the_same_density_needs_no_more_copies_of_the_vectors
     n_copies = {blocks.count_groups(spark, 40 * n_products, n_products, 16) for n_products in (10**5, 10**6, 5 * 10**6)}
     assert n_copies == {3}
     assert 40 * 10**8 / blocks.count_groups(spark, 40 * 10**8, 10**8, 16) * 16 <= blocks.GROUP_VALUES
+
+
+def test_only_the_vectors_of_one_pass_count_as_broadcast(spark, monkeypatch):
+    monkeypatch.delattr(svd, "_solve_by_joins")
+    cells, two_blocks = random_cells(30, 50), 2 * 30 * 16 * 8
+    with session_settings(spark, {MODEL_BUDGET_SETTING: str(two_blocks)}):
+        found = factorize(frame(spark, cells, CELL_SCHEMA))
+    assert_rows(factors_by_component(found.factors), by_component(DenseSvd(cells).factors), 1e-8)
+
+
+def test_the_eigensolver_holds_no_more_than_the_size_check_counts():
+    spectrum = np.r_[1e9, 1e8, 1 / np.sqrt(np.arange(1, 50_000))]
+    tracemalloc.start()
+    try:
+        start = np.random.default_rng(0).standard_normal((16, len(spectrum)))
+        values, _ = leading_eigenpairs(ArraySpace(), lambda vectors: vectors * spectrum, start, 10, EXACT)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert values == pytest.approx(spectrum[:10], rel=1e-9)
+    assert peak <= lanczos.blocks_held(0) * start.nbytes
