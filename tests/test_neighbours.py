@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reviewloom.linalg.kd_cells import KdCells
+from reviewloom.operators import neighbours
 from reviewloom.operators.components import connected_components
 from reviewloom.operators.factors import item_correlations
 from reviewloom.operators.neighbours import top_k_neighbours
@@ -71,6 +72,14 @@ def test_the_narrowed_search_meets_its_recall(spark):
     assert 0.93 < np.mean([(product, other) in exact for product, _, other, _ in found]) < 0.99
 
 
+def test_a_product_is_shuffled_once_per_region_however_many_cells_it_visits(spark, monkeypatch):
+    planned, plan = [], neighbours._plan_visits
+    monkeypatch.setattr(neighbours, "_plan_visits", lambda *given: planned.append(plan(*given)) or planned[-1])
+    factors = random_factors(640)
+    assert_rows(top_k_neighbours(factor_table(spark, factors), cell_size=10), brute_force.neighbours(factors))
+    assert planned[-1].count() <= len(factors) * spark.sparkContext.defaultParallelism
+
+
 def test_a_point_visits_few_of_many_cells():
     rng = np.random.default_rng(0)
     points = rng.standard_normal((20_000, 10))
