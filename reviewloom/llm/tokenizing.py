@@ -1,13 +1,17 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library.
 
 Most words of a corpus are repeats. Texts are cut where no token can reach across, and each worker asks the library
-only for the words that it has not met, which gives the same ids several times faster.
+only for the words that it has not met, which gives the same ids several times faster. New words of plain
+letters go straight to the library's model, since preparing a word costs the library more than encoding it.
 """
 
 import json
 import os
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, count, product, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reviewloom.llm.batches import bounds_of, ranges, text_bytes, to_binary
+from reviewloom.llm.batches import text_bytes, to_binary
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 2**20
@@ -26,6 +30,8 @@ WORDS_PER_CALL = 2048
 # Each kind of cut, beside what could make it matter. A tokenizer that encodes this differently word by word,
 # such as one that prefixes its input, is given whole texts.
 PROBE = "It's one,  of the two.\nSo... we'll\tgo 12 34 \n\n  New York, naïve  x.y e.g., (z) of the.com \r\nend. "
+# Latin letters, none of which combines with its neighbours.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,6 +70,49 @@ class Vocabulary:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+@dataclass(frozen=True)
+class PlainWords:
+    """The words that a tokenizer hands to its model in one piece, and how it spells each of their characters."""
+
+    pattern: re.Pattern
+    spelling: list[str]
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer, parts: dict) -> "PlainWords | None":
+        """Learnt from the tokenizer's own steps; None unless those treat a run of letters one letter at a time."""
+
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if parts["normalizer"] else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        steps = parts["normalizer"], parts["pre_tokenizer"]
+        if not parts["pre_tokenizer"] or not all(map(_keeps_letter_runs, steps)):
+            return None
+        if any(token["normalized"] or re.fullmatch(r"[\w\s]+", token["content"]) for token in parts["added_tokens"]):
+            return None
+        letters = {letter: own[0] for letter in LETTERS if len(own := pieces(letter)) == 1}
+        leads = {lead: own[0].removesuffix("a") for lead in " \n" if len(own := pieces(lead + "a")) == 1}
+        spelling = list(map((letters | leads).get, map(chr, range(ord(LETTERS[-1]) + 1)), repeat("")))
+        all_pairs = "".join(chain.from_iterable(product(letters, repeat=2)))
+        probes = [all_pairs, *map("".join, product(leads, letters))]
+        if any(pieces(probe) != [probe.translate(spelling)] for probe in probes):
+            return None
+        return cls(re.compile(f"(?:{'|'.join(leads)})?[{''.join(letters)}]+"), spelling)
+
+
+def _keeps_letter_runs(step: dict | None) -> bool:
+    """Whether a normalizer or pre-tokenizer is of a kind that looks for no particular words."""
+    match step:
+        case {"normalizers": steps} | {"pretokenizers": steps}:
+            return all(map(_keeps_letter_runs, steps))
+        case {"type": "Replace", "pattern": pattern}:
+            return pattern == {"Regex": r"\s+"}
+        case {"type": "Split", "pattern": {"Regex": pattern}}:
+            choices = [choice for choice in pattern.split("|") if not re.fullmatch("'[a-z]+", choice)]
+            return choices[:1] in ([r"[\p{L}]+"], [r"\p{L}+"], [r" ?\p{L}+"])
+    return step is None or step["type"] in ("NFC", "Lowercase", "ByteLevel")
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers a bounded number of words."""
 
@@ -73,7 +122,9 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._forget()
-        self.cuts_words = json.loads(definition)["pre_tokenizer"] is not None
+        parts = json.loads(definition)
+        self.plain_words = PlainWords.of(self.tokenizer, parts)
+        self.cuts_words = parts["pre_tokenizer"] is not None
         expected = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
         self.cuts_words &= self.encode(pa.array([PROBE]))[0].tolist() == expected
 
@@ -84,10 +135,9 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
         slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))
-        starts, ends = self.bounds[slots], self.bounds[slots + 1]
-        order = words.indices.to_numpy()
-        lengths = (ends - starts)[order]
-        return self.ids[ranges(starts[order], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        known = pa.LargeListArray.from_arrays(self.bounds[: len(self.slots) + 1], self.ids)
+        ids = known.take(slots).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _forget(self) -> None:
         self.slots: dict[bytes, int] = {}
@@ -98,25 +148,52 @@ class WordEncoder:
         if len(self.slots) > MAX_CACHED_WORDS or self.n_bytes > MAX_CACHED_BYTES:
             self._forget()
         slots = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
-        is_new = slots < 0
-        new_words, ids, ends = words[is_new].tolist(), [], []
-        for first in range(0, len(new_words), WORDS_PER_CALL):
-            decoded = [word.decode(errors="replace") for word in new_words[first : first + WORDS_PER_CALL]]
-            for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        slots[is_new] = new_slots = range(len(self.slots), len(self.slots) + len(new_words))
-        self.bounds = np.concatenate([self.bounds, np.array(ends, np.int64) + len(self.ids)])
-        self.ids = np.concatenate([self.ids, np.array(ids, ID_TYPE)])
-        self.slots.update(zip(new_words, new_slots))
-        self.n_bytes += sum(map(len, new_words))
+        new = np.flatnonzero(slots < 0)
+        for first in range(0, len(new), WORDS_PER_CALL):
+            some = new[first : first + WORDS_PER_CALL]
+            texts = np.array([word.decode(errors="replace") for word in words[some]], object)
+            is_plain = np.zeros(len(some), bool)
+            if self.plain_words:
+                is_plain = np.fromiter(map(self.plain_words.pattern.fullmatch, texts), bool, len(some))
+            for chosen, encode in ((is_plain, self._by_model), (~is_plain, self._by_all_steps)):
+                slots[some[chosen]] = self._remember(words[some[chosen]].tolist(), *encode(texts[chosen]))
         return slots
 
+    def _remember(self, words: list[bytes], ids: Iterable[int], lengths: Iterable[int]) -> np.ndarray:
+        """Store the ids of new words, and return their slots."""
+        first, n_ids = len(self.slots), self.bounds[len(self.slots)]
+        self.ids = _written(self.ids, n_ids, np.fromiter(ids, ID_TYPE))
+        self.bounds = _written(self.bounds, first + 1, n_ids + np.cumsum(np.fromiter(lengths, np.int64)))
+        self.slots.update(zip(words, count(first)))
+        self.n_bytes += sum(map(len, words))
+        return np.arange(first, len(self.slots))
+
+    def _by_model(self, words: np.ndarray) -> tuple[Iterable[int], Iterable[int]]:
+        """The ids of plain words end to end, and how many each has."""
+        tokenize = self.tokenizer.model.tokenize
+        tokens = [tokenize(word.translate(self.plain_words.spelling)) for word in words]
+        return map(attrgetter("id"), chain.from_iterable(tokens)), map(len, tokens)
+
+    def _by_all_steps(self, words: np.ndarray) -> tuple[Iterable[int], Iterable[int]]:
+        """The same for any words."""
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)]
+        return chain.from_iterable(ids), map(len, ids)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``start`` on. It doubles when it is full, so that it is seldom copied."""
+    end = start + len(values)
+    if end > len(array):
+        array, old = np.empty(2 * end, array.dtype), array
+        array[:start] = old[:start]
+    array[start:end] = values
+    return array
+
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """For each position, the end included, whether a token of a word-splitting tokenizer must start there.
 
-    Only ASCII neighbours are trusted, since any other character might be white space or a combining mark.
+    Only ASCII and U+00C0 to U+00FF are trusted as neighbours, since others might be white space or combining marks.
     """
     is_space = data == ord(" ")
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
@@ -124,5 +201,5 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
     is_cut[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    is_cut[:-2] |= is_space[:-1] & is_letter[1:]
+    is_cut[:-2] |= is_space[:-1] & (is_letter | (data == "À".encode()[0]))[1:]
     return is_cut

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from reviewloom.llm import bit_packing, queries, token_files, tokenizing
 from reviewloom.llm.bit_packing import TokenFile, bits_needed, pack_bits, unpack_bits, write_token_file
@@ -60,6 +60,30 @@ def test_tokenizer_that_prefixes_its_input_gets_whole_texts():
     assert_encodes_like_the_library(encoder, ["One, two.\nThree", ""])
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_words_of_plain_letters_go_straight_to_the_model(name, monkeypatch):
+    encoder, draw, prepared = WordEncoder(Path(tokenizer_file(name)).read_text()), random.Random(0), []
+    by_all_steps = encoder._by_all_steps
+    monkeypatch.setattr(encoder, "_by_all_steps", lambda words: prepared.extend(words) or by_all_steps(words))
+    assert_encodes_like_the_library(encoder, ["Crème brûlée à été in Łódź for McCoy's 2nd Straßenfest"])
+    assert prepared == [" McCoy's", " 2nd"]
+    characters = tokenizing.LETTERS + "×÷'.\u0301" * 3 + " \n" * 25
+    assert_encodes_like_the_library(encoder, ["".join(draw.choices(characters, k=n % 40)) for n in range(6000)])
+
+
+@pytest.mark.parametrize("rule", ["added token", "replacement", "split"])
+def test_a_rule_for_one_word_still_applies(rule):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    if rule == "added token":
+        tokenizer.add_tokens(["ashes"])
+    elif rule == "replacement":
+        tokenizer.normalizer = normalizers.Replace("ashes", "ads")
+    else:
+        split = pre_tokenizers.Split(Regex("ashes"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, tokenizer.pre_tokenizer])
+    assert_encodes_like_the_library(WordEncoder(tokenizer.to_str()), ["two leashes"])
+
+
 @pytest.mark.parametrize("width", range(1, 33))
 def test_bits_lie_where_the_format_says(width):
     for n_ids in (0, 1, 63, 64, 131):
