@@ -80,6 +80,17 @@ def test_a_product_is_shuffled_once_per_region_however_many_cells_it_visits(spar
     assert planned[-1].count() <= len(factors) * spark.sparkContext.defaultParallelism
 
 
+def test_the_narrowed_search_also_shuffles_by_region(spark, monkeypatch):
+    planned, plan = [], neighbours._plan_visits
+    monkeypatch.setattr(neighbours, "_plan_visits", lambda *given: planned.append(plan(*given)) or planned[-1])
+    factors = random_factors(2560)
+    found = rows_of(top_k_neighbours(factor_table(spark, factors), recall=0.96, cell_size=40))
+    exact = {(product, other) for product, _, other, _ in brute_force.neighbours(factors)}
+    assert len({(product, other) for product, _, other, _ in found}) == len(exact)
+    assert np.mean([(product, other) in exact for product, _, other, _ in found]) > 0.94
+    assert planned[-1].count() <= len(factors) * spark.sparkContext.defaultParallelism
+
+
 def test_a_point_visits_few_of_many_cells():
     rng = np.random.default_rng(0)
     points = rng.standard_normal((20_000, 10))
