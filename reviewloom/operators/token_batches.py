@@ -40,7 +40,18 @@ def token_batches(batches: Iterable[pa.RecordBatch], max_rows: int = MAX_ROWS) -
         if PACKED in batch.column_names:
             yield from map(from_bytes, batch[PACKED])
         else:
-            yield batch.set_column(batch.schema.get_field_index("tokens"), "tokens", _encoded(batch["tokens"]))
+            place = batch.schema.get_field_index("tokens")
+            yield from (part.set_column(place, "tokens", _encoded(part["tokens"])) for part in _by_text_size(batch))
+
+
+def _by_text_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cutting texts takes many times their size, so a batch of long ones is first divided, between its rows."""
+    tokens, n_parts = batch["tokens"], batch["tokens"].nbytes // TEXT_BYTES
+    lengths = tokens.value_lengths() if pa.types.is_list(tokens.type) else pc.binary_length(tokens)
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + 1
+    parts = (np.cumsum(sizes) - sizes) * n_parts // sizes.sum()
+    _, starts, n_rows = np.unique(parts, return_index=True, return_counts=True)
+    return map(batch.slice, starts, n_rows)
 
 
 def map_tokens(

@@ -3,7 +3,7 @@
 import pyarrow as pa
 
 from reviewloom.operators.term_lookup import TermLookup
-from reviewloom.operators.token_batches import with_uncut_tokens
+from reviewloom.operators.token_batches import TEXT_BYTES, token_batches, with_uncut_tokens
 from tests.helpers import frame, rows_of
 
 
@@ -15,3 +15,12 @@ def test_a_long_partition_is_weighed_a_few_megabytes_at_a_time(spark):
     lookup = TermLookup(frame(spark, [("leash",)], "term string"))
     sizes, n_tokens = zip(*rows_of(lookup.map(with_uncut_tokens(texts), measure, "n_bytes long, n_tokens long")))
     assert max(sizes) < 6 * 2**20 and sum(n_tokens) == 3_000_000
+
+
+def test_one_batch_of_long_texts_is_cut_a_few_megabytes_at_a_time():
+    texts = [None, "", *["leash " * 10_000] * 400, *["serum"] * 2000]
+    parts = list(token_batches([pa.record_batch({"review_id": range(len(texts)), "tokens": texts})]))
+    assert max(len(part["tokens"].values) for part in parts) * len("leash ") < 2 * TEXT_BYTES
+    assert [n for part in parts for n in part["review_id"].to_pylist()] == list(range(len(texts)))
+    n_tokens = [n for part in parts for n in part["tokens"].value_lengths().to_pylist()]
+    assert n_tokens == [None, 0, *[10_000] * 400, *[1] * 2000]
