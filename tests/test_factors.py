@@ -176,3 +176,18 @@ def test_the_eigensolver_holds_no_more_than_the_size_check_counts():
         tracemalloc.stop()
     assert values == pytest.approx(spectrum[:10], rel=1e-9)
     assert peak <= lanczos.blocks_held(0) * start.nbytes
+
+
+def test_ratings_are_shuffled_without_product_ids_and_blocks_are_not_shuffled(spark, monkeypatch):
+    plans, over = [], blocks.BroadcastPasses.over
+    monkeypatch.setattr(
+        blocks.BroadcastPasses, "over", lambda table, n: plans.append(physical_plan(table)) or over(table, n)
+    )
+    monkeypatch.setattr(svd, "BLOCK_INPUT_BYTES", 200)
+    cells = [(f"u{user}", f"p{product:02}", rating) for user, product, rating in random_cells(30, 200)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = factorize(frame(spark, cells, "user_id string, product_id string, rating double"))
+    assert_rows(factors_by_component(found.factors), by_component(DenseSvd(cells).factors), 1e-8)
+    [plan] = plans
+    after_the_shuffles, *_, before_the_shuffles = plan.split("Exchange")
+    assert "MapInArrow" in before_the_shuffles and "MapInArrow" in after_the_shuffles
