@@ -33,11 +33,11 @@ def recommender_holdout(reviews: DataFrame, **fit_options) -> DataFrame:
     rows = identified(reviews)
     latest = top_per_group(rows.groupBy(*CELL).agg(F.max("review_id").alias("last")), "user_id", [F.desc("last")], 2)
     target, seed = (F.max(F.when(F.col("rank_no") == rank_no, F.col("product_id"))) for rank_no in (1, 2))
-    tests = materialize(latest.groupBy("user_id").agg(seed.alias("seed_id"), target.alias("target_id")).dropna())
+    tests = latest.groupBy("user_id").agg(seed.alias("seed_id"), target.alias("target_id")).dropna()
+    tests = materialize(tests, id_columns=tests.columns)
 
     hidden = tests.select("user_id", F.col("target_id").alias("product_id"))
-    training = materialize(skew_join(rows.select(*CELL, "score"), hidden, CELL, "left_anti"))
-    lists = recommendation_lists(fit_recommender(training, **fit_options)).drop("similarities")
+    lists = recommendation_lists(fit_recommender(rows, hidden=hidden, **fit_options)).drop("similarities")
     answered = skew_join(tests, lists.withColumnRenamed("product_id", "seed_id"), "seed_id", "left", costly_rows=True)
     hit_rank = F.nullifzero(F.array_position("recommendations", F.col("target_id"))).cast("int")
     return answered.select(*tests.columns, F.isnotnull("recommendations").alias("covered"), hit_rank.alias("hit_rank"))

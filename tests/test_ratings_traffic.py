@@ -23,3 +23,11 @@ def test_stored_cells_stay_compact_when_ids_outgrow_a_dictionary(spark):
     n_bytes = sum(Path(file.removeprefix("file:")).stat().st_size for file in matrix.inputFiles())
     assert 0 < n_bytes < 0.7 * n_cells * len(CELL) * id_length
     assert matrix.count() == n_cells
+
+
+def test_hidden_pairs_count_for_neither_threshold(spark, no_broadcast_joins):
+    rows = [("u1", "A", "5.0"), ("u1", "B", "3.0"), ("u2", "A", "4.0"), ("u3", "A", "2.0"), ("u3", "C", "2.0")]
+    rows += [("u2", "B", "1.0"), ("u3", "B", "1.0")] * 10
+    reviews = frame(spark, rows, "user_id string, product_id string, score string")
+    hidden = frame(spark, [("u2", "B"), ("u2", "B"), ("u3", "B"), ("u1", None)], "user_id string, product_id string")
+    assert_rows(ratings_matrix(reviews, 2, 2, hidden), [("u1", "A", 1, 5.0), ("u3", "A", 1, 2.0)])

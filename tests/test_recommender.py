@@ -12,6 +12,7 @@ from reviewloom.operators.recommender import recommend
 from reviewloom.queries import factors
 from reviewloom.queries.ratings_sql import RATING, RATING_STEPS
 from reviewloom.queries.recommendations_sql import LIST_STEPS
+from reviewloom.runtime.joins import SaltedRows
 from tests import brute_force
 from tests.brute_force import DenseSvd, by_component
 from tests.helpers import assert_rows, frame, rows_of, run_sql, sample_dir
@@ -116,6 +117,13 @@ def test_the_holdout_hides_each_users_latest_product(spark, odd_dir):
     assert_rows(factors.recommender_holdout(spark, odd_dir), expected)
 
 
+def test_hiding_products_takes_no_join_of_the_reviews(spark, odd_dir, no_broadcast_joins, monkeypatch):
+    joined, of = [], SaltedRows.of
+    monkeypatch.setattr(SaltedRows, "of", lambda rows, *rest: joined.extend(rows.columns) or of(rows, *rest))
+    test_the_holdout_hides_each_users_latest_product(spark, odd_dir)
+    assert "rating" in joined and "score" not in joined
+
+
 @pytest.mark.parametrize(
     "report",
     [factors.top_k_neighbours, factors.fold_in_products, factors.item_correlations, factors.recommender_holdout],
