@@ -7,6 +7,7 @@ from reviewloom.linalg import blocks, lanczos, reduce, svd, table_space
 from reviewloom.linalg.lanczos import leading_eigenpairs
 from reviewloom.linalg.spaces import ArraySpace, NotConvergedError
 from reviewloom.operators.factors import APPROXIMATE, EXACT, factorize, factors_by_component
+from reviewloom.runtime import joins
 from reviewloom.runtime.session import session_settings
 from reviewloom.runtime.sizing import MODEL_BUDGET_SETTING
 from tests.brute_force import DenseSvd, by_component
@@ -191,3 +192,13 @@ def test_ratings_are_shuffled_without_product_ids_and_blocks_are_not_shuffled(sp
     [plan] = plans
     after_the_shuffles, *_, before_the_shuffles = plan.split("Exchange")
     assert "MapInArrow" in before_the_shuffles and "MapInArrow" in after_the_shuffles
+
+
+def test_a_joined_factoring_finds_best_sellers_without_counting_the_ratings_again(spark, huge_models, monkeypatch):
+    counted, find = [], joins._find_hot_keys
+    monkeypatch.setattr(joins, "_find_hot_keys", lambda counts, keys: counted.append(counts) or find(counts, keys))
+    cells = cells_of([[3] * 16, [4] * 16])
+    found = factorize(frame(spark, cells, CELL_SCHEMA), tolerance=APPROXIMATE)
+    assert_rows(found.factors, [(0, [12.0]), (1, [16.0])])
+    [counts] = counted
+    assert_rows(counts, [(0, 16), (1, 16)])
